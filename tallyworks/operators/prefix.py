@@ -68,7 +68,7 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
 
     n = ranges or default_ranges(df)
     width = max(1, -(-(int(hi) - int(lo) + 1) // n))
-    staged = df.withColumn(_BUCKET, F.floor((F.col(first) - F.lit(int(lo))) / F.lit(width)).cast("long"))
+    staged = df.withColumn(_BUCKET, F.expr(f"(`{first}` - {int(lo)}) div {width}").cast("long"))
 
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     staged = staged.withColumn(
