@@ -44,7 +44,7 @@ def _value(v) -> Column:
 def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence[str] = (),
                       how: str = "sum", inclusive: bool = True, out: str = "running",
                       bounds: tuple[int | None, int | None] | None = None,
-                      ranges: int | None = None) -> DataFrame:
+                      ranges: int | None = None, start: DataFrame | None = None) -> DataFrame:
     """Add column ``out``: the running ``how`` ("sum" or "max") of ``value``.
 
     Rows are ordered by ``order`` within each combination of ``keys``; the
@@ -52,7 +52,9 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
     a key.  ``inclusive`` includes the current row, otherwise only earlier
     rows count (null for a key's first row under "max", 0 under "sum").
     ``bounds`` are known (min, max) of the first order column, e.g. taken
-    from the unfiltered source, which saves a pass over ``df``.
+    from the unfiltered source, which saves a pass over ``df``.  ``start``
+    (the key columns plus ``start``) carries totals from earlier input into a
+    running sum; it is joined to the small per-range table, not to ``df``.
     """
     if how not in ("sum", "max"):
         raise ValueError(f"unsupported running aggregate {how!r}")
@@ -86,6 +88,14 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
     offsets = totals.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
                             F.col(_BUCKET).alias("__kb"),
                             agg(_TOTAL).over(across).alias(_OFFSET))
+    if start is not None:
+        if how != "sum" or not keys:
+            raise ValueError("carried start values need a keyed running sum")
+        carried = start.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+                               F.col("start").alias("__start"))
+        offsets = (offsets.join(carried, [f"__k{i}" for i in range(len(keys))], "left")
+                   .withColumn(_OFFSET, F.coalesce(_OFFSET, F.lit(0)) + F.coalesce("__start", F.lit(0)))
+                   .drop("__start"))
     if not keys:
         # One row per range: the size is bounded by ``n``.
         offsets = F.broadcast(offsets)
