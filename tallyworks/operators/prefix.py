@@ -7,8 +7,9 @@ within one range, a small table of per-(key, range) totals gets an exclusive
 prefix over ranges, and that offset is joined back.  A key holding a third
 of the rows is spread over all ranges.
 
-The big input is shuffled once, on (key, range); the totals and offsets
-are derived from the same exchange and are at most one row per key and range.
+The big input is shuffled once, on (key, range).  The per-range totals are
+a partial aggregate of the same rows, and the totals and offsets hold at
+most one row per key and range.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ _INCL = "__incl"
 _EXCL = "__excl"
 _TOTAL = "__total"
 _OFFSET = "__offset"
+_KEY = "__key"
 
 
 def order_bounds(df: DataFrame, column: str) -> tuple[int | None, int | None]:
@@ -71,29 +73,32 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
     n = ranges or default_ranges(df)
     width = max(1, -(-(int(hi) - int(lo) + 1) // n))
     staged = df.withColumn(_BUCKET, F.expr(f"(`{first}` - {int(lo)}) div {width}").cast("long"))
-
-    within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    # One struct column holds the keys: struct equality treats null fields as
+    # equal, and the window, the totals and the join all partition on it, so
+    # the big side is shuffled once even when the offsets are not broadcast.
+    part = [_KEY, _BUCKET] if keys else [_BUCKET]
+    if keys:
+        staged = staged.withColumn(_KEY, F.struct(*keys))
+
+    # Per-range totals come from a partial (map-side) aggregate of the rows
+    # before the window, so only small partial results are shuffled for them.
+    totals = staged.groupBy(*part).agg(agg(value_col).alias(_TOTAL))
+
+    within = Window.partitionBy(*part).orderBy(*order)
     staged = staged.withColumn(
         _INCL, agg(value_col).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     if how == "max" and not inclusive:
         staged = staged.withColumn(
             _EXCL, agg(value_col).over(within.rowsBetween(Window.unboundedPreceding, -1)))
 
-    if how == "sum":
-        total = F.max_by(F.col(_INCL), F.struct(*order))
-    else:
-        total = F.max(F.col(_INCL))
-    totals = staged.groupBy(*keys, _BUCKET).agg(total.alias(_TOTAL))
-    across = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-                            F.col(_BUCKET).alias("__kb"),
+    across = Window.partitionBy(*part[:-1]).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*([F.col(_KEY).alias("__kk")] if keys else []), F.col(_BUCKET).alias("__kb"),
                             agg(_TOTAL).over(across).alias(_OFFSET))
     if start is not None:
         if how != "sum" or not keys:
             raise ValueError("carried start values need a keyed running sum")
-        carried = start.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-                               F.col("start").alias("__start"))
-        offsets = (offsets.join(carried, [f"__k{i}" for i in range(len(keys))], "left")
+        carried = start.select(F.struct(*keys).alias("__kk"), F.col("start").alias("__start"))
+        offsets = (offsets.join(carried, "__kk", "left")
                    .withColumn(_OFFSET, F.coalesce(_OFFSET, F.lit(0)) + F.coalesce("__start", F.lit(0)))
                    .drop("__start"))
     if not keys:
@@ -101,8 +106,8 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
         offsets = F.broadcast(offsets)
 
     cond = staged[_BUCKET] == offsets["__kb"]
-    for i, k in enumerate(keys):
-        cond = cond & staged[k].eqNullSafe(offsets[f"__k{i}"])
+    if keys:
+        cond = cond & (staged[_KEY] == offsets["__kk"])
     joined = staged.join(offsets, cond, "left")
 
     if how == "sum":
@@ -111,5 +116,5 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
             running = running - F.coalesce(value_col, F.lit(0))
     else:
         running = F.greatest(F.col(_OFFSET), F.col(_INCL if inclusive else _EXCL))
-    drop = [_BUCKET, _INCL, _EXCL, _OFFSET, "__kb"] + [f"__k{i}" for i in range(len(keys))]
+    drop = [_BUCKET, _INCL, _EXCL, _OFFSET, _KEY, "__kb", "__kk"]
     return joined.withColumn(out, running).drop(*drop)
