@@ -6,6 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
 
+from tallyworks.session import ship_functions_by_value
+
+ship_functions_by_value()
+
 
 def foreach_row(df: DataFrame, effect: Callable[[Row], None]) -> None:
     """Call ``effect`` once for every row, inside the tasks that hold the rows.

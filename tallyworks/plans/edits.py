@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import edits as ops
+from tallyworks.operators.custom import accumulate_by_key
 from tallyworks.operators.describe import describe_columns as describe
 from tallyworks.operators.prefix import order_bounds
 from tallyworks.sources.tables import read_table
@@ -90,3 +91,26 @@ UNION ALL
 SELECT 'byte_diff', count(byte_diff), avg(byte_diff), stddev_samp(byte_diff),
        CAST(min(byte_diff) AS DOUBLE), CAST(max(byte_diff) AS DOUBLE) FROM edits
 """
+
+
+def _per_user_partial(batch):
+    grouped = batch.groupby("user", sort=False)["byte_diff"]
+    out = grouped.agg(["count", "sum"]).reset_index()
+    return out.rename(columns={"count": "edits", "sum": "bytes"})
+
+
+def _per_user_merge(partials):
+    return partials.groupby("user", sort=False)[["edits", "bytes"]].sum().reset_index()
+
+
+def accumulated_byte_sum(spark: SparkSession, tables: str) -> DataFrame:
+    """Edits and byte total per editor through a mergeable Python accumulator.
+
+    The same result as ``grouped_byte_sum``, computed the way a caller's own
+    accumulator runs: a partial per editor in every input batch, then one
+    merge per editor.
+    """
+    counted = ops.counted_edits(_edits(spark, tables, "edit_id", "user", "byte_diff"))
+    schema = "user string, edits bigint, bytes bigint"
+    return accumulate_by_key(counted.select("user", F.col("byte_diff").cast("long").alias("byte_diff")),
+                             ["user"], _per_user_partial, schema, _per_user_merge, schema)

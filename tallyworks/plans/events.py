@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.events import millis_text
+from tallyworks.functions.events import millis_text, millis_to_timestamp
 from tallyworks.operators import watermarks as wm
+from tallyworks.operators.custom import window_apply
 from tallyworks.operators.prefix import order_bounds
 from tallyworks.session import run_dir
 from tallyworks.sources.tables import read_table
@@ -126,3 +128,35 @@ SELECT code, count(*) AS count,
 FROM {_JUDGED_SQL} WHERE NOT (window_start_ms + 2999 <= watermark_ms)
 GROUP BY code, window_start_ms
 """
+
+
+_SUMMARY_SCHEMA = ("code string, count bigint, first_time string, last_time string, "
+                   "window_start string, window_end string")
+
+
+def _utc_millis_text(ms: list[int]) -> list[str]:
+    stamps = pd.to_datetime(pd.Series(ms, dtype="int64"), unit="ms", utc=True)
+    return list(stamps.dt.strftime("%Y-%m-%d %H:%M:%S.%f").str[:-3])
+
+
+def _summarize_window(rows):
+    """All kept rows of one code and one window: sort by time, take size, first and last."""
+    ordered = rows.sort_values("ts_ms")
+    first, last = int(ordered["ts_ms"].iloc[0]), int(ordered["ts_ms"].iloc[-1])
+    start = first - first % WINDOW_MS
+    texts = _utc_millis_text([first, last, start, start + WINDOW_MS])
+    return pd.DataFrame({"code": [ordered["code"].iloc[0]], "count": [len(ordered)],
+                         "first_time": [texts[0]], "last_time": [texts[1]],
+                         "window_start": [texts[2]], "window_end": [texts[3]]})
+
+
+def event_window_apply(spark: SparkSession, tables: str) -> DataFrame:
+    """The event window summary computed by a window function that sees every row of its window.
+
+    Late rows are dropped by the table rule first; each (code, 3 s window)
+    group is then handed whole to a Python function.  Equal to
+    ``event_window_summary``.
+    """
+    kept = _judged(spark, tables).where(~F.col("late")).select(
+        "code", "ts_ms", millis_to_timestamp("ts_ms").alias("event_time"))
+    return window_apply(kept, ["code"], "event_time", "3 seconds", _summarize_window, _SUMMARY_SCHEMA)

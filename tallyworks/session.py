@@ -69,3 +69,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark).rstrip("/"),
                         f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_functions_by_value() -> None:
+    """Send this library's Python functions to executors inside the task closures.
+
+    Python callbacks (pandas UDFs, ``mapInPandas``, per-row side effects)
+    defined in this package would otherwise be pickled by reference, which
+    needs the package installed on every executor.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.rsplit(".", 1)[0]])
