@@ -76,10 +76,10 @@ def decide(books: DataFrame, appointments: DataFrame, requests: DataFrame,
     counted = running_aggregate(flagged, F.col("fresh").cast("long"), order=["seq"], keys=["book_id"],
                                 how="sum", inclusive=False, out="taken", bounds=seq_bounds)
     stock = books.select("book_id", F.col("number").alias("stock"), "name")
-    judged = counted.join(stock, "book_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0)))
+    stocked = counted.join(stock, "book_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0)))
     state = (F.when(F.col("taken") >= F.col("stock"), F.lit(0))
              .when(~F.col("fresh"), F.lit(-1)).otherwise(F.lit(1)))
-    decided = (judged.withColumn("state", state)
+    decided = (stocked.withColumn("state", state)
                .select("seq", "book_id", "student_id", "request_time",
                        F.lit(True).alias("success"), "state",
                        state_label("state").alias("state_info"),

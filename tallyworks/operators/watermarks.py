@@ -46,11 +46,18 @@ def with_watermark_audit(rows: DataFrame, delay_ms: int = 10_000, seq_col: str =
 
 
 def with_lateness(rows: DataFrame, window_ms: int = 3_000, delay_ms: int = 10_000,
-                  seq_col: str = "line_seq", bounds=None) -> DataFrame:
-    """Add ``window_start_ms``, ``watermark_ms`` (from earlier rows only) and ``late``."""
+                  seq_col: str = "line_seq", bounds=None, carried_max: int | None = None) -> DataFrame:
+    """Add ``window_start_ms``, ``watermark_ms`` (from earlier rows only) and ``late``.
+
+    ``carried_max`` is the largest time of rows before ``rows`` (earlier
+    micro-batches of a stream).
+    """
     out = running_aggregate(rows, "ts_ms", order=[seq_col], how="max", inclusive=False,
                             out="__before", bounds=bounds)
-    wm = F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("__before"), F.lit(0).cast("long"))) - F.lit(delay_ms)
+    before = F.coalesce(F.col("__before"), F.lit(0).cast("long"))
+    if carried_max is not None:
+        before = F.greatest(before, F.lit(int(carried_max)).cast("long"))
+    wm = F.greatest(F.lit(0).cast("long"), before) - F.lit(delay_ms)
     start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(window_ms).cast("long"))
     return (out.withColumn("window_start_ms", start)
             .withColumn("watermark_ms", wm)
@@ -58,11 +65,33 @@ def with_lateness(rows: DataFrame, window_ms: int = 3_000, delay_ms: int = 10_00
             .drop("__before"))
 
 
+def window_partials(rows: DataFrame) -> DataFrame:
+    """Per code and window: ``count, first_ms, last_ms``; partials of disjoint rows merge exactly."""
+    return (rows.groupBy("code", "window_start_ms")
+            .agg(F.count(F.lit(1)).alias("count"), F.min("ts_ms").alias("first_ms"),
+                 F.max("ts_ms").alias("last_ms")))
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine window partials of the same code and window."""
+    return (partials.groupBy("code", "window_start_ms")
+            .agg(F.sum("count").alias("count"), F.min("first_ms").alias("first_ms"),
+                 F.max("last_ms").alias("last_ms")))
+
+
+def render_summary(agg: DataFrame, window_ms: int = 3_000) -> DataFrame:
+    """Window partials as ``code, count, first_time, last_time, window_start, window_end`` in UTC text."""
+    return agg.select(
+        "code", F.col("count").cast("long").alias("count"),
+        millis_text("first_ms").alias("first_time"),
+        millis_text("last_ms").alias("last_time"),
+        millis_text("window_start_ms").alias("window_start"),
+        millis_text(F.col("window_start_ms") + F.lit(window_ms)).alias("window_end"))
+
+
 def window_summary(rows: DataFrame, window_ms: int = 3_000) -> DataFrame:
     """Per code and window: count, first and last time, bounds; times as UTC text."""
-    agg = (rows.groupBy("code", "window_start_ms")
-           .agg(F.count(F.lit(1)).alias("count"), F.min("ts_ms").alias("first_ms"),
-                F.max("ts_ms").alias("last_ms")))
+    agg = window_partials(rows)
     return agg.select("code", "count",
                       millis_text("first_ms").alias("first_time"),
                       millis_text("last_ms").alias("last_time"),

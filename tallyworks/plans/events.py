@@ -13,7 +13,10 @@ from tallyworks.operators import watermarks as wm
 from tallyworks.operators.custom import window_apply
 from tallyworks.operators.prefix import order_bounds
 from tallyworks.session import run_dir
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import read_table, table_path
+from tallyworks.streaming import feeds
+from tallyworks.streaming.runner import run_available
+from tallyworks.streaming.sources import read_stream
 
 DELAY_MS = 10_000
 WINDOW_MS = 3_000
@@ -51,21 +54,21 @@ def watermark_audit(spark: SparkSession, tables: str) -> DataFrame:
         "line_seq", "code", "ts_ms", "max_ts_ms", "watermark_ms")
 
 
-def _judged(spark: SparkSession, tables: str) -> DataFrame:
+def _classified(spark: SparkSession, tables: str) -> DataFrame:
     rows = wm.accepted(_parsed(spark, tables)).select("line_seq", "code", "ts_ms")
     return wm.with_lateness(rows, WINDOW_MS, DELAY_MS, bounds=_bounds(spark, tables))
 
 
 def late_event_report(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted lines whose 3 s window had closed under the 10 s bound."""
-    return _judged(spark, tables).where("late").select(
+    return _classified(spark, tables).where("late").select(
         "line_seq", "code", "ts_ms", "window_start_ms", "watermark_ms")
 
 
 def late_rate_per_code(spark: SparkSession, tables: str) -> DataFrame:
     """Per code: accepted rows, late rows and the late share."""
-    judged = _judged(spark, tables)
-    agg = judged.groupBy("code").agg(F.count(F.lit(1)).alias("total_rows"),
+    classified = _classified(spark, tables)
+    agg = classified.groupBy("code").agg(F.count(F.lit(1)).alias("total_rows"),
                                      F.count(F.when(F.col("late"), 1)).alias("late_rows"))
     return agg.withColumn("late_share", F.col("late_rows") / F.col("total_rows"))
 
@@ -73,17 +76,22 @@ def late_rate_per_code(spark: SparkSession, tables: str) -> DataFrame:
 def event_window_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Per code and 3 s window of the rows kept under the 10 s bound: count and times.
 
-    Rejected lines are written aside (``output/rejects``), the summaries to
-    ``output/summaries``; the result is the summary table read back.
+    Runs as a checkpointed stream over the timed lines: rejected lines are
+    set aside, late rows are dropped by the per-record watermark rule with
+    the running maximum carried across micro-batches, and partial window
+    summaries are appended to ``output``; the result merges them, so every
+    window with a kept row appears, including the last ones.
     """
     base = output or run_dir(spark, "event_windows")
-    parsed = _parsed(spark, tables)
-    wm.rejected(parsed).select("line_seq", "value").write.mode("overwrite").parquet(
-        os.path.join(base, "rejects"))
-    kept = _judged(spark, tables).where(~F.col("late"))
-    summaries = os.path.join(base, "summaries")
-    wm.window_summary(kept, WINDOW_MS).write.mode("overwrite").parquet(summaries)
-    return spark.read.parquet(summaries)
+    lines = read_stream(spark, table_path(tables, "timed_lines")).select("line_seq", "value")
+    run_available(feeds.start_exact_event_windows(lines, base, os.path.join(base, "checkpoint"),
+                                                  DELAY_MS, WINDOW_MS))
+    return feeds.read_exact_event_windows(spark, base, WINDOW_MS)
+
+
+def event_window_summary_batch(spark: SparkSession, tables: str) -> DataFrame:
+    """The same summary computed in one batch job over the table."""
+    return wm.window_summary(_classified(spark, tables).where(~F.col("late")), WINDOW_MS)
 
 
 # -- reference SQL ----------------------------------------------------------
@@ -108,16 +116,16 @@ SELECT line_seq, code, ts_ms, greatest(0, max(ts_ms) OVER (ORDER BY line_seq)) A
        greatest(0, max(ts_ms) OVER (ORDER BY line_seq)) - 10000 AS watermark_ms
 FROM {_ACCEPTED_SQL}
 """
-_JUDGED_SQL = f"""
+_CLASSIFIED_SQL = f"""
 (SELECT line_seq, code, ts_ms, ts_ms // 3000 * 3000 AS window_start_ms,
         greatest(0, coalesce(max(ts_ms) OVER (ORDER BY line_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) - 10000 AS watermark_ms
  FROM {_ACCEPTED_SQL})
 """
-LATE_EVENT_REPORT_SQL = f"SELECT * FROM {_JUDGED_SQL} WHERE window_start_ms + 2999 <= watermark_ms"
+LATE_EVENT_REPORT_SQL = f"SELECT * FROM {_CLASSIFIED_SQL} WHERE window_start_ms + 2999 <= watermark_ms"
 LATE_RATE_PER_CODE_SQL = f"""
 SELECT code, count(*) AS total_rows, count(*) FILTER (WHERE window_start_ms + 2999 <= watermark_ms) AS late_rows,
        count(*) FILTER (WHERE window_start_ms + 2999 <= watermark_ms) / count(*) AS late_share
-FROM {_JUDGED_SQL} GROUP BY code
+FROM {_CLASSIFIED_SQL} GROUP BY code
 """
 EVENT_WINDOW_SUMMARY_SQL = f"""
 SELECT code, count(*) AS count,
@@ -125,7 +133,7 @@ SELECT code, count(*) AS count,
        strftime(make_timestamptz(max(ts_ms) * 1000) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g') AS last_time,
        strftime(make_timestamptz(window_start_ms * 1000) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g') AS window_start,
        strftime(make_timestamptz((window_start_ms + 3000) * 1000) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g') AS window_end
-FROM {_JUDGED_SQL} WHERE NOT (window_start_ms + 2999 <= watermark_ms)
+FROM {_CLASSIFIED_SQL} WHERE NOT (window_start_ms + 2999 <= watermark_ms)
 GROUP BY code, window_start_ms
 """
 
@@ -157,6 +165,6 @@ def event_window_apply(spark: SparkSession, tables: str) -> DataFrame:
     group is then handed whole to a Python function.  Equal to
     ``event_window_summary``.
     """
-    kept = _judged(spark, tables).where(~F.col("late")).select(
+    kept = _classified(spark, tables).where(~F.col("late")).select(
         "code", "ts_ms", millis_to_timestamp("ts_ms").alias("event_time"))
     return window_apply(kept, ["code"], "event_time", "3 seconds", _summarize_window, _SUMMARY_SCHEMA)

@@ -114,12 +114,12 @@ counted AS (
          coalesce(sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY v.book_id ORDER BY seq
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS taken
   FROM valid v LEFT JOIN books b ON v.book_id = b.book_id),
-judged AS (
+states AS (
   SELECT *, CASE WHEN taken >= stock THEN 0 WHEN NOT fresh THEN -1 ELSE 1 END AS state FROM counted)
 SELECT seq, book_id, student_id, true AS success, state,
        CASE state WHEN 1 THEN '预约成功' WHEN 0 THEN '库存不足' WHEN -1 THEN '重复预约' END AS state_info,
        CAST(CASE WHEN state = 1 THEN stock - taken - 1 END AS INTEGER) AS number_after
-FROM judged
+FROM states
 UNION ALL
 SELECT seq, book_id, student_id, false, NULL, NULL, NULL FROM req WHERE student_id IS NULL
 """

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.events import millis_text, millis_to_timestamp
 from tallyworks.operators import watermarks as wm
-from tallyworks.streaming.runner import write_batch
+from tallyworks.streaming.runner import (batch_path, latest_version_before, read_batches, write_batch,
+                                         written_batches)
 from tallyworks.streaming.words import _start
 
 
@@ -79,3 +80,55 @@ def start_line_rejects(lines: DataFrame, output: str, checkpoint: str, available
         write_batch(batch, os.path.join(output, "rejects"), batch_id)
 
     return _start(bad.writeStream.foreachBatch(sink), checkpoint, available_now, name)
+
+
+def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, delay_ms: int = 10_000,
+                              window_ms: int = 3_000, available_now: bool = True,
+                              name: str | None = None) -> StreamingQuery:
+    """Event-time window summaries with the per-record watermark rule, on a stream.
+
+    Each micro-batch writes its rejected lines to ``output/rejects``, checks
+    its accepted rows in ``line_seq`` order against the largest time of all
+    earlier rows (the maximum is carried between batches as a one-row
+    versioned table under ``output/max``), and appends partial summaries of
+    the kept rows to ``output/partials``.  ``read_exact_event_windows``
+    merges the partials, so a window that spans batches is complete and the
+    last windows are emitted too.  Replayed batches overwrite their own
+    outputs, so a restart neither loses nor repeats rows.
+    """
+    rejects_dir = os.path.join(output, "rejects")
+    partials_dir = os.path.join(output, "partials")
+    max_dir = os.path.join(output, "max")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = wm.parse_lines(batch.select("line_seq", "value")).persist()
+        try:
+            write_batch(wm.rejected(parsed).select("line_seq", "value"), rejects_dir, batch_id)
+            rows = wm.accepted(parsed).select("line_seq", "code", "ts_ms")
+            previous = latest_version_before(spark, max_dir, batch_id)
+            carried = spark.read.parquet(previous).first()["max_ts_ms"] if previous else None
+            stats = rows.agg(F.min("line_seq").alias("lo"), F.max("line_seq").alias("hi"),
+                             F.max("ts_ms").alias("top")).first()
+            if stats["lo"] is not None:
+                classified = wm.with_lateness(rows, window_ms, delay_ms, bounds=(stats["lo"], stats["hi"]),
+                                              carried_max=carried)
+                write_batch(wm.window_partials(classified.where(~F.col("late"))), partials_dir, batch_id)
+            tops = [t for t in (carried, stats["top"]) if t is not None]
+            newest = max(tops) if tops else None
+            spark.createDataFrame([(newest,)], "max_ts_ms bigint").write.mode("overwrite").parquet(
+                batch_path(max_dir, batch_id))
+        finally:
+            parsed.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(process), checkpoint, available_now, name)
+
+
+def read_exact_event_windows(spark, output: str, window_ms: int = 3_000) -> DataFrame:
+    """The merged summaries written by ``start_exact_event_windows``."""
+    partials_dir = os.path.join(output, "partials")
+    if not written_batches(spark, partials_dir):
+        return spark.createDataFrame([], "code string, count bigint, first_time string, last_time string, "
+                                         "window_start string, window_end string")
+    partials = read_batches(spark, partials_dir).drop("batch_id")
+    return wm.render_summary(wm.merge_partials(partials), window_ms)

@@ -154,3 +154,29 @@ def test_event_windows_close_with_the_watermark(spark, scratch):
     got = {(r.window_start, r["count"]) for r in spark.read.parquet(os.path.join(out, "summaries")).collect()}
     assert got == {("1970-01-01 00:00:00.000", 1), ("1970-01-01 00:00:03.000", 2),
                    ("1970-01-01 00:00:12.000", 2)}
+
+
+def test_exact_event_windows_follow_the_record_rule_across_batches(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    batches = [[1000, 4000, 14500], [14600], [2000, 3500], [30000]]
+    seq = 0
+    for i, times in enumerate(batches):
+        rows = []
+        for t in times:
+            rows.append((seq, f"k,{t}"))
+            seq += 1
+        if i == 2:
+            rows.append((seq, "not a line"))  # made-up reject
+            seq += 1
+        _land(landing, f"t{i}", pd.DataFrame(rows, columns=["line_seq", "value"]), TIMED_SCHEMA, 300 + i)
+        if i == 1:
+            stream = read_stream(spark, landing, schema="line_seq long, value string", max_files_per_trigger=1)
+            run_available(feeds.start_exact_event_windows(stream, out, ckpt))
+    stream = read_stream(spark, landing, schema="line_seq long, value string", max_files_per_trigger=1)
+    run_available(feeds.start_exact_event_windows(stream, out, ckpt))
+    got = {(r.window_start, r["count"]) for r in feeds.read_exact_event_windows(spark, out).collect()}
+    # 2000 arrives after its window closed (watermark 4600); 3500 is behind it but its window is open.
+    assert got == {("1970-01-01 00:00:00.000", 1), ("1970-01-01 00:00:03.000", 2),
+                   ("1970-01-01 00:00:12.000", 2), ("1970-01-01 00:00:30.000", 1)}
+    rejects = read_batches(spark, os.path.join(out, "rejects")).collect()
+    assert [r.value for r in rejects] == ["not a line"]
