@@ -65,6 +65,15 @@ def edit_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def running_user_bytes_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each counted edit of the streamed feed with its editor's running byte total."""
+    base = run_dir(spark, "running_user_bytes_stream")
+    output = os.path.join(base, "edits")
+    run_available(feeds.start_running_user_bytes(_stream(spark, tables, "edits"), output,
+                                                 os.path.join(base, "totals"), os.path.join(base, "checkpoint")))
+    return read_batches(spark, output).drop("batch_id")
+
+
 def user_bytes_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Byte change per editor per 5 s processing-time window of the streamed feed."""
     base = run_dir(spark, "user_bytes_stream")

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.events import millis_text, millis_to_timestamp
 from tallyworks.operators import watermarks as wm
-from tallyworks.streaming.runner import (batch_path, latest_version_before, read_batches, write_batch,
-                                         written_batches)
-from tallyworks.streaming.words import _start
+from tallyworks.streaming.running import start_running_sums
+from tallyworks.streaming.runner import (batch_path, latest_version_before, read_batches, start_query,
+                                         write_batch, written_batches)
 
 
 def start_edit_ingest(edits: DataFrame, output: str, checkpoint: str, available_now: bool = True,
@@ -25,7 +25,23 @@ def start_edit_ingest(edits: DataFrame, output: str, checkpoint: str, available_
     """
     unique = edits.dropDuplicates(["edit_id"])
     writer = unique.writeStream.format("parquet").outputMode("append").option("path", output)
-    return _start(writer, checkpoint, available_now, name)
+    return start_query(writer, checkpoint, available_now, name)
+
+
+def start_running_user_bytes(edits: DataFrame, output: str, totals: str, checkpoint: str,
+                             available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Emit every counted edit with its editor's running byte total, across micro-batches.
+
+    Copies are dropped by ``edit_id`` with streaming deduplication state, and
+    edits without a byte change do not count.  Edits must arrive in
+    ``edit_id`` order across micro-batches.
+    """
+    unique = edits.select("edit_id", "user", "byte_diff").dropDuplicates(["edit_id"])
+    return start_running_sums(
+        unique, lambda batch: batch.where(F.col("byte_diff").isNotNull()), "user", ["edit_id"],
+        F.col("byte_diff").cast("long"), "running_bytes",
+        ["edit_id", "user", "byte_diff", F.col("running_bytes").cast("long").alias("running_bytes")],
+        output, totals, checkpoint, available_now, name)
 
 
 def start_user_bytes(edits: DataFrame, changes: str, checkpoint: str, duration: str = "5 seconds",
@@ -40,7 +56,7 @@ def start_user_bytes(edits: DataFrame, changes: str, checkpoint: str, duration:
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
 
-    return _start(sums.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, name)
+    return start_query(sums.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, name)
 
 
 def start_event_window_summary(lines: DataFrame, output: str, checkpoint: str, delay_ms: int = 10_000,
@@ -68,7 +84,7 @@ def start_event_window_summary(lines: DataFrame, output: str, checkpoint: str, d
                       "yyyy-MM-dd HH:mm:ss.SSS").alias("window_end"))
     writer = rendered.writeStream.format("parquet").outputMode("append").option(
         "path", os.path.join(output, "summaries"))
-    return _start(writer, checkpoint, available_now, name)
+    return start_query(writer, checkpoint, available_now, name)
 
 
 def start_line_rejects(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True,
@@ -79,7 +95,7 @@ def start_line_rejects(lines: DataFrame, output: str, checkpoint: str, available
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, os.path.join(output, "rejects"), batch_id)
 
-    return _start(bad.writeStream.foreachBatch(sink), checkpoint, available_now, name)
+    return start_query(bad.writeStream.foreachBatch(sink), checkpoint, available_now, name)
 
 
 def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, delay_ms: int = 10_000,
@@ -121,7 +137,7 @@ def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, de
         finally:
             parsed.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(process), checkpoint, available_now, name)
+    return start_query(lines.writeStream.foreachBatch(process), checkpoint, available_now, name)
 
 
 def read_exact_event_windows(spark, output: str, window_ms: int = 3_000) -> DataFrame:

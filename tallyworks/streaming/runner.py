@@ -60,6 +60,19 @@ def read_batches(spark: SparkSession, base: str, schema: str | None = None) -> D
     return reader.parquet(base)
 
 
+def start_query(writer, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Start a configured ``writeStream`` with its checkpoint.
+
+    ``available_now`` processes everything present and stops; otherwise the
+    query runs every 5 seconds until stopped.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.start()
+
+
 def run_available(query: StreamingQuery, timeout_s: int = 3600) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     finished = query.awaitTermination(timeout_s)

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.operators import iterate
 from tallyworks.operators import reservations as rv
 from tallyworks.operators.prefix import order_bounds
-from tallyworks.streaming.runner import latest_version_before, write_batch
-from tallyworks.streaming.words import _start
+from tallyworks.streaming.runner import latest_version_before, start_query, write_batch
 
 
 def start_countdown(starts: DataFrame, output: str, checkpoint: str, max_rounds: int = 10_000,
@@ -32,7 +31,7 @@ def start_countdown(starts: DataFrame, output: str, checkpoint: str, max_rounds:
         finally:
             batch.unpersist()
 
-    return _start(starts.writeStream.foreachBatch(process), checkpoint, available_now, name)
+    return start_query(starts.writeStream.foreachBatch(process), checkpoint, available_now, name)
 
 
 def start_reservations(requests: DataFrame, books: DataFrame, appointments: DataFrame, output: str,
@@ -73,7 +72,7 @@ def start_reservations(requests: DataFrame, books: DataFrame, appointments: Data
         finally:
             batch.unpersist()
 
-    return _start(unique.writeStream.foreachBatch(process), checkpoint, available_now, name)
+    return start_query(unique.writeStream.foreachBatch(process), checkpoint, available_now, name)
 
 
 def read_outcomes(requests_output: str, spark) -> DataFrame:

@@ -7,17 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.text import space_tokens, words
-from tallyworks.operators.prefix import order_bounds, running_aggregate
 from tallyworks.operators.words import word_occurrences
-from tallyworks.streaming.runner import latest_version_before, read_batches, write_batch
-
-
-def _start(writer, checkpoint: str, available_now: bool, name: str | None):
-    writer = writer.option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+from tallyworks.streaming.running import start_running_sums
+from tallyworks.streaming.runner import read_batches, start_query, write_batch
 
 
 def start_word_count(lines: DataFrame, changes: str, checkpoint: str, available_now: bool = True,
@@ -33,7 +25,7 @@ def start_word_count(lines: DataFrame, changes: str, checkpoint: str, available_
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, name)
+    return start_query(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, name)
 
 
 def latest_counts(spark: SparkSession, changes: str, key: str = "word") -> DataFrame:
@@ -48,35 +40,14 @@ def start_running_word_totals(lines: DataFrame, output: str, totals: str, checkp
 
     Each micro-batch numbers its occurrences per word in (line_id, position)
     order, split over ranges of line_id so a hot word is spread over tasks,
-    and adds the word's total from earlier batches.  The totals are a
-    versioned table: batch ``k`` reads the newest version before ``k`` and
-    writes version ``k``, so a replayed batch gives the same rows.
+    and adds the word's total from earlier batches (see ``start_running_sums``).
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.select("line_id", "value").persist()
-        try:
-            occ = word_occurrences(batch)
-            previous = latest_version_before(spark, totals, batch_id)
-            start = spark.read.parquet(previous).select("word", F.col("total").alias("start")) if previous else None
-            bounds = order_bounds(batch, "line_id")
-            if bounds[0] is None:
-                return
-            running = running_aggregate(occ, F.lit(1).cast("long"), order=["line_id", "position"], keys=["word"],
-                                        how="sum", out="running_count", bounds=bounds, start=start)
-            write_batch(running.select("line_id", F.col("position").cast("int"), "word",
-                                       F.col("running_count").cast("long")), output, batch_id)
-            here = occ.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-            if start is not None:
-                merged = (start.join(here, "word", "full")
-                          .select("word", (F.coalesce("start", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total")))
-            else:
-                merged = here.select("word", F.col("n").alias("total"))
-            write_batch(merged, totals, batch_id)
-        finally:
-            batch.unpersist()
-
-    return _start(lines.writeStream.foreachBatch(process), checkpoint, available_now, name)
+    return start_running_sums(
+        lines, lambda batch: word_occurrences(batch.select("line_id", "value")), "word",
+        ["line_id", "position"], F.lit(1).cast("long"), "running_count",
+        ["line_id", F.col("position").cast("int").alias("position"), "word",
+         F.col("running_count").cast("long").alias("running_count")],
+        output, totals, checkpoint, available_now, name)
 
 
 def start_processing_time_token_count(lines: DataFrame, changes: str, checkpoint: str,
@@ -97,4 +68,4 @@ def start_processing_time_token_count(lines: DataFrame, changes: str, checkpoint
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, name)
+    return start_query(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, name)

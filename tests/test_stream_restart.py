@@ -180,3 +180,20 @@ def test_exact_event_windows_follow_the_record_rule_across_batches(spark, scratc
                    ("1970-01-01 00:00:12.000", 2), ("1970-01-01 00:00:30.000", 1)}
     rejects = read_batches(spark, os.path.join(out, "rejects")).collect()
     assert [r.value for r in rejects] == ["not a line"]
+
+
+def test_running_user_bytes_across_batches(spark, scratch):
+    landing, out, totals, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "totals", "ckpt"))
+    frames = [pd.DataFrame({"edit_id": [1, 2, 3], "user": ["hot", "a", "hot"], "byte_diff": [5, -3, 7]}),
+              pd.DataFrame({"edit_id": [3, 4, 5], "user": ["hot", "hot", "a"], "byte_diff": [7, None, 2]}),
+              pd.DataFrame({"edit_id": [6, 7], "user": ["hot", "a "], "byte_diff": [-10, 1]})]
+    for i, f in enumerate(frames):
+        _land(landing, f"e{i}", f, EDIT_SCHEMA, 400 + i)
+        if i == 1:
+            stream = read_stream(spark, landing, schema="edit_id long, user string, byte_diff int",
+                                 max_files_per_trigger=1)
+            run_available(feeds.start_running_user_bytes(stream, out, totals, ckpt))
+    stream = read_stream(spark, landing, schema="edit_id long, user string, byte_diff int", max_files_per_trigger=1)
+    run_available(feeds.start_running_user_bytes(stream, out, totals, ckpt))
+    got = {r.edit_id: r.running_bytes for r in read_batches(spark, out).collect()}
+    assert got == {1: 5, 2: -3, 3: 12, 5: -1, 6: 2, 7: 1}

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tallyworks.plans import countdown, reservations, streams, text
+from tallyworks.plans import countdown, edits, reservations, streams, text
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -11,6 +11,7 @@ CASES = [
     (streams.countdown_stream, countdown.COUNTDOWN_ITERATION_SQL),
     (streams.reservation_stream, reservations.RESERVATION_BATCH_SQL),
     (streams.edit_stream_ingest, streams.EDIT_STREAM_INGEST_SQL),
+    (streams.running_user_bytes_stream, edits.RUNNING_USER_BYTES_SQL),
 ]
 
 
