@@ -17,7 +17,7 @@ from tallyworks.operators.prefix import order_bounds
 from tallyworks.operators.words import (running_word_total as running_words, top_words,
                                         windowed_token_count, word_count, word_occurrences)
 from tallyworks.session import run_dir
-from tallyworks.sinks.text import (read_numbered_lines, write_delimited, write_lines,
+from tallyworks.sinks.text import (read_gzip_members, read_numbered_lines, write_delimited, write_lines,
                                    write_lines_compacted, write_single_file)
 from tallyworks.sources.tables import read_table
 
@@ -149,19 +149,19 @@ def approx_distinct_words_per_window(spark: SparkSession, tables: str,
 # -- exports ----------------------------------------------------------------
 
 def text_export(spark: SparkSession, tables: str, output: str | None = None,
-                compacted_parts: int = 1) -> DataFrame:
+                compacted_parts: int | None = None) -> DataFrame:
     """Export the lines three ways; return the single file read back.
 
     ``output/parts`` is replaced on every run, ``output/compacted`` holds
-    ``compacted_parts`` ordered parts and must not exist yet, and
-    ``output/lines.txt`` is one file in ``line_id`` order.
+    ``compacted_parts`` ordered parts (by default one per 256 MB) and must
+    not exist yet, and ``output/lines.txt`` is one file in ``line_id`` order.
     """
     base = output or run_dir(spark, "text_export")
     lines = _lines(spark, tables, "line_id", "value")
     write_lines(lines.select("value"), os.path.join(base, "parts"))
     write_lines_compacted(lines, os.path.join(base, "compacted"), compacted_parts, order_by="line_id")
     single = write_single_file(lines, os.path.join(base, "lines.txt"), order_by="line_id")
-    return read_numbered_lines(spark, single)
+    return read_numbered_lines(spark, single.path)
 
 
 def export_single_file_gzip(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -170,7 +170,7 @@ def export_single_file_gzip(spark: SparkSession, tables: str, output: str | None
     lines = _lines(spark, tables, "line_id", "value")
     single = write_single_file(lines, os.path.join(base, "lines.txt.gz"), order_by="line_id",
                                compression="gzip")
-    return read_numbered_lines(spark, single)
+    return read_gzip_members(spark, single)
 
 
 # -- reference SQL ----------------------------------------------------------

@@ -9,13 +9,42 @@ order through the Hadoop ``FileSystem`` API.
 
 from __future__ import annotations
 
+import gzip
+import io
+import math
 import re
 import uuid
+from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.session import ship_functions_by_value
+
+ship_functions_by_value()
+
 _PART = re.compile(r"^part-(\d+)")
+# Target size of one written part; part counts follow the data size.
+PART_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (the statistic behind broadcast decisions)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def parts_for(df: DataFrame, part_bytes: int = PART_BYTES) -> int:
+    """How many parts of about ``part_bytes`` the data of ``df`` needs (at least 1)."""
+    return max(1, math.ceil(estimated_bytes(df) / part_bytes))
+
+
+@dataclass(frozen=True)
+class SingleFile:
+    """A single-file export: its path and the (offset, length) of each part inside it."""
+
+    path: str
+    members: tuple[tuple[int, int], ...]
 
 
 def _one_string_column(df: DataFrame) -> DataFrame:
@@ -37,13 +66,15 @@ def write_delimited(df: DataFrame, path: str, sep: str = " ") -> None:
     write_lines(df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])), path)
 
 
-def write_lines_compacted(df: DataFrame, path: str, parts: int = 1,
+def write_lines_compacted(df: DataFrame, path: str, parts: int | None = None,
                           order_by: str | None = None) -> None:
     """Write ``parts`` text parts into a new folder; fails if ``path`` exists.
 
-    The data is shuffled into ``parts`` partitions (range-partitioned and
-    sorted when ``order_by`` is given), so upstream work keeps its parallelism.
+    ``parts`` defaults to one per ``PART_BYTES`` of data.  The data is
+    shuffled into ``parts`` partitions (range-partitioned and sorted when
+    ``order_by`` is given), so upstream work keeps its parallelism.
     """
+    parts = parts or parts_for(df)
     if order_by:
         laid_out = df.repartitionByRange(parts, order_by).sortWithinPartitions(order_by)
         laid_out = laid_out.drop(order_by) if len(laid_out.columns) > 1 else laid_out
@@ -69,17 +100,19 @@ def _part_paths(fs, folder):
 
 
 def write_single_file(df: DataFrame, path: str, order_by: str, compression: str | None = None,
-                      parts: int | None = None) -> str:
+                      parts: int | None = None) -> SingleFile:
     """Export ``df`` (an order column and one string column) as one file at ``path``.
 
     Lines follow ``order_by``.  Executors encode range-partitioned, sorted
-    parts into a staging folder next to the target; the parts are joined into
-    a temporary file that replaces ``path`` only once it is complete.  With
+    parts (one per ``PART_BYTES`` of data unless ``parts`` is given) into a
+    staging folder next to the target; the parts are joined into a temporary
+    file that replaces ``path`` only once it is complete.  With
     ``compression="gzip"`` each part is a gzip member and the joined file is
-    a valid multi-member gzip stream.
+    a valid multi-member gzip stream; the returned member offsets let
+    ``read_gzip_members`` read it back in parallel.
     """
     spark = df.sparkSession
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = parts or parts_for(df)
     token = uuid.uuid4().hex[:12]
     staging = f"{path}.staging-{token}"
     partial = f"{path}.partial-{token}"
@@ -95,6 +128,13 @@ def write_single_file(df: DataFrame, path: str, order_by: str, compression: str
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
     partial_path = jvm.org.apache.hadoop.fs.Path(partial)
     pieces = _part_paths(fs, staging_path)
+    members = []
+    offset = 0
+    for piece in pieces:
+        length = fs.getFileStatus(piece).getLen()
+        if length:
+            members.append((offset, length))
+        offset += length
     concatenated = False
     if pieces and fs.getScheme() == "hdfs":
         try:
@@ -121,7 +161,7 @@ def write_single_file(df: DataFrame, path: str, order_by: str, compression: str
     if not fs.rename(partial_path, target):
         raise IOError(f"could not move the finished export into {path}")
     fs.delete(staging_path, True)
-    return path
+    return SingleFile(path, tuple(members))
 
 
 def _java_path_array(jvm, paths):
@@ -149,3 +189,75 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = raw.join(F.broadcast(offsets), "block")
     return numbered.select(
         (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).alias("line_number"), "value")
+
+
+def _open_path(path: str):
+    """Open ``path`` for reading inside a task (local files or any pyarrow file system)."""
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    if "://" not in path:
+        return open(path, "rb")
+    from pyarrow import fs as pafs
+
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+class _Window(io.RawIOBase):
+    """``length`` bytes of an open file from its current position."""
+
+    def __init__(self, raw, length: int):
+        self.raw = raw
+        self.left = length
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        if self.left <= 0:
+            return 0
+        data = self.raw.read(min(len(buffer), self.left))
+        buffer[:len(data)] = data
+        self.left -= len(data)
+        return len(data)
+
+
+def read_gzip_members(spark: SparkSession, export: SingleFile, batch_lines: int = 10_000) -> DataFrame:
+    """Read a multi-member gzip export back in parallel: ``line_number`` (1-based), ``value``.
+
+    A gzip file cannot be split at arbitrary bytes, but each member starts a
+    new gzip stream, so every task decompresses one member from its offset,
+    streaming, and emits its lines in batches of ``batch_lines``; line
+    numbers come from a prefix over the per-member line counts (one row per
+    member).
+    """
+    path = export.path
+    members = spark.createDataFrame([(i, o, n) for i, (o, n) in enumerate(export.members)],
+                                    "member int, offset long, length long")
+
+    def frame(member, start, values):
+        return pd.DataFrame({"member": member, "index": range(start, start + len(values)), "value": values})
+
+    def decompress(batches):
+        for batch in batches:
+            for member, offset, length in zip(batch["member"], batch["offset"], batch["length"]):
+                with _open_path(path) as raw:
+                    raw.seek(int(offset))
+                    stream = gzip.GzipFile(fileobj=io.BufferedReader(_Window(raw, int(length))))
+                    index, pending = 0, []
+                    for line in stream:
+                        pending.append((line[:-1] if line.endswith(b"\n") else line).decode("utf-8"))
+                        if len(pending) >= batch_lines:
+                            yield frame(member, index, pending)
+                            index, pending = index + len(pending), []
+                    if pending:
+                        yield frame(member, index, pending)
+
+    spread = members.repartition(max(1, len(export.members)), "member")
+    lines = spread.mapInPandas(decompress, "member int, index long, value string")
+    counts = lines.groupBy("member").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("member").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("member", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    # One row per member: bounded by the number of parts written.
+    return lines.join(F.broadcast(offsets), "member").select(
+        (F.col("offset") + F.col("index") + 1).alias("line_number"), "value")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallyworks.plans import text
-from tallyworks.sinks.text import read_numbered_lines, write_lines, write_lines_compacted, write_single_file
+from tallyworks.sinks.text import (read_gzip_members, read_numbered_lines, write_lines, write_lines_compacted,
+                                   write_single_file)
 
 
 def _lines(spark):
@@ -17,7 +18,7 @@ def _lines(spark):
 
 def test_single_file_keeps_order_and_bytes(spark, scratch):
     df = _lines(spark)
-    path = write_single_file(df, os.path.join(scratch, "out.txt"), order_by="line_id", parts=5)
+    path = write_single_file(df, os.path.join(scratch, "out.txt"), order_by="line_id", parts=5).path
     expected = [r.value for r in df.orderBy("line_id").collect()]
     with open(path, "rb") as fh:
         assert fh.read() == "".join(v + "\n" for v in expected).encode("utf-8")
@@ -28,13 +29,16 @@ def test_single_file_keeps_order_and_bytes(spark, scratch):
 
 def test_single_gzip_file_is_multi_member(spark, scratch):
     df = _lines(spark)
-    path = write_single_file(df, os.path.join(scratch, "out.txt.gz"), order_by="line_id",
-                             compression="gzip", parts=4)
+    export = write_single_file(df, os.path.join(scratch, "out.txt.gz"), order_by="line_id",
+                               compression="gzip", parts=4)
     expected = [r.value for r in df.orderBy("line_id").collect()]
-    with gzip.open(path, "rb") as fh:
+    with gzip.open(export.path, "rb") as fh:
         assert fh.read() == "".join(v + "\n" for v in expected).encode("utf-8")
-    back = read_numbered_lines(spark, path).orderBy("line_number").collect()
-    assert [r.value for r in back] == expected
+    assert len(export.members) == 4
+    for reader in (lambda: read_numbered_lines(spark, export.path), lambda: read_gzip_members(spark, export, 7)):
+        back = reader().orderBy("line_number").collect()
+        assert [r.line_number for r in back] == list(range(1, len(expected) + 1))
+        assert [r.value for r in back] == expected
 
 
 def test_single_file_replaces_target(spark, scratch):
