@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators import iterate
 from tallyworks.operators import reservations as rv
 from tallyworks.operators.prefix import order_bounds
-from tallyworks.streaming.runner import latest_version_before, start_query, write_batch
+from tallyworks.streaming.runner import start_query, write_batch, written_batches
 
 
 def start_countdown(starts: DataFrame, output: str, checkpoint: str, max_rounds: int = 10_000,
@@ -34,23 +35,41 @@ def start_countdown(starts: DataFrame, output: str, checkpoint: str, max_rounds:
     return start_query(starts.writeStream.foreachBatch(process), checkpoint, available_now, name)
 
 
+def _earlier_successes(spark, outcomes_dir: str, batch_id: int) -> DataFrame | None:
+    """Reservations made by batches before ``batch_id`` (partition-pruned on ``batch_id``)."""
+    if not [b for b in written_batches(spark, outcomes_dir) if b < batch_id]:
+        return None
+    return (spark.read.parquet(outcomes_dir)
+            .where((F.col("batch_id") < batch_id) & (F.col("state") == 1))
+            .select("book_id", "student_id", "request_time"))
+
+
+def carried_state(books: DataFrame, appointments: DataFrame, successes: DataFrame | None):
+    """Stock and held pairs after the given earlier reservations."""
+    held = rv.held_pairs(appointments.select("book_id", "student_id", "appoint_time"))
+    if successes is None:
+        return books, held
+    return rv.next_books(books, successes.withColumn("state", F.lit(1))), rv.next_appointments(
+        held, successes.withColumn("state", F.lit(1)))
+
+
 def start_reservations(requests: DataFrame, books: DataFrame, appointments: DataFrame, output: str,
                        checkpoint: str, available_now: bool = True,
                        name: str | None = None) -> StreamingQuery:
     """Decide reservation requests batch by batch, carrying stock and held pairs.
 
     Copies of a request are dropped by ``seq`` across batches with streaming
-    deduplication state.  Batch ``k`` decides its requests against the newest
-    books and appointments versions before ``k`` (the inputs for the first
-    batch), appends its outcomes to ``output/outcomes`` and writes versions
-    ``k`` of both snapshots.  Since stock never rises and held pairs only
-    grow, deciding batch by batch gives the same outcomes as one batch over
-    all requests in ``seq`` order.
+    deduplication state.  Batch ``k`` decides its requests against the input
+    snapshots minus the reservations of batches before ``k`` (read from the
+    appended outcomes, so the carried state is bounded by the stock handed
+    out and nothing is rewritten per batch), and appends its outcomes to
+    ``output/outcomes``.  Since stock never rises and held pairs only grow,
+    deciding batch by batch gives the same outcomes as one batch over all
+    requests in ``seq`` order.  ``read_reservation_snapshots`` gives the
+    current books and appointments.
     """
     unique = requests.dropDuplicates(["seq"])
     outcomes_dir = os.path.join(output, "outcomes")
-    books_dir = os.path.join(output, "books")
-    held_dir = os.path.join(output, "appointments")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -59,22 +78,23 @@ def start_reservations(requests: DataFrame, books: DataFrame, appointments: Data
             bounds = order_bounds(batch, "seq")
             if bounds[0] is None:
                 return
-            prev_books = latest_version_before(spark, books_dir, batch_id)
-            prev_held = latest_version_before(spark, held_dir, batch_id)
-            stock = spark.read.parquet(prev_books) if prev_books else books
-            held = spark.read.parquet(prev_held) if prev_held else rv.held_pairs(appointments)
-            outcomes = rv.decide(stock, held, batch, seq_bounds=bounds)
-            write_batch(outcomes, outcomes_dir, batch_id)
-            decided = spark.read.parquet(os.path.join(outcomes_dir, f"batch_id={batch_id}"))
-            write_batch(rv.next_books(stock.select("book_id", "name", "number"), decided), books_dir, batch_id)
-            write_batch(rv.next_appointments(held.select("book_id", "student_id", "appoint_time"), decided),
-                        held_dir, batch_id)
+            stock, held = carried_state(books.select("book_id", "name", "number"), appointments,
+                                        _earlier_successes(spark, outcomes_dir, batch_id))
+            write_batch(rv.decide(stock, held, batch, seq_bounds=bounds), outcomes_dir, batch_id)
         finally:
             batch.unpersist()
 
     return start_query(unique.writeStream.foreachBatch(process), checkpoint, available_now, name)
 
 
-def read_outcomes(requests_output: str, spark) -> DataFrame:
+def read_outcomes(spark, output: str) -> DataFrame:
     """All outcomes written by ``start_reservations``."""
-    return spark.read.parquet(os.path.join(requests_output, "outcomes")).select(*rv.OUTCOME_COLUMNS)
+    return spark.read.parquet(os.path.join(output, "outcomes")).select(*rv.OUTCOME_COLUMNS)
+
+
+def read_reservation_snapshots(spark, books: DataFrame, appointments: DataFrame, output: str):
+    """The books and appointments after every batch decided so far."""
+    outcomes_dir = os.path.join(output, "outcomes")
+    done = written_batches(spark, outcomes_dir)
+    successes = _earlier_successes(spark, outcomes_dir, done[-1] + 1) if done else None
+    return carried_state(books.select("book_id", "name", "number"), appointments, successes)

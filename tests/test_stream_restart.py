@@ -132,8 +132,11 @@ def test_reservation_stream_equals_batch_decision(spark, scratch):
     all_requests = spark.createDataFrame(
         [(s, b, st, ts.to_pydatetime()) for s, b, st in reqs], "seq long, book_id long, student_id long, "
         "request_time timestamp")
-    expected = rv.decide(books, held, all_requests).select(*rv.OUTCOME_COLUMNS)
-    assert_same_rows(spark_rows(got), spark_rows(expected))
+    expected = rv.decide(books, held, all_requests)
+    assert_same_rows(spark_rows(got), spark_rows(expected.select(*rv.OUTCOME_COLUMNS)))
+    stock, pairs = stateful.read_reservation_snapshots(spark, books, held, out)
+    assert_same_rows(spark_rows(stock), spark_rows(rv.next_books(books, expected)))
+    assert_same_rows(spark_rows(pairs), spark_rows(rv.next_appointments(held, expected)))
 
 
 TIMED_SCHEMA = pa.schema([("line_seq", pa.int64()), ("value", pa.string())])
