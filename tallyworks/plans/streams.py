@@ -78,7 +78,7 @@ def user_bytes_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Byte change per editor per 5 s processing-time window of the streamed feed."""
     base = run_dir(spark, "user_bytes_stream")
     changes = os.path.join(base, "changes")
-    run_available(feeds.start_user_bytes(_stream(spark, tables, "edits", "user", "byte_diff"), changes,
+    run_available(feeds.start_user_bytes(_stream(spark, tables, "edits", "edit_id", "user", "byte_diff"), changes,
                                          os.path.join(base, "checkpoint")))
     return (read_batches(spark, changes).groupBy("window_start", "window_end", "user")
             .agg(F.max_by("bytes", "batch_id").alias("bytes")))

@@ -46,8 +46,13 @@ def start_running_user_bytes(edits: DataFrame, output: str, totals: str, checkpo
 
 def start_user_bytes(edits: DataFrame, changes: str, checkpoint: str, duration: str = "5 seconds",
                      available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Byte change per editor per processing-time window; write changed sums per batch."""
-    stamped = edits.where(F.col("byte_diff").isNotNull()).select(
+    """Byte change per editor per processing-time window; write changed sums per batch.
+
+    Redelivered copies are dropped by ``edit_id`` first, so an edit counts once
+    however late its copy arrives.
+    """
+    unique = edits.select("edit_id", "user", "byte_diff").dropDuplicates(["edit_id"])
+    stamped = unique.where(F.col("byte_diff").isNotNull()).select(
         F.current_timestamp().alias("processed_at"), "user", "byte_diff")
     sums = (stamped.groupBy(F.window("processed_at", duration).alias("w"), "user")
             .agg(F.sum(F.col("byte_diff").cast("long")).alias("bytes"))

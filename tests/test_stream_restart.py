@@ -200,3 +200,18 @@ def test_running_user_bytes_across_batches(spark, scratch):
     run_available(feeds.start_running_user_bytes(stream, out, totals, ckpt))
     got = {r.edit_id: r.running_bytes for r in read_batches(spark, out).collect()}
     assert got == {1: 5, 2: -3, 3: 12, 5: -1, 6: 2, 7: 1}
+
+
+def test_processing_time_user_bytes_count_copies_once(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    _land(landing, "a", pd.DataFrame({"edit_id": [1, 2], "user": ["u", "u"], "byte_diff": [5, 7]}), EDIT_SCHEMA, 1)
+    _land(landing, "b", pd.DataFrame({"edit_id": [2, 3], "user": ["u", "v"], "byte_diff": [7, None]}), EDIT_SCHEMA, 2)
+    stream = read_stream(spark, landing, schema="edit_id long, user string, byte_diff int", max_files_per_trigger=1)
+    run_available(feeds.start_user_bytes(stream, out, ckpt))
+    per_user = {}
+    for r in read_batches(spark, out).collect():
+        per_user[(r.user, r.window_start)] = r.bytes
+    totals = {}
+    for (user, _), b in per_user.items():
+        totals[user] = totals.get(user, 0) + b
+    assert totals == {"u": 12}
