@@ -1,0 +1 @@
+"""Column expressions: tokenizers, event-line parsing, UTC time text."""

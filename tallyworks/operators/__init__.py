@@ -1,0 +1 @@
+"""DataFrame operators: running aggregates, windows, reservations, parsing, iteration, callbacks."""

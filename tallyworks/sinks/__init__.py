@@ -1,0 +1 @@
+"""Writers: text exports, catalog tables, JDBC tables."""

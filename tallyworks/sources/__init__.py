@@ -1,0 +1 @@
+"""Readers: Parquet tables, text and JSON lines, JDBC range scans."""
