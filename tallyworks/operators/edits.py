@@ -36,11 +36,11 @@ def summary_line(user, total) -> F.Column:
     return F.concat(F.lit("user:"), user, F.lit(", bytes:"), total.cast("string"))
 
 
-def running_bytes(edits: DataFrame, bounds=None) -> DataFrame:
+def running_bytes(edits: DataFrame, splits=None) -> DataFrame:
     """Each edit with the editor's running byte total in ``edit_id`` order."""
     out = running_aggregate(edits.select("edit_id", "user", "byte_diff"),
                             F.col("byte_diff").cast("long"), order=["edit_id"], keys=["user"],
-                            how="sum", out="running_bytes", bounds=bounds)
+                            how="sum", out="running_bytes", splits=splits)
     return out.select("edit_id", "user", "byte_diff", F.col("running_bytes").cast("long"))
 
 

@@ -2,10 +2,14 @@
 
 ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to one
 task, and an unpartitioned window sends the whole table to one task.  Here
-the order column is cut into ranges ("buckets"): each task handles one key
-within one range, a small table of per-(key, range) totals gets an exclusive
-prefix over ranges, and that offset is joined back.  A key holding a third
-of the rows is spread over all ranges.
+the order column is cut into ranges: each task handles one key within one
+range, a small table of per-(key, range) totals gets an exclusive prefix
+over ranges, and that offset is joined back.  A key holding a third of the
+rows is spread over all ranges.
+
+Ranges hold about equal numbers of rows: their edges are approximate
+quantiles of the order column (``order_splits``), so gaps or outliers in
+the order values do not pile rows into one range.
 
 The big input is shuffled once, on (key, range).  The per-range totals are
 a partial aggregate of the same rows, and the totals and offsets hold at
@@ -39,6 +43,31 @@ def default_ranges(df: DataFrame) -> int:
     return max(16, 4 * parts)
 
 
+def order_splits(df: DataFrame, column: str, ranges: int | None = None) -> list[float]:
+    """Inner edges of about ``ranges`` equal-count ranges of ``column`` (one pass, a sketch per task).
+
+    The edges are approximate quantiles with rank error below a quarter of a
+    range; the driver receives only the edges.
+    """
+    n = ranges or default_ranges(df)
+    probs = [i / n for i in range(1, n)]
+    edges = df.approxQuantile(column, probs, 1.0 / (4 * n)) if probs else []
+    return sorted({float(e) for e in edges})
+
+
+def _range_of(df: DataFrame, column: str, splits: list[float]) -> DataFrame:
+    """Add the range index of ``column`` under ``splits`` (binary search in the JVM)."""
+    if not splits:
+        return df.withColumn(_BUCKET, F.lit(0).cast("long"))
+    from pyspark.ml.feature import Bucketizer
+
+    edges = [float("-inf"), *splits, float("inf")]
+    staged = df.withColumn("__order_value", F.col(column).cast("double"))
+    bucketed = Bucketizer(splits=edges, inputCol="__order_value", outputCol=_BUCKET,
+                          handleInvalid="keep").transform(staged)
+    return bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("long")).drop("__order_value")
+
+
 def _value(v) -> Column:
     return F.col(v) if isinstance(v, str) else v
 
@@ -46,15 +75,18 @@ def _value(v) -> Column:
 def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence[str] = (),
                       how: str = "sum", inclusive: bool = True, out: str = "running",
                       bounds: tuple[int | None, int | None] | None = None,
-                      ranges: int | None = None, start: DataFrame | None = None) -> DataFrame:
+                      ranges: int | None = None, start: DataFrame | None = None,
+                      splits: list[float] | None = None) -> DataFrame:
     """Add column ``out``: the running ``how`` ("sum" or "max") of ``value``.
 
     Rows are ordered by ``order`` within each combination of ``keys``; the
     first order column must be integral and the order must be unique within
     a key.  ``inclusive`` includes the current row, otherwise only earlier
     rows count (null for a key's first row under "max", 0 under "sum").
-    ``bounds`` are known (min, max) of the first order column, e.g. taken
-    from the unfiltered source, which saves a pass over ``df``.  ``start``
+    Ranges come from ``splits`` (see ``order_splits``; computed from ``df``
+    when neither ``splits`` nor ``bounds`` is given, taking them from the
+    unfiltered source saves a pass over ``df``).  ``bounds`` = (min, max)
+    instead cuts equal-width ranges, for order values known to be dense.  ``start``
     (the key columns plus ``start``) carries totals from earlier input into a
     running sum; it is joined to the small per-range table, not to ``df``.
     """
@@ -63,16 +95,19 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
     order = list(order)
     keys = list(keys)
     first = order[0]
-    lo, hi = bounds if bounds is not None else order_bounds(df, first)
     value_col = _value(value)
     agg = F.sum if how == "sum" else F.max
 
-    if lo is None:
-        return df.withColumn(out, agg(value_col).over(Window.partitionBy(*keys)))  # empty input
-
-    n = ranges or default_ranges(df)
-    width = max(1, -(-(int(hi) - int(lo) + 1) // n))
-    staged = df.withColumn(_BUCKET, F.expr(f"(`{first}` - {int(lo)}) div {width}").cast("long"))
+    if bounds is not None:
+        lo, hi = bounds
+        if lo is None:
+            staged = df.withColumn(_BUCKET, F.lit(0).cast("long"))
+        else:
+            n = ranges or default_ranges(df)
+            width = max(1, -(-(int(hi) - int(lo) + 1) // n))
+            staged = df.withColumn(_BUCKET, F.expr(f"(`{first}` - {int(lo)}) div {width}").cast("long"))
+    else:
+        staged = _range_of(df, first, splits if splits is not None else order_splits(df, first, ranges))
     # One struct column holds the keys: struct equality treats null fields as
     # equal, and the window, the totals and the join all partition on it, so
     # the big side is shuffled once even when the offsets are not broadcast.

@@ -61,7 +61,7 @@ def first_requests(valid: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def decide(books: DataFrame, appointments: DataFrame, requests: DataFrame,
-           seq_bounds=None) -> DataFrame:
+           seq_splits=None) -> DataFrame:
     """One row per distinct request with its outcome.
 
     Columns: ``seq, book_id, student_id, request_time, success, state,
@@ -74,7 +74,7 @@ def decide(books: DataFrame, appointments: DataFrame, requests: DataFrame,
 
     flagged = first_requests(valid, held_pairs(appointments.select(*PAIR)))
     counted = running_aggregate(flagged, F.col("fresh").cast("long"), order=["seq"], keys=["book_id"],
-                                how="sum", inclusive=False, out="taken", bounds=seq_bounds)
+                                how="sum", inclusive=False, out="taken", splits=seq_splits)
     stock = books.select("book_id", F.col("number").alias("stock"), "name")
     stocked = counted.join(stock, "book_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0)))
     state = (F.when(F.col("taken") >= F.col("stock"), F.lit(0))

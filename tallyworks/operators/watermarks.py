@@ -36,24 +36,24 @@ def with_event_time(rows: DataFrame) -> DataFrame:
 
 
 def with_watermark_audit(rows: DataFrame, delay_ms: int = 10_000, seq_col: str = "line_seq",
-                         bounds=None) -> DataFrame:
+                         splits=None) -> DataFrame:
     """Add ``max_ts_ms`` (including the row) and ``watermark_ms = max_ts_ms - delay``."""
     out = running_aggregate(rows, "ts_ms", order=[seq_col], how="max", inclusive=True,
-                            out="__max", bounds=bounds)
+                            out="__max", splits=splits)
     max_ts = F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("__max"), F.lit(0).cast("long")))
     return (out.withColumn("max_ts_ms", max_ts)
             .withColumn("watermark_ms", F.col("max_ts_ms") - F.lit(delay_ms)).drop("__max"))
 
 
 def with_lateness(rows: DataFrame, window_ms: int = 3_000, delay_ms: int = 10_000,
-                  seq_col: str = "line_seq", bounds=None, carried_max: int | None = None) -> DataFrame:
+                  seq_col: str = "line_seq", splits=None, carried_max: int | None = None) -> DataFrame:
     """Add ``window_start_ms``, ``watermark_ms`` (from earlier rows only) and ``late``.
 
     ``carried_max`` is the largest time of rows before ``rows`` (earlier
     micro-batches of a stream).
     """
     out = running_aggregate(rows, "ts_ms", order=[seq_col], how="max", inclusive=False,
-                            out="__before", bounds=bounds)
+                            out="__before", splits=splits)
     before = F.coalesce(F.col("__before"), F.lit(0).cast("long"))
     if carried_max is not None:
         before = F.greatest(before, F.lit(int(carried_max)).cast("long"))

@@ -33,14 +33,14 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 
 
 def running_word_total(lines: DataFrame, id_col: str = "line_id", text_col: str = "value",
-                       bounds=None) -> DataFrame:
+                       splits=None) -> DataFrame:
     """For each word occurrence, that word's count so far in (line, position) order.
 
     A hot word is split over ranges of ``id_col`` (see ``running_aggregate``).
     """
     occ = word_occurrences(lines, id_col, text_col)
     out = running_aggregate(occ, F.lit(1).cast("long"), order=[id_col, "position"], keys=["word"],
-                            how="sum", out="running_count", bounds=bounds)
+                            how="sum", out="running_count", splits=splits)
     return out.select(id_col, F.col("position").cast("int"), "word",
                       F.col("running_count").cast("long"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import edits as ops
 from tallyworks.operators.custom import accumulate_by_key
 from tallyworks.operators.describe import describe_columns as describe
-from tallyworks.operators.prefix import order_bounds
+from tallyworks.operators.prefix import order_splits
 from tallyworks.sources.tables import read_table
 
 
@@ -38,8 +38,8 @@ def grouped_byte_sum(spark: SparkSession, tables: str) -> DataFrame:
 def running_user_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """Each edit with its editor's running byte total in arrival (edit_id) order."""
     counted = ops.counted_edits(_edits(spark, tables, "edit_id", "user", "byte_diff"))
-    bounds = order_bounds(_edits(spark, tables, "edit_id"), "edit_id")
-    return ops.running_bytes(counted, bounds=bounds)
+    splits = order_splits(_edits(spark, tables, "edit_id"), "edit_id")
+    return ops.running_bytes(counted, splits=splits)
 
 
 def limit_rows(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:

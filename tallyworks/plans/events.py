@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.events import millis_text, millis_to_timestamp
 from tallyworks.operators import watermarks as wm
 from tallyworks.operators.custom import window_apply
-from tallyworks.operators.prefix import order_bounds
+from tallyworks.operators.prefix import order_splits
 from tallyworks.session import run_dir
 from tallyworks.sources.tables import read_table, table_path
 from tallyworks.streaming import feeds
@@ -26,8 +26,8 @@ def _parsed(spark: SparkSession, tables: str) -> DataFrame:
     return wm.parse_lines(read_table(spark, tables, "timed_lines", "line_seq", "value"))
 
 
-def _bounds(spark: SparkSession, tables: str):
-    return order_bounds(read_table(spark, tables, "timed_lines", "line_seq"), "line_seq")
+def _splits(spark: SparkSession, tables: str):
+    return order_splits(read_table(spark, tables, "timed_lines", "line_seq"), "line_seq")
 
 
 def parse_event_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,13 +50,13 @@ def format_epoch_millis(spark: SparkSession, tables: str) -> DataFrame:
 def watermark_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted line with the running maximum time and the watermark."""
     rows = wm.accepted(_parsed(spark, tables)).select("line_seq", "code", "ts_ms")
-    return wm.with_watermark_audit(rows, DELAY_MS, bounds=_bounds(spark, tables)).select(
+    return wm.with_watermark_audit(rows, DELAY_MS, splits=_splits(spark, tables)).select(
         "line_seq", "code", "ts_ms", "max_ts_ms", "watermark_ms")
 
 
 def _classified(spark: SparkSession, tables: str) -> DataFrame:
     rows = wm.accepted(_parsed(spark, tables)).select("line_seq", "code", "ts_ms")
-    return wm.with_lateness(rows, WINDOW_MS, DELAY_MS, bounds=_bounds(spark, tables))
+    return wm.with_lateness(rows, WINDOW_MS, DELAY_MS, splits=_splits(spark, tables))
 
 
 def late_event_report(spark: SparkSession, tables: str) -> DataFrame:

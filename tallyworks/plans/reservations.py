@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import reservations as rv
-from tallyworks.operators.prefix import order_bounds
+from tallyworks.operators.prefix import order_splits
 from tallyworks.session import run_dir
 from tallyworks.sources.tables import read_table
 
@@ -25,8 +25,8 @@ def _inputs(spark: SparkSession, tables: str):
 
 def _decided(spark: SparkSession, tables: str) -> DataFrame:
     books, appointments, requests = _inputs(spark, tables)
-    bounds = order_bounds(read_table(spark, tables, "appoint_requests", "seq"), "seq")
-    return rv.decide(books, appointments, requests, seq_bounds=bounds)
+    splits = order_splits(read_table(spark, tables, "appoint_requests", "seq"), "seq")
+    return rv.decide(books, appointments, requests, seq_splits=splits)
 
 
 def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import space_tokens, whitespace_run_tokens, whitespace_tokens, words
-from tallyworks.operators.prefix import order_bounds
+from tallyworks.operators.prefix import order_splits
 from tallyworks.operators.words import (running_word_total as running_words, top_words,
                                         windowed_token_count, word_count, word_occurrences)
 from tallyworks.session import run_dir
@@ -97,8 +97,8 @@ def approx_top_words(spark: SparkSession, tables: str, k: int = 100) -> DataFram
 def running_word_total(spark: SparkSession, tables: str) -> DataFrame:
     """For every word occurrence, that word's total so far in (line_id, position) order."""
     lines = _lines(spark, tables, "line_id", "value")
-    bounds = order_bounds(_lines(spark, tables, "line_id"), "line_id")
-    return running_words(lines, bounds=bounds)
+    splits = order_splits(_lines(spark, tables, "line_id"), "line_id")
+    return running_words(lines, splits=splits)
 
 
 # -- windows ----------------------------------------------------------------

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.events import millis_text, millis_to_timestamp
 from tallyworks.operators import watermarks as wm
+from tallyworks.operators.prefix import order_splits
 from tallyworks.streaming.running import start_running_sums
 from tallyworks.streaming.runner import (batch_path, latest_version_before, read_batches, start_query,
                                          write_batch, written_batches)
@@ -132,7 +133,7 @@ def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, de
             stats = rows.agg(F.min("line_seq").alias("lo"), F.max("line_seq").alias("hi"),
                              F.max("ts_ms").alias("top")).first()
             if stats["lo"] is not None:
-                classified = wm.with_lateness(rows, window_ms, delay_ms, bounds=(stats["lo"], stats["hi"]),
+                classified = wm.with_lateness(rows, window_ms, delay_ms, splits=order_splits(rows, "line_seq"),
                                               carried_max=carried)
                 write_batch(wm.window_partials(classified.where(~F.col("late"))), partials_dir, batch_id)
             tops = [t for t in (carried, stats["top"]) if t is not None]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.prefix import running_aggregate
+from tallyworks.operators.prefix import order_splits, running_aggregate
 from tallyworks.streaming.runner import latest_version_before, start_query, write_batch
 
 
@@ -32,7 +32,7 @@ def running_sums_in_batch(batch: DataFrame, prepare: Callable[[DataFrame], DataF
                 write_batch(start.withColumnRenamed("start", "total"), totals, batch_id)
             return
         running = running_aggregate(rows, value, order=order, keys=[key], how="sum", out=out,
-                                    bounds=(stats["lo"], stats["hi"]), start=start)
+                                    splits=order_splits(rows, order[0]), start=start)
         write_batch(running.select(*columns), output, batch_id)
         here = rows.groupBy(key).agg(F.sum(value).alias("n"))
         if start is not None:

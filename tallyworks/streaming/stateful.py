@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators import iterate
 from tallyworks.operators import reservations as rv
-from tallyworks.operators.prefix import order_bounds
+from tallyworks.operators.prefix import order_splits
 from tallyworks.streaming.runner import start_query, write_batch, written_batches
 
 
@@ -75,12 +75,11 @@ def start_reservations(requests: DataFrame, books: DataFrame, appointments: Data
         spark = batch.sparkSession
         batch = batch.select("seq", "book_id", "student_id", "request_time").persist()
         try:
-            bounds = order_bounds(batch, "seq")
-            if bounds[0] is None:
+            if batch.isEmpty():
                 return
             stock, held = carried_state(books.select("book_id", "name", "number"), appointments,
                                         _earlier_successes(spark, outcomes_dir, batch_id))
-            write_batch(rv.decide(stock, held, batch, seq_bounds=bounds), outcomes_dir, batch_id)
+            write_batch(rv.decide(stock, held, batch, seq_splits=order_splits(batch, "seq")), outcomes_dir, batch_id)
         finally:
             batch.unpersist()
 

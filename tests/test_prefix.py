@@ -65,3 +65,17 @@ def test_carried_start_values(spark):
     expected = _expected(rows, "sum", True)
     offsets = {"hot": 1000, "a": -5}
     assert got == {seq: expected[seq] + offsets.get(key, 0) for seq, key, _ in rows}
+
+
+def test_ranges_hold_equal_counts_despite_outliers(spark):
+    from tallyworks.operators.prefix import order_splits
+
+    # Dense ids 0..9999 plus one far outlier: equal-width ranges would put every
+    # dense id in the first range.
+    df = spark.range(0, 10_000).union(spark.createDataFrame([(10**15,)], "id long"))
+    splits = order_splits(df, "id", ranges=10)
+    assert len(splits) == 9 and all(0 < s < 10_000 for s in splits)
+    rows = [(i, "hot", 1) for i in range(0, 3000)] + [(10**15, "hot", 1)]
+    hot = spark.createDataFrame(rows, "seq long, key string, value long")
+    got = running_aggregate(hot, "value", order=["seq"], keys=["key"], ranges=10, out="r").collect()
+    assert sorted(r.r for r in got) == list(range(1, 3002))
