@@ -126,3 +126,17 @@ def test_violations_fail_the_load(spark, data_dir):
     from tallyworks.operators.catalog import require_no_violations
     with pytest.raises(ValueError):
         require_no_violations(catalog.check_constraints(spark, os.path.join(data_dir, "sf0.01")))
+
+
+def test_pages_cover_the_catalog_once(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    ids = []
+    offset = 0
+    while True:
+        page = [r.book_id for r in catalog.book_page(spark, tables, offset=offset, limit=7).collect()]
+        if not page:
+            break
+        ids.extend(page)
+        offset += 7
+    expected = [r[0] for r in duck(tables).execute("SELECT book_id FROM books ORDER BY book_id").fetchall()]
+    assert ids == expected
