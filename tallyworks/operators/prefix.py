@@ -51,8 +51,10 @@ def order_splits(df: DataFrame, column: str, ranges: int | None = None) -> list[
     """
     n = ranges or default_ranges(df)
     probs = [i / n for i in range(1, n)]
-    edges = df.approxQuantile(column, probs, 1.0 / (4 * n)) if probs else []
-    return sorted({float(e) for e in edges})
+    if not probs:
+        return []
+    edges = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, 4 * n).alias("e")).first()["e"]
+    return sorted({float(e) for e in edges or []})
 
 
 def _range_of(df: DataFrame, column: str, splits: list[float]) -> DataFrame:

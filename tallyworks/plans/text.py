@@ -17,7 +17,7 @@ from tallyworks.operators.prefix import order_splits
 from tallyworks.operators.words import (running_word_total as running_words, top_words,
                                         windowed_token_count, word_count, word_occurrences)
 from tallyworks.session import run_dir
-from tallyworks.sinks.text import (read_gzip_members, read_numbered_lines, write_delimited, write_lines,
+from tallyworks.sinks.text import (read_gzip_export, read_numbered_lines, write_delimited, write_lines,
                                    write_lines_compacted, write_single_file)
 from tallyworks.sources.tables import read_table
 
@@ -170,7 +170,7 @@ def export_single_file_gzip(spark: SparkSession, tables: str, output: str | None
     lines = _lines(spark, tables, "line_id", "value")
     single = write_single_file(lines, os.path.join(base, "lines.txt.gz"), order_by="line_id",
                                compression="gzip")
-    return read_gzip_members(spark, single)
+    return read_gzip_export(spark, single)
 
 
 # -- reference SQL ----------------------------------------------------------

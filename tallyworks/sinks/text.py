@@ -222,6 +222,19 @@ class _Window(io.RawIOBase):
         return len(data)
 
 
+def read_gzip_export(spark: SparkSession, export: SingleFile, parallel_above: int = PART_BYTES) -> DataFrame:
+    """Read a gzip export back: ``line_number``, ``value``.
+
+    Files up to ``parallel_above`` bytes are read by Spark's text reader in
+    one task (cheapest for small files); larger ones member by member in
+    parallel (``read_gzip_members``).
+    """
+    size = sum(length for _, length in export.members)
+    if size <= parallel_above:
+        return read_numbered_lines(spark, export.path)
+    return read_gzip_members(spark, export)
+
+
 def read_gzip_members(spark: SparkSession, export: SingleFile, batch_lines: int = 10_000) -> DataFrame:
     """Read a multi-member gzip export back in parallel: ``line_number`` (1-based), ``value``.
 
