@@ -34,9 +34,20 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+# Most parts one export is cut into; beyond it parts grow larger instead.
+MAX_PARTS = 100_000
+
+
 def parts_for(df: DataFrame, part_bytes: int = PART_BYTES) -> int:
-    """How many parts of about ``part_bytes`` the data of ``df`` needs (at least 1)."""
-    return max(1, math.ceil(estimated_bytes(df) / part_bytes))
+    """How many parts of about ``part_bytes`` the data of ``df`` needs (1 to ``MAX_PARTS``).
+
+    Without a size statistic (Catalyst then reports the default size, at
+    least 2^62 bytes) the session's shuffle partition count is used.
+    """
+    size = estimated_bytes(df)
+    if size >= 2 ** 62:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return min(MAX_PARTS, max(1, math.ceil(size / part_bytes)))
 
 
 @dataclass(frozen=True)
