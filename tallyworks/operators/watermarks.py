@@ -97,3 +97,16 @@ def window_summary(rows: DataFrame, window_ms: int = 3_000) -> DataFrame:
                       millis_text("last_ms").alias("last_time"),
                       millis_text("window_start_ms").alias("window_start"),
                       millis_text(F.col("window_start_ms") + F.lit(window_ms)).alias("window_end"))
+
+
+def late_counts(classified: DataFrame) -> DataFrame:
+    """Per code: ``total_rows`` and ``late_rows``; counts of disjoint rows add up."""
+    return classified.groupBy("code").agg(F.count(F.lit(1)).alias("total_rows"),
+                                          F.count(F.when(F.col("late"), 1)).alias("late_rows"))
+
+
+def late_rates(counts: DataFrame) -> DataFrame:
+    """Merge per-code counts and add ``late_share = late_rows / total_rows``."""
+    merged = counts.groupBy("code").agg(F.sum("total_rows").cast("long").alias("total_rows"),
+                                        F.sum("late_rows").cast("long").alias("late_rows"))
+    return merged.withColumn("late_share", F.col("late_rows") / F.col("total_rows"))

@@ -67,10 +67,8 @@ def late_event_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_rate_per_code(spark: SparkSession, tables: str) -> DataFrame:
     """Per code: accepted rows, late rows and the late share."""
-    classified = _classified(spark, tables)
-    agg = classified.groupBy("code").agg(F.count(F.lit(1)).alias("total_rows"),
-                                     F.count(F.when(F.col("late"), 1)).alias("late_rows"))
-    return agg.withColumn("late_share", F.col("late_rows") / F.col("total_rows"))
+    counts = wm.late_counts(_classified(spark, tables))
+    return counts.withColumn("late_share", F.col("late_rows") / F.col("total_rows"))
 
 
 def event_window_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -89,6 +87,15 @@ def event_window_summary(spark: SparkSession, tables: str, output: str | None =
     return feeds.read_exact_event_windows(spark, base, WINDOW_MS)
 
 
+def late_rate_per_code_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Per code: accepted rows, late rows and late share, kept by the exact checkpointed stream."""
+    base = output or run_dir(spark, "late_rates")
+    lines = read_stream(spark, table_path(tables, "timed_lines")).select("line_seq", "value")
+    run_available(feeds.start_exact_event_windows(lines, base, os.path.join(base, "checkpoint"),
+                                                  DELAY_MS, WINDOW_MS))
+    return feeds.read_exact_late_rates(spark, base)
+
+
 def event_window_summary_batch(spark: SparkSession, tables: str) -> DataFrame:
     """The same summary computed in one batch job over the table."""
     return wm.window_summary(_classified(spark, tables).where(~F.col("late")), WINDOW_MS)

@@ -113,13 +113,15 @@ def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, de
     its accepted rows in ``line_seq`` order against the largest time of all
     earlier rows (the maximum is carried between batches as a one-row
     versioned table under ``output/max``), and appends partial summaries of
-    the kept rows to ``output/partials``.  ``read_exact_event_windows``
+    the kept rows to ``output/partials`` and per-code row and late counts to
+    ``output/code_counts``.  ``read_exact_event_windows``
     merges the partials, so a window that spans batches is complete and the
     last windows are emitted too.  Replayed batches overwrite their own
     outputs, so a restart neither loses nor repeats rows.
     """
     rejects_dir = os.path.join(output, "rejects")
     partials_dir = os.path.join(output, "partials")
+    counts_dir = os.path.join(output, "code_counts")
     max_dir = os.path.join(output, "max")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -134,8 +136,10 @@ def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, de
                              F.max("ts_ms").alias("top")).first()
             if stats["lo"] is not None:
                 classified = wm.with_lateness(rows, window_ms, delay_ms, splits=order_splits(rows, "line_seq"),
-                                              carried_max=carried)
+                                              carried_max=carried).persist()
                 write_batch(wm.window_partials(classified.where(~F.col("late"))), partials_dir, batch_id)
+                write_batch(wm.late_counts(classified), counts_dir, batch_id)
+                classified.unpersist()
             tops = [t for t in (carried, stats["top"]) if t is not None]
             newest = max(tops) if tops else None
             spark.createDataFrame([(newest,)], "max_ts_ms bigint").write.mode("overwrite").parquet(
@@ -154,3 +158,11 @@ def read_exact_event_windows(spark, output: str, window_ms: int = 3_000) -> Data
                                          "window_start string, window_end string")
     partials = read_batches(spark, partials_dir).drop("batch_id")
     return wm.render_summary(wm.merge_partials(partials), window_ms)
+
+
+def read_exact_late_rates(spark, output: str) -> DataFrame:
+    """Per code: accepted rows, late rows and late share, merged from ``start_exact_event_windows``."""
+    counts_dir = os.path.join(output, "code_counts")
+    if not written_batches(spark, counts_dir):
+        return spark.createDataFrame([], "code string, total_rows bigint, late_rows bigint, late_share double")
+    return wm.late_rates(read_batches(spark, counts_dir).drop("batch_id"))

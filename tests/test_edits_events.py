@@ -17,6 +17,7 @@ CASES = [
     (events.watermark_audit, events.WATERMARK_AUDIT_SQL),
     (events.late_event_report, events.LATE_EVENT_REPORT_SQL),
     (events.late_rate_per_code, events.LATE_RATE_PER_CODE_SQL),
+    (events.late_rate_per_code_stream, events.LATE_RATE_PER_CODE_SQL),
     (events.event_window_summary, events.EVENT_WINDOW_SUMMARY_SQL),
 ]
 

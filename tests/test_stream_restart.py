@@ -183,6 +183,8 @@ def test_exact_event_windows_follow_the_record_rule_across_batches(spark, scratc
                    ("1970-01-01 00:00:12.000", 2), ("1970-01-01 00:00:30.000", 1)}
     rejects = read_batches(spark, os.path.join(out, "rejects")).collect()
     assert [r.value for r in rejects] == ["not a line"]
+    rates = feeds.read_exact_late_rates(spark, out).collect()
+    assert [(r.code, r.total_rows, r.late_rows) for r in rates] == [("k", 7, 1)]
 
 
 def test_running_user_bytes_across_batches(spark, scratch):
