@@ -43,18 +43,30 @@ def default_ranges(df: DataFrame) -> int:
     return max(16, 4 * parts)
 
 
-def order_splits(df: DataFrame, column: str, ranges: int | None = None) -> list[float]:
-    """Inner edges of about ``ranges`` equal-count ranges of ``column`` (one pass, a sketch per task).
+def range_edges(column: str, ranges: int) -> Column:
+    """An aggregate giving the inner edges of ``ranges`` equal-count ranges of ``column``.
 
     The edges are approximate quantiles with rank error below a quarter of a
-    range; the driver receives only the edges.
+    range, from a bounded sketch per task; combine it with other aggregates
+    to get everything in one pass.
+    """
+    probs = [i / ranges for i in range(1, ranges)] or [0.5]
+    return F.percentile_approx(F.col(column).cast("double"), probs, 4 * ranges)
+
+
+def edges_to_splits(edges) -> list[float]:
+    return sorted({float(e) for e in edges or []})
+
+
+def order_splits(df: DataFrame, column: str, ranges: int | None = None) -> list[float]:
+    """Inner edges of about ``ranges`` equal-count ranges of ``column`` (one pass).
+
+    The driver receives only the edges.
     """
     n = ranges or default_ranges(df)
-    probs = [i / n for i in range(1, n)]
-    if not probs:
+    if n <= 1:
         return []
-    edges = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, 4 * n).alias("e")).first()["e"]
-    return sorted({float(e) for e in edges or []})
+    return edges_to_splits(df.agg(range_edges(column, n).alias("e")).first()["e"])
 
 
 def _range_of(df: DataFrame, column: str, splits: list[float]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.events import millis_text, millis_to_timestamp
 from tallyworks.operators import watermarks as wm
-from tallyworks.operators.prefix import order_splits
+from tallyworks.operators.prefix import default_ranges, edges_to_splits, range_edges
 from tallyworks.streaming.running import start_running_sums
 from tallyworks.streaming.runner import (batch_path, latest_version_before, read_batches, start_query,
                                          write_batch, written_batches)
@@ -132,10 +132,10 @@ def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, de
             rows = wm.accepted(parsed).select("line_seq", "code", "ts_ms")
             previous = latest_version_before(spark, max_dir, batch_id)
             carried = spark.read.parquet(previous).first()["max_ts_ms"] if previous else None
-            stats = rows.agg(F.min("line_seq").alias("lo"), F.max("line_seq").alias("hi"),
-                             F.max("ts_ms").alias("top")).first()
+            stats = rows.agg(F.min("line_seq").alias("lo"), F.max("ts_ms").alias("top"),
+                             range_edges("line_seq", default_ranges(rows)).alias("edges")).first()
             if stats["lo"] is not None:
-                classified = wm.with_lateness(rows, window_ms, delay_ms, splits=order_splits(rows, "line_seq"),
+                classified = wm.with_lateness(rows, window_ms, delay_ms, splits=edges_to_splits(stats["edges"]),
                                               carried_max=carried).persist()
                 write_batch(wm.window_partials(classified.where(~F.col("late"))), partials_dir, batch_id)
                 write_batch(wm.late_counts(classified), counts_dir, batch_id)

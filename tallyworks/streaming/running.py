@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.prefix import order_splits, running_aggregate
+from tallyworks.operators.prefix import default_ranges, edges_to_splits, range_edges, running_aggregate
 from tallyworks.streaming.runner import latest_version_before, start_query, write_batch
 
 
@@ -24,7 +24,8 @@ def running_sums_in_batch(batch: DataFrame, prepare: Callable[[DataFrame], DataF
     spark = batch.sparkSession
     rows = prepare(batch).persist()
     try:
-        stats = rows.agg(F.min(order[0]).alias("lo"), F.max(order[0]).alias("hi")).first()
+        stats = rows.agg(F.min(order[0]).alias("lo"),
+                         range_edges(order[0], default_ranges(rows)).alias("edges")).first()
         previous = latest_version_before(spark, totals, batch_id)
         start = spark.read.parquet(previous).select(key, F.col("total").alias("start")) if previous else None
         if stats["lo"] is None:
@@ -32,7 +33,7 @@ def running_sums_in_batch(batch: DataFrame, prepare: Callable[[DataFrame], DataF
                 write_batch(start.withColumnRenamed("start", "total"), totals, batch_id)
             return
         running = running_aggregate(rows, value, order=order, keys=[key], how="sum", out=out,
-                                    splits=order_splits(rows, order[0]), start=start)
+                                    splits=edges_to_splits(stats["edges"]), start=start)
         write_batch(running.select(*columns), output, batch_id)
         here = rows.groupBy(key).agg(F.sum(value).alias("n"))
         if start is not None:
