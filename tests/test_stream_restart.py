@@ -1,7 +1,6 @@
 """Streams over landing folders: several micro-batches, copies across batches, restarts."""
 
 import os
-import time
 
 import pandas as pd
 import pyarrow as pa
