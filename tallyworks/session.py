@@ -47,23 +47,29 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Fallback folders of local sessions without a checkpoint setting, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the session names one.  A local session
-    without it gets a new folder, recorded in the session so later calls reuse
-    it.  A cluster session without it is an error: a machine-local folder is
-    not visible to every executor.
+    Uses ``spark.checkpoint.dir`` when the session names one, else the
+    SparkContext's checkpoint folder.  A local session with neither gets a new
+    folder, reused for the rest of the application; the session's settings
+    are never changed.  A cluster session with neither is an error: a
+    machine-local folder is not visible to every executor.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    app = sc.applicationId
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or _LOCAL_ROOTS.get(app) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="tallyworks-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        root = _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="tallyworks-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
