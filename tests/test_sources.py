@@ -25,3 +25,22 @@ def test_text_and_json_lines(spark, scratch):
     assert df.where("pop > 40000").select("_id").collect()[0]._id == "1"
     literal = files.literal_table(spark, [("go", 15), ("java", 30)], "language string, percent int")
     assert literal.orderBy("percent").first().language == "go"
+
+
+def test_sort_language_shares(spark):
+    from tallyworks.operators.catalog import sort_rows
+
+    shares = files.literal_table(spark, [("java", 30), ("python", 30), ("scala", 25), ("go", 15)],
+                                 "language string, percent int")
+    got = [(r.language, r.percent) for r in sort_rows(shares, "percent", "language").collect()]
+    assert got == [("go", 15), ("scala", 25), ("java", 30), ("python", 30)]
+
+
+def test_overwritten_parts_keep_partitions(spark, scratch):
+    from tallyworks.sinks.text import write_lines
+
+    rows = files.generate_range(spark, 1, 10, inclusive=True, partitions=4).select(F.col("id").cast("string"))
+    out = os.path.join(scratch, "parts")
+    write_lines(rows, out)
+    assert len([p for p in os.listdir(out) if p.startswith("part-")]) == 4
+    assert sorted(int(r.value) for r in files.read_text_lines(spark, out).collect()) == list(range(1, 11))
