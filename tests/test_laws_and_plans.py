@@ -89,3 +89,14 @@ def test_running_totals_split_hot_keys_over_ranges(spark, sf01):
     windows = [line for line in plan.splitlines() if "windowspecdefinition(__key" in line]
     assert windows and all("__range" in w for w in windows if "RowFrame, unboundedpreceding$(), currentrow$()" in w
                            and "_w0" not in w)
+
+
+def test_reservation_windows_never_partition_by_book_alone(spark, sf01):
+    from tallyworks.plans import reservations
+
+    plan = _plan(reservations.reservation_outcome_summary(spark, sf01))
+    specs = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
+    assert specs
+    for spec in specs:
+        partition = spec.split("windowspecdefinition(", 1)[1].split(",")[0]
+        assert not partition.startswith("book_id#"), spec
