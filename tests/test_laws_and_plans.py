@@ -84,11 +84,12 @@ def test_scans_read_only_needed_columns(spark, sf01):
 
 def test_running_totals_split_hot_keys_over_ranges(spark, sf01):
     plan = _plan(text.running_word_total(spark, sf01))
-    # The window is partitioned by word and range of line_id, never by word alone.
-    assert "hashpartitioning(__key#" in plan and "__range#" in plan
-    windows = [line for line in plan.splitlines() if "windowspecdefinition(__key" in line]
-    assert windows and all("__range" in w for w in windows if "RowFrame, unboundedpreceding$(), currentrow$()" in w
-                           and "_w0" not in w)
+    # The per-row running window is partitioned by word and range; only the
+    # small per-range totals table is windowed by word alone.
+    row_windows = [line for line in plan.splitlines()
+                   if "windowspecdefinition(" in line and "currentrow$()" in line]
+    assert row_windows and all("__range" in w.split("windowspecdefinition(", 1)[1].split("ASC")[0]
+                               for w in row_windows)
 
 
 def test_reservation_windows_never_partition_by_book_alone(spark, sf01):
