@@ -59,3 +59,21 @@ def test_reserve_and_envelope(spark, books, no_appointments):
     doc = envelopes[2]
     assert doc["success"] is True and doc["error"] is None and doc["data"]["state"] == 1
     assert doc["data"]["stateInfo"] == rv.STATE_LABELS[1]
+
+
+def test_clean_catalog_passes_the_rules(spark, books, no_appointments):
+    requests = _requests(spark, [(1, 1000, STUDENT)])
+    violations = cat.constraint_violations(books, no_appointments, requests)
+    assert violations.count() == 0
+    cat.require_no_violations(violations)
+
+
+def test_broken_rows_are_reported_per_key(spark, books, no_appointments):
+    long_name = "书" * 101  # made-up title one character over the limit
+    bad_books = books.unionByName(spark.createDataFrame(
+        [(1000, "again", 1), (2000, None, 1), (2001, long_name, 1)], "book_id long, name string, number int"))
+    requests = _requests(spark, [(1, 1000, None), (1, 1000, None)])
+    got = {(r.table_name, r.rule, r.key_text): r.rows
+           for r in cat.constraint_violations(bad_books, no_appointments, requests).collect()}
+    assert got == {("books", "duplicate_key", "1000"): 2, ("books", "name_null", "2000"): 1,
+                   ("books", "name_too_long", "2001"): 1, ("appoint_requests", "student_missing", "1"): 2}
