@@ -61,3 +61,14 @@ def test_countdown_totals_for_0_to_1000(spark):
     starts = spark.range(0, 1001).select(F.col("id").alias("start_id"), F.col("id").alias("value"))
     row = iterate.countdown_totals(starts).first()
     assert (row.exits, row.feedback_rows, row.feedback_sum) == (1001, 499500, 166666500)
+
+
+def test_loop_result_is_a_scan_of_the_written_rounds(spark, scratch):
+    starts = spark.createDataFrame([(1, 12)], "start_id long, value long")
+    looped = iterate.iterate_until(starts, iterate.countdown_step, iterate.countdown_feeds_back,
+                                   max_rounds=20, folder=os.path.join(scratch, "loop"))
+    plan = looped._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and plan.count("Relation") == 1
+    assert looped.count() == 12
+    rounds = [p for p in os.listdir(os.path.join(scratch, "loop")) if p.startswith("round=")]
+    assert len(rounds) == 12
