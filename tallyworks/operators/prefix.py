@@ -69,8 +69,8 @@ def order_splits(df: DataFrame, column: str, ranges: int | None = None) -> list[
     return edges_to_splits(df.agg(range_edges(column, n).alias("e")).first()["e"])
 
 
-def _range_of(df: DataFrame, column: str, splits: list[float]) -> DataFrame:
-    """Add the range index of ``column`` under ``splits`` (binary search in the JVM)."""
+def with_range_index(df: DataFrame, column: str, splits: list[float]) -> DataFrame:
+    """Add ``__range``, the range index of ``column`` under ``splits`` (binary search in the JVM)."""
     if not splits:
         return df.withColumn(_BUCKET, F.lit(0).cast("long"))
     from pyspark.ml.feature import Bucketizer
@@ -121,7 +121,7 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
             width = max(1, -(-(int(hi) - int(lo) + 1) // n))
             staged = df.withColumn(_BUCKET, F.expr(f"(`{first}` - {int(lo)}) div {width}").cast("long"))
     else:
-        staged = _range_of(df, first, splits if splits is not None else order_splits(df, first, ranges))
+        staged = with_range_index(df, first, splits if splits is not None else order_splits(df, first, ranges))
     # One struct column holds the keys: struct equality treats null fields as
     # equal, and the window, the totals and the join all partition on it, so
     # the big side is shuffled once even when the offsets are not broadcast.

@@ -140,3 +140,14 @@ def test_pages_cover_the_catalog_once(spark, data_dir):
         offset += 7
     expected = [r[0] for r in duck(tables).execute("SELECT book_id FROM books ORDER BY book_id").fetchall()]
     assert ids == expected
+
+
+def test_deep_pages_match_top_k_pages(spark, data_dir, monkeypatch):
+    from tallyworks.operators import catalog as cat
+
+    tables = os.path.join(data_dir, "sf0.01")
+    expected = [r[0] for r in duck(tables).execute("SELECT book_id FROM books ORDER BY book_id").fetchall()]
+    monkeypatch.setattr(cat, "TOP_K_PAGE_ROWS", 0)
+    for offset, limit in [(0, 10), (137, 50), (len(expected) - 5, 50), (len(expected) + 3, 10)]:
+        got = [r.book_id for r in catalog.book_page(spark, tables, offset=offset, limit=limit).collect()]
+        assert got == expected[offset:offset + limit]
