@@ -21,10 +21,10 @@ from tallyworks.llm.shingles import mix, shingle_rows
 from tallyworks.session import run_dir
 from tallyworks.sources.tables import read_table
 
-BLOCK_CELLS = 4_000_000   # cells of the incidence in one column block
+BLOCK_CELLS = 500_000   # cells of the incidence in one column block
 CHUNK_TEXTS = 2_000       # texts of a cluster whose overlaps one task counts against another such chunk
 COMMON_SHARE = 1 / 500    # an n-gram in a larger share of the texts skips the column blocks
-TEXTS_AT_ONCE = 2_000     # texts hashed in one go
+TEXTS_AT_ONCE = 400     # texts hashed in one go
 COMMON = np.int64(1 << 62)
 
 
