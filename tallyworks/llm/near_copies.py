@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyworks.llm.components import components
@@ -26,6 +27,9 @@ CHUNK_TEXTS = 2_000       # texts of a cluster whose overlaps one task counts ag
 COMMON_SHARE = 1 / 500    # an n-gram in a larger share of the texts skips the column blocks
 TEXTS_AT_ONCE = 400     # texts hashed in one go
 COMMON = np.int64(1 << 62)
+INCIDENCE = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_key", pa.int64()), ("grams", pa.binary()),
+                       ("owners", pa.binary())])
+CELLS_OF_TEXT = pa.schema([("set_key", pa.int64()), ("grams", pa.binary()), ("texts", pa.binary())])
 
 
 def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -35,49 +39,53 @@ def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 def _incidence(width: int):
     """Rows (doc_id, n, set_key) of documents, and one row of cells for each piece of a batch."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[at: at + TEXTS_AT_ONCE]
-                rows, grams = shingle_rows(part["text"], width)
-                sizes = np.bincount(rows, minlength=len(part))
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                ids, texts = batch.slice(at, TEXTS_AT_ONCE).columns
+                rows, grams = shingle_rows(texts.to_pylist(), width)
+                sizes = np.bincount(rows, minlength=len(ids))
                 ends = np.cumsum(sizes)
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(1)))])
                 keys = mix((sums[ends] - sums[ends - sizes]) * np.uint64(2) + sizes.astype(np.uint64)).view(np.int64)
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "n": sizes, "set_key": keys,
-                                    "grams": None, "owners": None})
+                none = pa.nulls(len(ids), pa.binary())
+                yield pa.record_batch([ids, pa.array(sizes, pa.int64()), pa.array(keys), none, none], INCIDENCE)
                 _, first = np.unique(keys, return_index=True)
                 keep = np.isin(rows, first)
-                yield pd.DataFrame({"doc_id": [None], "n": [-1], "set_key": [None],
-                                    "grams": [grams[keep].tobytes()], "owners": [keys[rows[keep]].tobytes()]})
+                yield pa.record_batch([[None], [-1], [None], [grams[keep].tobytes()], [keys[rows[keep]].tobytes()]],
+                                      INCIDENCE)
     return run
 
 
-def _often_in_batch(share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for grams, owners in zip(batch["grams"], batch["owners"]):
-                found, counts = np.unique(np.frombuffer(grams, np.int64), return_counts=True)
-                texts = len(np.unique(np.frombuffer(owners, np.int64)))
-                often = counts >= max(2, share * texts)
-                yield pd.DataFrame({"gram": found[often], "n": counts[often]})
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams and their owners of each piece."""
+    for batch in batches:
+        for grams, owners in zip(*batch.columns):
+            yield np.frombuffer(grams.as_buffer(), np.int64), np.frombuffer(owners.as_buffer(), np.int64)
+
+
+def _often_in_piece(share: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, owners in _cells(batches):
+            found, counts = np.unique(grams, return_counts=True)
+            often = counts >= max(2, share * len(np.unique(owners)))
+            yield pa.record_batch([found[often], counts[often]], ["gram", "n"])
     return run
 
 
 def _deal(common: np.ndarray, blocks: int):
-    """Cells dealt to column blocks; cells of common n-grams go straight to their owners."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for grams, owners in zip(batch["grams"], batch["owners"]):
-                grams, owners = np.frombuffer(grams, np.uint64), np.frombuffer(owners, np.int64)
-                block = ((grams >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
-                if len(common):
-                    near = np.minimum(np.searchsorted(common, grams.view(np.int64)), len(common) - 1)
-                    block[common[near] == grams.view(np.int64)] = -1
-                order = np.argsort(block, kind="stable")
-                found, starts = np.unique(block[order], return_index=True)
-                cut = lambda values: [x.tobytes() for x in np.split(values[order], starts[1:])]
-                yield pd.DataFrame({"block": found, "grams": cut(grams), "owners": cut(owners)})
+    """Cells dealt to column blocks; cells of common n-grams get block -1."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, owners in _cells(batches):
+            block = ((grams.view(np.uint64) >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
+            if len(common):
+                near = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+                block[common[near] == grams] = -1
+            order = np.argsort(block, kind="stable")
+            found, starts = np.unique(block[order], return_index=True)
+            cut = lambda values: [x.tobytes() for x in np.split(values[order], starts[1:])] if len(found) else []
+            yield pa.record_batch([pa.array(found, pa.int32()), pa.array(cut(grams), pa.binary()),
+                                   pa.array(cut(owners), pa.binary())], ["block", "grams", "owners"])
     return run
 
 
@@ -107,11 +115,9 @@ def _shared_in_block(part: pd.DataFrame) -> pd.DataFrame:
     return _by_owner(owners[texts > 1], grams[texts > 1], texts[texts > 1])
 
 
-def _common_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for grams, owners in zip(batch["grams"], batch["owners"]):
-            grams = np.frombuffer(grams, np.int64)
-            yield _by_owner(np.frombuffer(owners, np.int64), grams, np.full(len(grams), COMMON))
+def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for grams, owners in _cells(batches):
+        yield pa.RecordBatch.from_pandas(_by_owner(owners, grams, np.full(len(grams), COMMON)), CELLS_OF_TEXT)
 
 
 def _rarest_keys(percent: int):
@@ -173,7 +179,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> Data
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "near-copies")
-    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
+    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _incidence(width), "doc_id long, n long, set_key long, grams binary, owners binary"
     ).write.parquet(f"{folder}/incidence")
     table = spark.read.parquet(f"{folder}/incidence")
@@ -181,16 +187,16 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> Data
     cells = table.where("n = -1").select("grams", "owners")
 
     totals = sets.agg(F.coalesce(F.sum("n"), F.lit(0)), F.approx_count_distinct("set_key")).first()
-    often = cells.mapInPandas(_often_in_batch(COMMON_SHARE), "gram long, n long").groupBy("gram").agg(
+    often = cells.mapInArrow(_often_in_piece(COMMON_SHARE), "gram long, n long").groupBy("gram").agg(
         F.sum("n").alias("n")).where(F.col("n") >= max(1000, 2 * COMMON_SHARE * totals[1])).select("gram")
     common = np.sort(often.toPandas()["gram"].to_numpy(np.int64))  # at most mean size / COMMON_SHARE numbers
 
     blocks = 12 + int(totals[0] // BLOCK_CELLS)
-    dealt = cells.mapInPandas(_deal(common, blocks), "block int, grams binary, owners binary")
+    dealt = cells.mapInArrow(_deal(common, blocks), "block int, grams binary, owners binary")
     kind = "set_key long, grams binary, texts binary"
     shared = dealt.where("block >= 0").groupBy("block").applyInPandas(_shared_in_block, kind)
     if len(common):
-        shared = shared.unionByName(dealt.where("block = -1").select("grams", "owners").mapInPandas(_common_cells, kind))
+        shared = shared.unionByName(dealt.where("block = -1").select("grams", "owners").mapInArrow(_common_cells, kind))
     sizes = sets.groupBy("set_key").agg(F.first("n").alias("n"))
     held = shared.groupBy("set_key").agg(
         F.sum(F.length("grams") / 8).alias("held"), F.collect_list("grams").alias("grams"),
