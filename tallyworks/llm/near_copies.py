@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tallyworks.llm.batches import hold_texts_in_small_batches
 from tallyworks.llm.components import components
 from tallyworks.llm.shingles import mix, shingle_rows
 from tallyworks.session import run_dir
@@ -27,9 +28,7 @@ CHUNK_TEXTS = 2_000       # texts of a cluster whose overlaps one task counts ag
 COMMON_SHARE = 1 / 500    # an n-gram in a larger share of the texts skips the column blocks
 TEXTS_AT_ONCE = 400     # texts hashed in one go
 COMMON = np.int64(1 << 62)
-INCIDENCE = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_key", pa.int64()), ("grams", pa.binary()),
-                       ("owners", pa.binary())])
-CELLS_OF_TEXT = pa.schema([("set_key", pa.int64()), ("grams", pa.binary()), ("texts", pa.binary())])
+SIZES = pa.schema([(name, pa.int64()) for name in ("doc_id", "n", "set_key", "gram", "texts")])
 
 
 def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -37,50 +36,41 @@ def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // 100)
 
 
-def _incidence(width: int):
-    """Rows (doc_id, n, set_key) of documents, and one row of cells for each piece of a batch."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                ids, texts = batch.slice(at, TEXTS_AT_ONCE).columns
-                rows, grams = shingle_rows(texts.to_pylist(), width)
-                sizes = np.bincount(rows, minlength=len(ids))
-                ends = np.cumsum(sizes)
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(1)))])
-                keys = mix((sums[ends] - sums[ends - sizes]) * np.uint64(2) + sizes.astype(np.uint64)).view(np.int64)
-                none = pa.nulls(len(ids), pa.binary())
-                yield pa.record_batch([ids, pa.array(sizes, pa.int64()), pa.array(keys), none, none], INCIDENCE)
-                _, first = np.unique(keys, return_index=True)
-                keep = np.isin(rows, first)
-                yield pa.record_batch([[None], [-1], [None], [grams[keep].tobytes()], [keys[rows[keep]].tobytes()]],
-                                      INCIDENCE)
-    return run
-
-
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The n-grams and their owners of each piece."""
+def _pieces(batches: Iterator[pa.RecordBatch], width: int):
+    """Of some texts at a time: their ids, set sizes and set keys, then the n-gram and owner of each cell."""
     for batch in batches:
-        for grams, owners in zip(*batch.columns):
-            yield np.frombuffer(grams.as_buffer(), np.int64), np.frombuffer(owners.as_buffer(), np.int64)
-
-
-def _often_in_piece(share: float):
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            ids, texts = batch.slice(at, TEXTS_AT_ONCE).columns
+            rows, grams = shingle_rows(texts.to_pylist(), width)
+            sizes = np.bincount(rows, minlength=len(ids))
+            ends = np.cumsum(sizes)
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(1)))])
+            keys = mix((sums[ends] - sums[ends - sizes]) * np.uint64(2) + sizes.astype(np.uint64)).view(np.int64)
+            first = np.isin(rows, np.unique(keys, return_index=True)[1])  # equal sets are one row of the matrix
+            yield ids, sizes, keys, grams[first].view(np.int64), keys[rows[first]]
+
+
+def _sizes(width: int, share: float):
+    """(doc_id, n, set_key) of documents, and (gram, texts) of n-grams that many texts of a piece hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams, owners in _cells(batches):
+        for ids, sizes, keys, grams, owners in _pieces(batches, width):
+            none = pa.nulls(len(ids), pa.int64())
+            yield pa.record_batch([ids, pa.array(sizes, pa.int64()), pa.array(keys), none, none], SIZES)
             found, counts = np.unique(grams, return_counts=True)
             often = counts >= max(2, share * len(np.unique(owners)))
-            yield pa.record_batch([found[often], counts[often]], ["gram", "n"])
+            none = pa.nulls(int(often.sum()), pa.int64())
+            yield pa.record_batch([none, none, none, pa.array(found[often]), pa.array(counts[often])], SIZES)
     return run
 
 
-def _deal(common: np.ndarray, blocks: int):
-    """Cells dealt to column blocks; cells of common n-grams get block -1."""
+def _deal(width: int, common: np.ndarray, blocks: int):
+    """Cells dealt to column blocks; those of common n-grams to blocks below 0, piece by piece."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams, owners in _cells(batches):
+        for _, _, keys, grams, owners in _pieces(batches, width):
             block = ((grams.view(np.uint64) >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
             if len(common):
                 near = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-                block[common[near] == grams] = -1
+                block[common[near] == grams] = -1 - int(keys[0]) % blocks
             order = np.argsort(block, kind="stable")
             found, starts = np.unique(block[order], return_index=True)
             cut = lambda values: [x.tobytes() for x in np.split(values[order], starts[1:])] if len(found) else []
@@ -96,10 +86,12 @@ def _by_owner(owners: np.ndarray, grams: np.ndarray, texts: np.ndarray) -> pd.Da
     return pd.DataFrame({"set_key": found, "grams": cut(grams), "texts": cut(texts)})
 
 
-def _shared_in_block(part: pd.DataFrame) -> pd.DataFrame:
+def _shared_in_block(block: tuple, part: pd.DataFrame) -> pd.DataFrame:
     """Of one column block: per text its n-grams that other texts hold too, with how many hold them."""
     grams = np.frombuffer(b"".join(part["grams"]), np.int64)
     owners = np.frombuffer(b"".join(part["owners"]), np.int64)
+    if block[0] < 0:
+        return _by_owner(owners, grams, np.full(len(grams), COMMON))
     order = np.argsort(grams)
     grams, owners = grams[order], owners[order]
     starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
@@ -115,11 +107,6 @@ def _shared_in_block(part: pd.DataFrame) -> pd.DataFrame:
     return _by_owner(owners[texts > 1], grams[texts > 1], texts[texts > 1])
 
 
-def _common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for grams, owners in _cells(batches):
-        yield pa.RecordBatch.from_pandas(_by_owner(owners, grams, np.full(len(grams), COMMON)), CELLS_OF_TEXT)
-
-
 def _rarest_keys(percent: int):
     """Texts with enough shared n-grams, each with those it must share one of with any partner."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,24 +166,21 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> Data
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "near-copies")
-    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _incidence(width), "doc_id long, n long, set_key long, grams binary, owners binary"
-    ).write.parquet(f"{folder}/incidence")
-    table = spark.read.parquet(f"{folder}/incidence")
-    sets = table.where("n >= 0").select("doc_id", "n", "set_key")
-    cells = table.where("n = -1").select("grams", "owners")
+    hold_texts_in_small_batches(spark)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts.mapInArrow(_sizes(width, COMMON_SHARE), "doc_id long, n long, set_key long, gram long, texts long"
+                     ).write.parquet(f"{folder}/sizes")
+    table = spark.read.parquet(f"{folder}/sizes")
+    sets = table.where("n is not null").select("doc_id", "n", "set_key")
 
     totals = sets.agg(F.coalesce(F.sum("n"), F.lit(0)), F.approx_count_distinct("set_key")).first()
-    often = cells.mapInArrow(_often_in_piece(COMMON_SHARE), "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= max(1000, 2 * COMMON_SHARE * totals[1])).select("gram")
+    often = table.where("gram is not null").groupBy("gram").agg(F.sum("texts").alias("texts")).where(
+        F.col("texts") >= max(1000, COMMON_SHARE * totals[1])).select("gram")
     common = np.sort(often.toPandas()["gram"].to_numpy(np.int64))  # at most mean size / COMMON_SHARE numbers
 
     blocks = 12 + int(totals[0] // BLOCK_CELLS)
-    dealt = cells.mapInArrow(_deal(common, blocks), "block int, grams binary, owners binary")
-    kind = "set_key long, grams binary, texts binary"
-    shared = dealt.where("block >= 0").groupBy("block").applyInPandas(_shared_in_block, kind)
-    if len(common):
-        shared = shared.unionByName(dealt.where("block = -1").select("grams", "owners").mapInArrow(_common_cells, kind))
+    shared = texts.mapInArrow(_deal(width, common, blocks), "block int, grams binary, owners binary").groupBy(
+        "block").applyInPandas(_shared_in_block, "set_key long, grams binary, texts binary")
     sizes = sets.groupBy("set_key").agg(F.first("n").alias("n"))
     held = shared.groupBy("set_key").agg(
         F.sum(F.length("grams") / 8).alias("held"), F.collect_list("grams").alias("grams"),
