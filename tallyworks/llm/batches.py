@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 DEFAULT_ROWS = "10000"
@@ -17,3 +20,21 @@ def hold_texts_in_small_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(ROWS_KEY, DEFAULT_ROWS) == DEFAULT_ROWS:
         spark.conf.set(ROWS_KEY, TEXT_ROWS)
+
+
+def map_texts(docs: DataFrame, columns: Callable[[list[str]], dict], schema: str, *carried: str) -> DataFrame:
+    """One row per row of ``docs``: doc_id, the ``carried`` columns, and what ``columns`` makes of the texts.
+
+    ``columns`` gets some hundred whole texts (null: empty) and returns a list
+    or array for each field of ``schema``.
+    """
+    hold_texts_in_small_batches(docs.sparkSession)
+    kept = docs.select("doc_id", *carried, F.col("text").cast("string").alias("text"))
+    head = "".join(f"`{name}` {kind}, " for name, kind in kept.dtypes if name != "text")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [text if isinstance(text, str) else "" for text in batch.pop("text")]
+            yield batch.assign(**columns(texts)) if texts else batch.reindex(columns=[])
+
+    return kept.mapInPandas(run, head + schema)
