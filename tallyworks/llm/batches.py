@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -38,3 +40,16 @@ def map_texts(docs: DataFrame, columns: Callable[[list[str]], dict], schema: str
             yield batch.assign(**columns(texts)) if texts else batch.reindex(columns=[])
 
     return kept.mapInPandas(run, head + schema)
+
+
+def shared(spark: SparkSession, model: object) -> Callable[[], object]:
+    """A function that gives ``model`` inside tasks, sent once to each executor, its class included."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    loaded: list = []
+
+    def get() -> object:
+        if not loaded:
+            loaded.append(pickle.loads(sent.value))
+        return loaded[0]
+
+    return get
