@@ -7,6 +7,7 @@ to each other, and each range is cut into full sequences from end to end.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -14,10 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from tallyworks.llm.batches import map_texts
+from tallyworks.llm.token_counts import byte_symbols
 from tallyworks.session import run_dir
 from tallyworks.sources.tables import read_table
 
@@ -26,6 +29,7 @@ END_ID = 1
 DIMENSIONS, BITS = 3, 10
 HASHED = 4096
 KEPT_CHUNKS = 300_000  # encoded chunks that a worker remembers at a time
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # of byte-level tokenizers
 UNSAFE = re.compile(r"\s (?:\s|\Z)")  # blanks that a cut before the space would part
 
 
@@ -34,24 +38,37 @@ class ChunkIds(dict):
 
     A byte-level pattern never joins a space that has a character other than a
     blank on either side to what stands before it, so a text may be cut there.
+    Where a vocabulary's ids follow the order of its merges, chunks are encoded
+    by their ranks, which is faster and gives the same ids.
     """
 
     def __init__(self, tokenizer: str, width: np.dtype):
         super().__init__()
         self.tokenizer, self.width = Tokenizer.from_str(tokenizer), width
+        settings = json.loads(tokenizer)
+        self.special = [token["content"] for token in settings["added_tokens"]]
+        vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
+        merged = [vocabulary[a + b] for a, b in merges]
+        self.chunk_ids = self._whole
+        if merged == sorted(merged) and settings["normalizer"] is None:
+            codes = {symbol: code for code, symbol in enumerate(byte_symbols())}
+            ranks = {bytes(map(codes.__getitem__, token)): rank for token, rank in vocabulary.items()
+                     if token not in self.special}
+            self.chunk_ids = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
+                                               special_tokens={}).encode_ordinary
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KEPT_CHUNKS:
             self.clear()
-        self[chunk] = ids = self.encode(chunk)
+        self[chunk] = ids = np.array(self.chunk_ids(chunk), self.width).tobytes()
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
-
     def document(self, text: str) -> bytes:
-        if UNSAFE.search(text):
-            return self.encode(text)
+        if UNSAFE.search(text) or any(special in text for special in self.special):
+            return np.array(self._whole(text), self.width).tobytes()
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + chunk] for chunk in rest])
 

@@ -21,7 +21,7 @@ from tallyworks.sources.tables import read_table
 KEPT_WORDS = 500_000  # word counts that a worker remembers at a time
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(256, 512))
@@ -33,7 +33,7 @@ class WordCounts(dict):
 
     def __init__(self, merges: dict[tuple[str, str], tuple[int, str]], suffix: str):
         super().__init__()
-        self.merges, self.suffix, self.symbols = merges, suffix, _byte_symbols()
+        self.merges, self.suffix, self.symbols = merges, suffix, byte_symbols()
 
     def __missing__(self, word: str) -> int:
         if len(self) >= KEPT_WORDS:
