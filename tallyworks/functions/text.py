@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # lower-casing the whole line.
 WORD_PATTERN = "[a-z0-9_]+"
 # The six whitespace characters, as a regular-expression class.
+WHITESPACE = " \t\n\x0b\f\r"
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
 
@@ -33,15 +34,15 @@ def words(line) -> Column:
     return F.regexp_extract_all(F.lower(_col(line)), F.lit(WORD_PATTERN), 0)
 
 
-def _split_keeping_inner(line, delimiter: str) -> Column:
-    """Split at ``delimiter`` like Java's ``String.split``.
+def _split_keeping_inner(line, delimiter: str, characters: str) -> Column:
+    """Split at ``delimiter``, made of ``characters``, like Java's ``String.split``.
 
     An empty line gives ``[""]``.  Otherwise trailing delimiters are dropped,
     a line of only delimiters gives ``[]``, and leading and inner empty tokens
     are kept.
     """
     c = _col(line)
-    stripped = F.regexp_replace(c, F.lit(f"(?:{delimiter})+\\z"), F.lit(""))
+    stripped = F.rtrim(c, F.lit(characters))
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, delimiter, -1)))
@@ -49,17 +50,17 @@ def _split_keeping_inner(line, delimiter: str) -> Column:
 
 def space_tokens(line) -> Column:
     """Split at every single space; tabs and other characters stay in tokens."""
-    return _split_keeping_inner(line, " ")
+    return _split_keeping_inner(line, " ", " ")
 
 
 def whitespace_tokens(line) -> Column:
     """Split at every single whitespace character, keeping inner empty tokens."""
-    return _split_keeping_inner(line, WHITESPACE_CLASS)
+    return _split_keeping_inner(line, WHITESPACE_CLASS, WHITESPACE)
 
 
 def whitespace_run_tokens(line) -> Column:
     """Split at whitespace runs; a line starting with whitespace keeps a leading ``""``."""
-    return _split_keeping_inner(line, WHITESPACE_CLASS + "+")
+    return _split_keeping_inner(line, WHITESPACE_CLASS + "+", WHITESPACE)
 
 
 TOKENIZERS = {

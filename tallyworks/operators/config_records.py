@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Java's trim: strip leading and trailing characters up to U+0020.
-_TRIM = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
+_TRIM = "\\A[\\x00-\\x20]+|(?<![\\x00-\\x20])[\\x00-\\x20]++\\z"
 
 
 def java_trim(c: Column) -> Column:
@@ -44,7 +44,7 @@ def classify(recs: DataFrame) -> DataFrame:
     trimmed = java_trim(raw)
     skipped = (raw == "") | raw.startswith("#")
     shape_ok = (F.char_length(trimmed) >= 2) & trimmed.contains("=") & ~trimmed.startswith("=")
-    pieces = F.split(F.regexp_replace(trimmed, F.lit("=+\\z"), F.lit("")), "=", -1)
+    pieces = F.split(F.rtrim(trimmed, F.lit("=")), "=", -1)
     key = _clean(F.get(pieces, 0))
     value = _clean(F.when(F.size(pieces) == 2, F.get(pieces, 1)).otherwise(F.lit("")))
     kind = (F.when(skipped, F.lit("skip"))

@@ -16,6 +16,7 @@ series without emitting a row per round.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -35,10 +36,11 @@ def iterate_until(seed: DataFrame, step: Callable[[DataFrame], DataFrame],
 
     ``step`` maps the rows of one round to the next; ``feeds_back`` says which
     stepped rows go round again (null counts as false).  Raises
-    ``TooManyRounds`` when rows are still fed back after ``max_rounds``.
+    ``TooManyRounds`` when rows are still fed back after ``max_rounds``.  Each run
+    writes to a new folder, under ``folder`` if one is given.
     """
     spark = seed.sparkSession
-    base = folder or run_dir(spark, "iterate")
+    base = os.path.join(folder, f"run-{uuid.uuid4().hex[:12]}") if folder else run_dir(spark, "iterate")
     current = seed
     r = 1
     while True:

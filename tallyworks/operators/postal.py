@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # JSON types as reported by schema_of_variant for the accepted field types.
 _INTEGER_TYPE = "BIGINT"
 _STRING_TYPE = "STRING"
+_END = "~end~"  # stands after the line while it is parsed
 
 AREA_COLUMNS = ["line_id", "_id", "city", "loc", "pop", "state"]
 
@@ -33,10 +34,13 @@ def blank(line: Column) -> Column:
 
 def with_document(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``doc``: the line as a JSON object, null when it is not exactly one object."""
-    parsed = F.try_parse_json(F.col(text_col))
-    trimmed = F.regexp_replace(F.col(text_col), "[ \\t\\n\\r]+\\z", "")
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT") & trimmed.endswith("}")
-    return lines.withColumn("doc", F.when(is_object, parsed))
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # a repeated field is valid JSON
+    # As the first of two array elements, a line can hide neither a second value nor trailing text.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(f',"{_END}"]')))
+    element = lambda k, kind: F.try_variant_get(parsed, f"$[{k}]", kind)
+    alone = (element(1, "string") == _END) & element(2, "variant").isNull()
+    is_object = F.schema_of_variant(element(0, "variant")).startswith("OBJECT")
+    return lines.withColumn("doc", F.when(alone & is_object, element(0, "variant")))
 
 
 def areas(lines: DataFrame, id_col: str = "line_id", text_col: str = "value") -> DataFrame:

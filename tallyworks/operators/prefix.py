@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SKETCH_GROUPS = 256
+SKETCH_SIZE = 2000  # rank error about 0.1 %
 _BUCKET = "__range"
 _INCL = "__incl"
 _EXCL = "__excl"
@@ -61,12 +63,20 @@ def edges_to_splits(edges) -> list[float]:
 def order_splits(df: DataFrame, column: str, ranges: int | None = None) -> list[float]:
     """Inner edges of about ``ranges`` equal-count ranges of ``column`` (one pass).
 
-    The driver receives only the edges.
+    Every row's task adds to one of ``SKETCH_GROUPS`` quantile sketches of a
+    fixed size, and only those merge in one task.  The driver receives only the
+    edges.
     """
     n = ranges or default_ranges(df)
     if n <= 1:
         return []
-    return edges_to_splits(df.agg(range_edges(column, n).alias("e")).first()["e"])
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS))
+    sketches = df.select(F.col(column).cast("bigint").alias("v"), group.alias("g")).where("v is not null").groupBy(
+        "g").agg(F.kll_sketch_agg_bigint("v", F.lit(SKETCH_SIZE)).alias("s"))
+    merged = sketches.agg(F.kll_merge_agg_bigint("s", F.lit(SKETCH_SIZE)).alias("s"), F.count("*").alias("n")).where("n > 0")
+    probs = F.array(*(F.lit(i / n) for i in range(1, n)))
+    row = merged.select(F.kll_sketch_get_quantile_bigint("s", probs).alias("e")).first()
+    return edges_to_splits(row["e"] if row else None)
 
 
 def with_range_index(df: DataFrame, column: str, splits: list[float]) -> DataFrame:

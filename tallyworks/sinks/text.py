@@ -34,12 +34,8 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-# Most parts one export is cut into; beyond it parts grow larger instead.
-MAX_PARTS = 100_000
-
-
 def parts_for(df: DataFrame, part_bytes: int = PART_BYTES) -> int:
-    """How many parts of about ``part_bytes`` the data of ``df`` needs (1 to ``MAX_PARTS``).
+    """How many parts of about ``part_bytes`` the data of ``df`` needs (at least 1).
 
     Without a size statistic (Catalyst then reports the default size, at
     least 2^62 bytes) the session's shuffle partition count is used.
@@ -47,7 +43,7 @@ def parts_for(df: DataFrame, part_bytes: int = PART_BYTES) -> int:
     size = estimated_bytes(df)
     if size >= 2 ** 62:
         return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return min(MAX_PARTS, max(1, math.ceil(size / part_bytes)))
+    return max(1, math.ceil(size / part_bytes))
 
 
 @dataclass(frozen=True)
@@ -146,17 +142,13 @@ def write_single_file(df: DataFrame, path: str, order_by: str, compression: str
         if length:
             members.append((offset, length))
         offset += length
-    concatenated = False
-    if pieces and fs.getScheme() == "hdfs":
-        try:
-            first, rest = pieces[0], pieces[1:]
-            if rest:
-                fs.concat(first, _java_path_array(jvm, rest))
-            fs.rename(first, partial_path)
-            concatenated = True
-        except Exception:
-            concatenated = False
-    if not concatenated:
+    if pieces and fs.getScheme() == "hdfs":  # joins the parts' blocks without copying them
+        first, rest = pieces[0], pieces[1:]
+        if rest:
+            fs.concat(first, _java_path_array(jvm, rest))
+        if not fs.rename(first, partial_path):
+            raise IOError(f"could not move the joined parts to {partial}; {path} is unchanged")
+    else:
         out = fs.create(partial_path, True)
         try:
             for piece in pieces:
@@ -233,20 +225,7 @@ class _Window(io.RawIOBase):
         return len(data)
 
 
-def read_gzip_export(spark: SparkSession, export: SingleFile, parallel_above: int = PART_BYTES) -> DataFrame:
-    """Read a gzip export back: ``line_number``, ``value``.
-
-    Files up to ``parallel_above`` bytes are read by Spark's text reader in
-    one task (cheapest for small files); larger ones member by member in
-    parallel (``read_gzip_members``).
-    """
-    size = sum(length for _, length in export.members)
-    if size <= parallel_above:
-        return read_numbered_lines(spark, export.path)
-    return read_gzip_members(spark, export)
-
-
-def read_gzip_members(spark: SparkSession, export: SingleFile, batch_lines: int = 10_000) -> DataFrame:
+def read_gzip_export(spark: SparkSession, export: SingleFile, batch_lines: int = 10_000) -> DataFrame:
     """Read a multi-member gzip export back in parallel: ``line_number`` (1-based), ``value``.
 
     A gzip file cannot be split at arbitrary bytes, but each member starts a

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.events import millis_text, millis_to_timestamp
+from tallyworks.functions.events import millis_text, millis_to_timestamp, utc_text
 from tallyworks.operators import watermarks as wm
 from tallyworks.operators.prefix import default_ranges, edges_to_splits, range_edges
 from tallyworks.streaming.running import start_running_sums
@@ -84,10 +84,8 @@ def start_event_window_summary(lines: DataFrame, output: str, checkpoint: str, d
                     F.max("ts_ms").alias("last_ms")))
     rendered = summary.select(
         "code", "count", millis_text("first_ms").alias("first_time"), millis_text("last_ms").alias("last_time"),
-        F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("w.start").cast("timestamp_ntz")),
-                      "yyyy-MM-dd HH:mm:ss.SSS").alias("window_start"),
-        F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("w.end").cast("timestamp_ntz")),
-                      "yyyy-MM-dd HH:mm:ss.SSS").alias("window_end"))
+        utc_text("w.start").alias("window_start"),
+        utc_text("w.end").alias("window_end"))
     writer = rendered.writeStream.format("parquet").outputMode("append").option(
         "path", os.path.join(output, "summaries"))
     return start_query(writer, checkpoint, available_now, name)

@@ -73,10 +73,10 @@ def start_query(writer, checkpoint: str, available_now: bool = True, name: str |
     return writer.start()
 
 
-def run_available(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
+def run_available(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish, without a limit unless one is given; re-raise its failure."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s} s")
     if query.exception() is not None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallyworks.plans import text
-from tallyworks.sinks.text import (read_gzip_members, read_numbered_lines, write_lines, write_lines_compacted,
+from tallyworks.sinks.text import (read_gzip_export, read_numbered_lines, write_lines, write_lines_compacted,
                                    write_single_file)
 
 
@@ -35,7 +35,7 @@ def test_single_gzip_file_is_multi_member(spark, scratch):
     with gzip.open(export.path, "rb") as fh:
         assert fh.read() == "".join(v + "\n" for v in expected).encode("utf-8")
     assert len(export.members) == 4
-    for reader in (lambda: read_numbered_lines(spark, export.path), lambda: read_gzip_members(spark, export, 7)):
+    for reader in (lambda: read_numbered_lines(spark, export.path), lambda: read_gzip_export(spark, export, 7)):
         back = reader().orderBy("line_number").collect()
         assert [r.line_number for r in back] == list(range(1, len(expected) + 1))
         assert [r.value for r in back] == expected

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import reservations as rv
 from tallyworks.plans import catalog, reservations
+from tallyworks.sources.tables import read_table
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -142,12 +143,12 @@ def test_pages_cover_the_catalog_once(spark, data_dir):
     assert ids == expected
 
 
-def test_deep_pages_match_top_k_pages(spark, data_dir, monkeypatch):
+def test_deep_pages_match_top_k_pages(spark, data_dir):
     from tallyworks.operators import catalog as cat
 
     tables = os.path.join(data_dir, "sf0.01")
     expected = [r[0] for r in duck(tables).execute("SELECT book_id FROM books ORDER BY book_id").fetchall()]
-    monkeypatch.setattr(cat, "TOP_K_PAGE_ROWS", 0)
     for offset, limit in [(0, 10), (137, 50), (len(expected) - 5, 50), (len(expected) + 3, 10)]:
-        got = [r.book_id for r in catalog.book_page(spark, tables, offset=offset, limit=limit).collect()]
+        books = read_table(spark, tables, "books", "book_id")
+        got = [r.book_id for r in cat.page(books, "book_id", offset, limit, by_ranges=True).collect()]
         assert got == expected[offset:offset + limit]

@@ -15,7 +15,7 @@ STUDENT = 12345678910
 @pytest.fixture
 def books(spark):
     # A made-up seed: four books with non-ASCII titles and ten copies each.
-    rows = [(1000, "Java程序设计", 10), (1001, "数据结构", 10), (1002, "设计模式", 10), (1003, "编译原理", 10)]
+    rows = [(1000, "Höhlen am Südhang", 10), (1001, "山里的灯塔", 10), (1002, "Ein Sommer in Łódź", 10), (1003, "雨と手紙", 10)]
     return spark.createDataFrame(rows, "book_id long, name string, number int")
 
 
