@@ -28,13 +28,13 @@ SEQUENCE = 2048
 END_ID = 1
 DIMENSIONS, BITS = 3, 10
 HASHED = 4096
-KEPT_CHUNKS = 300_000  # encoded chunks that a worker remembers at a time
+KEPT_CHUNKS = 600_000  # encoded chunks that a worker remembers at a time
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # of byte-level tokenizers
 UNSAFE = re.compile(r"\s (?:\s|\Z)")  # blanks that a cut before the space would part
 
 
 class ChunkIds(dict):
-    """Ids of each chunk met so far, as bytes.
+    """Ids, as bytes, of each chunk met so far with the space before it.
 
     A byte-level pattern never joins a space that has a character other than a
     blank on either side to what stands before it, so a text may be cut there.
@@ -63,14 +63,14 @@ class ChunkIds(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KEPT_CHUNKS:
             self.clear()
-        self[chunk] = ids = np.array(self.chunk_ids(chunk), self.width).tobytes()
+        self[chunk] = ids = np.array(self.chunk_ids(" " + chunk), self.width).tobytes()
         return ids
 
     def document(self, text: str) -> bytes:
         if UNSAFE.search(text) or any(special in text for special in self.special):
             return np.array(self._whole(text), self.width).tobytes()
         first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + chunk] for chunk in rest])
+        return np.array(self.chunk_ids(first), self.width).tobytes() + b"".join(map(self.__getitem__, rest))
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
