@@ -70,5 +70,6 @@ def test_loop_result_is_a_scan_of_the_written_rounds(spark, scratch):
     plan = looped._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" not in plan and plan.count("Relation") == 1
     assert looped.count() == 12
-    rounds = [p for p in os.listdir(os.path.join(scratch, "loop")) if p.startswith("round=")]
+    run, = os.listdir(os.path.join(scratch, "loop"))
+    rounds = [p for p in os.listdir(os.path.join(scratch, "loop", run)) if p.startswith("round=")]
     assert len(rounds) == 12
