@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.prefix import running_aggregate
@@ -56,3 +56,16 @@ def byte_quantiles(edits: DataFrame, probabilities=(0.5, 0.9, 0.99), accuracy: i
     agg = edits.groupBy("channel").agg(F.count(F.lit(1)).alias("edits"), q.alias("q"))
     return agg.select("channel", "edits",
                       *[F.get("q", i).cast("int").alias(n) for i, n in enumerate(names)])
+
+
+def trending_pages(edits: DataFrame, top: int = 10) -> DataFrame:
+    """Per channel and hour the ``top`` pages with most edits, with their editors and bytes."""
+    rows = edits.select("edit_id", "ts", "channel", "title", "user", "byte_diff").distinct()
+    per_editor = (rows.groupBy("channel", F.window("ts", "1 hour").start.alias("window_start"), "title", "user")
+                  .agg(F.count(F.lit(1)).alias("edits"),
+                       F.sum(F.coalesce(F.col("byte_diff").cast("long"), F.lit(0))).alias("bytes")))
+    pages = per_editor.groupBy("channel", "window_start", "title").agg(
+        F.sum("edits").alias("edits"), F.count(F.lit(1)).alias("editors"), F.sum("bytes").alias("bytes"))
+    best = Window.partitionBy("channel", "window_start").orderBy(F.desc("edits"), "title")
+    return (pages.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("channel", "window_start", "rank", "title", "edits", "editors", "bytes"))

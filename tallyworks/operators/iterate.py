@@ -108,3 +108,43 @@ def split_by_predicate(df: DataFrame, predicate: Column, yes: str = "positive",
                        no: str = "other") -> DataFrame:
     """Label each row with the branch it goes down; a null predicate goes to ``no``."""
     return df.withColumn("branch", F.when(F.coalesce(predicate, F.lit(False)), F.lit(yes)).otherwise(F.lit(no)))
+
+
+def loop_values(rows: DataFrame, step: Callable[[Column], Column], feeds_back: Callable[[Column], Column],
+                max_rounds: int, value: str = "value", rounds_per_job: int = 64) -> DataFrame:
+    """A feedback loop on one bigint column: every round's rows with ``round``, ``value`` and ``exits``.
+
+    ``step`` and ``feeds_back`` are column expressions, so one job can take each
+    row through many rounds; rows that are still fed back after
+    ``rounds_per_job`` go on in the next job.  Raises ``TooManyRounds`` like
+    ``iterate_until``.
+    """
+    spark = rows.sparkSession
+    base = run_dir(spark, "loop")
+    others = [c for c in rows.columns if c != value]
+    current, done, job = rows.select(*others, F.col(value).cast("long").alias(value)), 0, 0
+    while True:
+        count = min(rounds_per_job, max_rounds - done)
+        if count <= 0:
+            raise TooManyRounds(f"rows were still fed back after {max_rounds} rounds")
+
+        def one_round(state: Column, _: Column) -> Column:
+            after = step(state["value"]).cast("long")
+            return F.when(state["live"], F.struct(
+                after.alias("value"), F.coalesce(feeds_back(after), F.lit(False)).alias("live"),
+                F.array_append(state["path"], after).alias("path"))).otherwise(state)
+
+        begin = F.struct(F.col(value).alias("value"), F.lit(True).alias("live"),
+                         F.array().cast("array<bigint>").alias("path"))
+        run = F.aggregate(F.sequence(F.lit(1), F.lit(count)), begin, one_round)
+        path = os.path.join(base, f"job={job}")
+        current.select(*others, run.alias("run"), F.lit(done).alias("before")).write.parquet(path)
+        fed_back = spark.read.parquet(path).where("run.live")
+        done, job = done + count, job + 1
+        if fed_back.isEmpty():
+            break
+        current = fed_back.select(*others, F.col("run.value").alias(value))
+    written = spark.read.parquet(base).select(*others, "before", "run", F.posexplode("run.path").alias("at", "after"))
+    last = F.col("at") == F.size("run.path") - 1
+    return written.select(*others, (F.col("before") + F.col("at") + 1).cast("int").alias("round"),
+                          F.col("after").alias(value), (last & ~F.col("run.live")).alias("exits"))

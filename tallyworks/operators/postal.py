@@ -65,3 +65,24 @@ def rejects(lines: DataFrame, id_col: str = "line_id", text_col: str = "value")
     """Non-blank lines that are not exactly one JSON object, unchanged."""
     docs = with_document(lines.where(~blank(F.col(text_col))), text_col)
     return docs.where(F.col("doc").isNull()).select(id_col, text_col)
+
+
+def state_populations(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """Per state: areas, cities, population, and the largest and smallest city.
+
+    Equal lines count once; an area needs a city, a state and an integer
+    population.  Among equally large cities the first by name is shown.
+    """
+    once = lines.select(text_col).distinct()
+    counted = areas(once, text_col, text_col).where("city IS NOT NULL AND state IS NOT NULL AND pop IS NOT NULL")
+    cities = (counted.groupBy("state", F.upper(F.trim("city")).alias("city"))
+              .agg(F.count(F.lit(1)).alias("areas"), F.sum("pop").alias("pop")))
+    largest = F.min(F.struct((-F.col("pop")).alias("order"), "city", "pop"))
+    smallest = F.min(F.struct("pop", "city"))
+    states = cities.groupBy("state").agg(
+        F.sum("areas").alias("areas"), F.count(F.lit(1)).alias("cities"), F.sum("pop").alias("population"),
+        largest.alias("l"), smallest.alias("s"))
+    return states.select(
+        "state", "areas", "cities", "population", (F.col("population") / F.col("cities")).alias("mean_city_population"),
+        F.col("l.city").alias("largest_city"), F.col("l.pop").alias("largest_population"),
+        F.col("s.city").alias("smallest_city"), F.col("s.pop").alias("smallest_population"))

@@ -158,3 +158,21 @@ def guarded_decrement(books: DataFrame, requests: DataFrame) -> DataFrame:
     applied = F.least(requests_n, F.greatest(F.col("number"), F.lit(0)).cast("long"))
     return joined.select("book_id", requests_n.alias("requests"), applied.alias("applied"),
                          (F.col("number") - applied).cast("int").alias("number_after"))
+
+
+def waiting_list(books: DataFrame, appointments: DataFrame, requests: DataFrame, seq_splits=None) -> DataFrame:
+    """The students still waiting for each book, in the order they will be served.
+
+    A pair that is not held stands in line at its first request; the first
+    ``number`` pairs of a book get a copy.  Copies of a request change
+    neither its pair's first ``seq`` nor the time of it.
+    """
+    line = (requests.where(F.col("student_id").isNotNull()).groupBy(*PAIR)
+            .agg(F.min("seq").alias("first_seq"), F.min_by("request_time", "seq").alias("waiting_since"))
+            .join(appointments.select(*PAIR), PAIR, "left_anti"))
+    placed = running_aggregate(line, F.lit(1).cast("long"), order=["first_seq"], keys=["book_id"],
+                               out="place", splits=seq_splits)
+    stock = books.select("book_id", F.greatest(F.col("number"), F.lit(0)).cast("long").alias("stock"))
+    return (placed.join(stock, "book_id").where(F.col("place") > F.col("stock"))
+            .select("book_id", (F.col("place") - F.col("stock")).alias("position"), "student_id",
+                    "first_seq", "waiting_since"))

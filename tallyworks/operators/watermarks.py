@@ -10,7 +10,7 @@ no task holds the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.events import millis_text, millis_to_timestamp, parse_event_line
@@ -110,3 +110,27 @@ def late_rates(counts: DataFrame) -> DataFrame:
     merged = counts.groupBy("code").agg(F.sum("total_rows").cast("long").alias("total_rows"),
                                         F.sum("late_rows").cast("long").alias("late_rows"))
     return merged.withColumn("late_share", F.col("late_rows") / F.col("total_rows"))
+
+
+def silences(rows: DataFrame, window_ms: int = 3_600_000) -> DataFrame:
+    """Each code's longest time without an event in every window that has one.
+
+    Events at one millisecond are counted together first, so the rows to be put
+    in order for a code and window are at most its milliseconds.
+    """
+    start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(window_ms).cast("long"))
+    times = (rows.groupBy("code", "ts_ms").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("window_start_ms", start))
+    ordered = Window.partitionBy("code", "window_start_ms").orderBy("ts_ms")
+    since = F.coalesce(F.lag("ts_ms").over(ordered), F.col("window_start_ms"))
+
+    def silence(length, since) -> F.Column:  # the longest is the greatest, of equally long ones the earliest
+        return F.struct(length.alias("length"), (-since).alias("order"))
+
+    found = (times.withColumn("since", since).groupBy("code", "window_start_ms")
+             .agg(F.sum("n").alias("events"), F.max("ts_ms").alias("last"),
+                  F.max(silence(F.col("ts_ms") - F.col("since"), F.col("since"))).alias("inner")))
+    to_end = F.lit(window_ms) - (F.col("last") - F.col("window_start_ms"))
+    return (found.withColumn("longest", F.greatest("inner", silence(to_end, F.col("last"))))
+            .select("code", "window_start_ms", "events", F.col("longest.length").alias("longest_silence_ms"),
+                    (-F.col("longest.order")).alias("silence_start_ms")))

@@ -162,3 +162,21 @@ SELECT b.book_id, coalesce(r.n, 0) AS requests,
 FROM books b LEFT JOIN (SELECT book_id, count(DISTINCT seq) AS n FROM appoint_requests GROUP BY book_id) r
   ON b.book_id = r.book_id
 """
+
+
+def waiting_list(spark: SparkSession, tables: str) -> DataFrame:
+    """The students waiting for each book that ran out, in the order they will be served."""
+    splits = order_splits(read_table(spark, tables, "appoint_requests", "seq"), "seq")
+    return rv.waiting_list(*_inputs(spark, tables), seq_splits=splits)
+
+
+WAITING_LIST_SQL = """
+WITH line AS (
+  SELECT book_id, student_id, min(seq) AS first_seq, arg_min(request_time, seq) AS waiting_since
+  FROM appoint_requests r WHERE student_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM appointments a WHERE a.book_id = r.book_id AND a.student_id = r.student_id)
+  GROUP BY ALL)
+SELECT book_id, row_number() OVER (PARTITION BY book_id ORDER BY first_seq) - greatest(number, 0) AS position,
+       student_id, first_seq, waiting_since
+FROM line JOIN books USING (book_id) QUALIFY position > 0
+"""

@@ -10,8 +10,9 @@ unbounded landing folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import reservations as rv
@@ -107,6 +108,21 @@ def countdown_stream(spark: SparkSession, tables: str) -> DataFrame:
     return exits.unionByName(feedback).select("start_id", "round", "value", "exits")
 
 
+def halve_or_triple(value: Column) -> Column:
+    """Half of an even value, 3 v + 1 of an odd one, null beyond 64 bits."""
+    return F.when(value % 2 == 0, F.shiftright(value, 1)).otherwise(F.try_add(F.try_multiply(value, F.lit(3)), F.lit(1)))
+
+
+def feedback_loop_stream(spark: SparkSession, tables: str, step: Callable[[Column], Column] = halve_or_triple,
+                         feeds_back: Callable[[Column], Column] = lambda value: value > 1) -> DataFrame:
+    """A caller's step and test run as a feedback loop on streamed start values."""
+    base = run_dir(spark, "feedback_loop_stream")
+    output = os.path.join(base, "rounds")
+    run_available(stateful.start_feedback_loop(_stream(spark, tables, "countdown_starts", "start_id", "value"),
+                                               step, feeds_back, output, os.path.join(base, "checkpoint")))
+    return read_batches(spark, output).select("start_id", "round", "value", "exits")
+
+
 def reservation_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Reservation requests decided batch by batch as they stream in."""
     base = run_dir(spark, "reservation_stream")
@@ -119,3 +135,12 @@ def reservation_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 EDIT_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM edits"
+
+FEEDBACK_LOOP_STREAM_SQL = """
+WITH RECURSIVE rounds AS (
+  SELECT start_id, 0 AS round, value FROM countdown_starts
+  UNION ALL
+  SELECT start_id, round + 1, CASE WHEN value % 2 = 0 THEN value // 2 ELSE 3 * value + 1 END
+  FROM rounds WHERE round = 0 OR value > 1)
+SELECT start_id, round, value, coalesce(value <= 1, true) AS exits FROM rounds WHERE round > 0
+"""

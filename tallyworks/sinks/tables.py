@@ -17,3 +17,13 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     df.write.format(fmt).mode("overwrite").saveAsTable(name)
     return spark.table(name)
+
+
+def swap_content(df: DataFrame, name: str, folder: str) -> None:
+    """Write ``df`` to the new folder ``folder``, then point table ``name`` at it.
+
+    Readers see the old content until the new one is complete.
+    """
+    df.write.parquet(folder)
+    df.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    df.sparkSession.catalog.refreshTable(name)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,3 +101,17 @@ def read_reservation_snapshots(spark, books: DataFrame, appointments: DataFrame,
     done = written_batches(spark, outcomes_dir)
     successes = _earlier_successes(spark, outcomes_dir, done[-1] + 1) if done else None
     return carried_state(books.select("book_id", "name", "number"), appointments, successes)
+
+
+def start_feedback_loop(starts: DataFrame, step: Callable[[Column], Column], feeds_back: Callable[[Column], Column],
+                        output: str, checkpoint: str, max_rounds: int = 10_000, available_now: bool = True,
+                        name: str | None = None) -> StreamingQuery:
+    """Run a caller's feedback loop to the end on the ``value`` of each micro-batch's rows.
+
+    All rounds' rows, fed back and exiting, are written to the batch's own
+    folder under ``output``, which a replay overwrites.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(iterate.loop_values(batch, step, feeds_back, max_rounds), output, batch_id)
+
+    return start_query(starts.writeStream.foreachBatch(process), checkpoint, available_now, name)
