@@ -44,13 +44,18 @@ def with_document(lines: DataFrame, text_col: str = "value") -> DataFrame:
 
 
 def areas(lines: DataFrame, id_col: str = "line_id", text_col: str = "value") -> DataFrame:
-    """``line_id, _id, city, loc, pop, state`` of every line holding one JSON object.
+    """``line_id, _id, city, loc, pop, state`` of every line holding one JSON object."""
+    return parsed(lines, id_col, text_col).where("reject IS NULL").drop("reject")
+
+
+def parsed(lines: DataFrame, id_col: str = "line_id", text_col: str = "value") -> DataFrame:
+    """The area of every non-blank line, and in ``reject`` the line itself if it is not one JSON object.
 
     Strings are taken only when the JSON value is a string; ``pop`` only when
     it is an integer (a quoted, fractional or null value gives null); ``loc``
     is the array of numbers as doubles.
     """
-    docs = with_document(lines.where(~blank(F.col(text_col))), text_col).where(F.col("doc").isNotNull())
+    docs = with_document(lines.where(~blank(F.col(text_col))), text_col)
     doc = F.col("doc")
     return docs.select(
         id_col,
@@ -58,7 +63,8 @@ def areas(lines: DataFrame, id_col: str = "line_id", text_col: str = "value") ->
         _typed(doc, "city", _STRING_TYPE, "string").alias("city"),
         F.try_variant_get(doc, "$.loc", "array<double>").alias("loc"),
         _typed(doc, "pop", _INTEGER_TYPE, "bigint").alias("pop"),
-        _typed(doc, "state", _STRING_TYPE, "string").alias("state"))
+        _typed(doc, "state", _STRING_TYPE, "string").alias("state"),
+        F.when(doc.isNull(), F.col(text_col)).alias("reject"))
 
 
 def rejects(lines: DataFrame, id_col: str = "line_id", text_col: str = "value") -> DataFrame:

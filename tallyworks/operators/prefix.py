@@ -45,17 +45,6 @@ def default_ranges(df: DataFrame) -> int:
     return max(16, 4 * parts)
 
 
-def range_edges(column: str, ranges: int) -> Column:
-    """An aggregate giving the inner edges of ``ranges`` equal-count ranges of ``column``.
-
-    The edges are approximate quantiles with rank error below a quarter of a
-    range, from a bounded sketch per task; combine it with other aggregates
-    to get everything in one pass.
-    """
-    probs = [i / ranges for i in range(1, ranges)] or [0.5]
-    return F.percentile_approx(F.col(column).cast("double"), probs, 4 * ranges)
-
-
 def edges_to_splits(edges) -> list[float]:
     return sorted({float(e) for e in edges or []})
 

@@ -83,7 +83,7 @@ def event_window_summary(spark: SparkSession, tables: str, output: str | None =
     base = output or run_dir(spark, "event_windows")
     lines = read_stream(spark, table_path(tables, "timed_lines")).select("line_seq", "value")
     run_available(feeds.start_exact_event_windows(lines, base, os.path.join(base, "checkpoint"),
-                                                  DELAY_MS, WINDOW_MS))
+                                                  DELAY_MS, WINDOW_MS, parts=("rejects", "partials")))
     return feeds.read_exact_event_windows(spark, base, WINDOW_MS)
 
 
@@ -92,7 +92,7 @@ def late_rate_per_code_stream(spark: SparkSession, tables: str, output: str | No
     base = output or run_dir(spark, "late_rates")
     lines = read_stream(spark, table_path(tables, "timed_lines")).select("line_seq", "value")
     run_available(feeds.start_exact_event_windows(lines, base, os.path.join(base, "checkpoint"),
-                                                  DELAY_MS, WINDOW_MS))
+                                                  DELAY_MS, WINDOW_MS, parts=("code_counts",)))
     return feeds.read_exact_late_rates(spark, base)
 
 

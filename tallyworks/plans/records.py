@@ -51,8 +51,11 @@ def postal_area_table(spark: SparkSession, tables: str, table: str = "postal.are
     """
     base = output or run_dir(spark, "postal")
     lines = _zip_lines(spark, tables)
-    postal.rejects(lines).write.mode("overwrite").parquet(os.path.join(base, "rejects"))
-    parsed = postal.areas(lines)
+    postal.parsed(lines).write.mode("overwrite").parquet(os.path.join(base, "parsed"))  # one parse for all outputs
+    rows = spark.read.parquet(os.path.join(base, "parsed"))
+    rows.where("reject IS NOT NULL").select("line_id", F.col("reject").alias("value")).write.mode("overwrite").parquet(
+        os.path.join(base, "rejects"))
+    parsed = rows.where("reject IS NULL").drop("reject")
     describe_column(parsed, "pop").write.mode("overwrite").parquet(os.path.join(base, "pop_statistics"))
     view = table.replace(".", "_") + "_parsed"
     parsed.createOrReplaceTempView(view)

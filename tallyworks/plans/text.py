@@ -118,13 +118,15 @@ def tumbling_word_count_lower(spark: SparkSession, tables: str) -> DataFrame:
 def sliding_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Whitespace-separated tokens in 5 s windows sliding by 1 s."""
     return windowed_token_count(_lines(spark, tables, "value", "arrival_ts"),
-                                whitespace_tokens("value"), "arrival_ts", "5 seconds", "1 second")
+                                whitespace_tokens("value"), "arrival_ts", "5 seconds", "1 second",
+                                pane="1 second")
 
 
 def sliding_word_count_runs(spark: SparkSession, tables: str) -> DataFrame:
     """Tokens split at whitespace runs in 5 s windows sliding by 1 s."""
     return windowed_token_count(_lines(spark, tables, "value", "arrival_ts"),
-                                whitespace_run_tokens("value"), "arrival_ts", "5 seconds", "1 second")
+                                whitespace_run_tokens("value"), "arrival_ts", "5 seconds", "1 second",
+                                pane="1 second")
 
 
 def approx_distinct_words_per_window(spark: SparkSession, tables: str,

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.events import millis_text, millis_to_timestamp, utc_text
 from tallyworks.operators import watermarks as wm
-from tallyworks.operators.prefix import default_ranges, edges_to_splits, range_edges
+from tallyworks.operators.prefix import order_splits
 from tallyworks.streaming.running import start_running_sums
 from tallyworks.streaming.runner import (batch_path, latest_version_before, read_batches, start_query,
                                          write_batch, written_batches)
@@ -103,8 +103,8 @@ def start_line_rejects(lines: DataFrame, output: str, checkpoint: str, available
 
 
 def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, delay_ms: int = 10_000,
-                              window_ms: int = 3_000, available_now: bool = True,
-                              name: str | None = None) -> StreamingQuery:
+                              window_ms: int = 3_000, available_now: bool = True, name: str | None = None,
+                              parts: tuple[str, ...] = ("rejects", "partials", "code_counts")) -> StreamingQuery:
     """Event-time window summaries with the per-record watermark rule, on a stream.
 
     Each micro-batch writes its rejected lines to ``output/rejects``, checks
@@ -112,7 +112,7 @@ def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, de
     earlier rows (the maximum is carried between batches as a one-row
     versioned table under ``output/max``), and appends partial summaries of
     the kept rows to ``output/partials`` and per-code row and late counts to
-    ``output/code_counts``.  ``read_exact_event_windows``
+    ``output/code_counts``; of these three only ``parts`` are written.  ``read_exact_event_windows``
     merges the partials, so a window that spans batches is complete and the
     last windows are emitted too.  Replayed batches overwrite their own
     outputs, so a restart neither loses nor repeats rows.
@@ -126,19 +126,21 @@ def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, de
         spark = batch.sparkSession
         parsed = wm.parse_lines(batch.select("line_seq", "value")).persist()
         try:
-            write_batch(wm.rejected(parsed).select("line_seq", "value"), rejects_dir, batch_id)
+            if "rejects" in parts:
+                write_batch(wm.rejected(parsed).select("line_seq", "value"), rejects_dir, batch_id)
             rows = wm.accepted(parsed).select("line_seq", "code", "ts_ms")
             previous = latest_version_before(spark, max_dir, batch_id)
             carried = spark.read.parquet(previous).first()["max_ts_ms"] if previous else None
-            stats = rows.agg(F.min("line_seq").alias("lo"), F.max("ts_ms").alias("top"),
-                             range_edges("line_seq", default_ranges(rows)).alias("edges")).first()
-            if stats["lo"] is not None:
-                classified = wm.with_lateness(rows, window_ms, delay_ms, splits=edges_to_splits(stats["edges"]),
+            top = rows.agg(F.max("ts_ms")).first()[0]
+            if top is not None:
+                classified = wm.with_lateness(rows, window_ms, delay_ms, splits=order_splits(rows, "line_seq"),
                                               carried_max=carried).persist()
-                write_batch(wm.window_partials(classified.where(~F.col("late"))), partials_dir, batch_id)
-                write_batch(wm.late_counts(classified), counts_dir, batch_id)
+                if "partials" in parts:
+                    write_batch(wm.window_partials(classified.where(~F.col("late"))), partials_dir, batch_id)
+                if "code_counts" in parts:
+                    write_batch(wm.late_counts(classified), counts_dir, batch_id)
                 classified.unpersist()
-            tops = [t for t in (carried, stats["top"]) if t is not None]
+            tops = [t for t in (carried, top) if t is not None]
             newest = max(tops) if tops else None
             spark.createDataFrame([(newest,)], "max_ts_ms bigint").write.mode("overwrite").parquet(
                 batch_path(max_dir, batch_id))

@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.prefix import default_ranges, edges_to_splits, range_edges, running_aggregate
-from tallyworks.streaming.runner import latest_version_before, start_query, write_batch
+from tallyworks.operators.prefix import order_splits, running_aggregate
+from tallyworks.streaming.runner import batch_path, start_query, write_batch, written_batches
+
+COMPACT_AFTER = 16  # micro-batches whose changed totals are kept apart before all totals are written again
+
+
+def totals_before(spark: SparkSession, totals: str, key: str, batch_id: int) -> tuple[DataFrame | None, int]:
+    """Each key's total after the batches before ``batch_id``, and how many of them only wrote changes."""
+    whole, changed = os.path.join(totals, "whole"), os.path.join(totals, "changed")
+    start = [b for b in written_batches(spark, whole) if b < batch_id][-1:]
+    since = [b for b in written_batches(spark, changed) if b < batch_id and [b] > start]
+    versions = [(whole, b) for b in start] + [(changed, b) for b in since]
+    if not versions:
+        return None, 0
+    rows = reduce(DataFrame.unionByName, (spark.read.parquet(batch_path(base, b)).withColumn("version", F.lit(b))
+                                          for base, b in versions))
+    return rows.groupBy(key).agg(F.max_by("total", "version").alias("total")), len(since)
 
 
 def running_sums_in_batch(batch: DataFrame, prepare: Callable[[DataFrame], DataFrame], key: str,
@@ -17,31 +34,30 @@ def running_sums_in_batch(batch: DataFrame, prepare: Callable[[DataFrame], DataF
                           batch_id: int, columns: list[str]) -> None:
     """One micro-batch: running sums in ``order`` continued from the earlier batches' totals.
 
-    The per-key totals are a versioned table (``key, total``): batch ``k``
-    reads the newest version before ``k`` and writes version ``k``.  Within
+    Batch ``k`` writes the new totals of its own keys to ``totals/changed``
+    and, after COMPACT_AFTER such batches, those of all keys to
+    ``totals/whole``; it reads only what batches before ``k`` wrote.  Within
     the batch a hot key is split over ranges of the first order column.
     """
     spark = batch.sparkSession
     rows = prepare(batch).persist()
     try:
-        stats = rows.agg(F.min(order[0]).alias("lo"),
-                         range_edges(order[0], default_ranges(rows)).alias("edges")).first()
-        previous = latest_version_before(spark, totals, batch_id)
-        start = spark.read.parquet(previous).select(key, F.col("total").alias("start")) if previous else None
-        if stats["lo"] is None:
-            if start is not None:
-                write_batch(start.withColumnRenamed("start", "total"), totals, batch_id)
+        if rows.isEmpty():
             return
+        before, changes = totals_before(spark, totals, key, batch_id)
+        start = before.withColumnRenamed("total", "start") if before is not None else None
         running = running_aggregate(rows, value, order=order, keys=[key], how="sum", out=out,
-                                    splits=edges_to_splits(stats["edges"]), start=start)
+                                    splits=order_splits(rows, order[0]), start=start)
         write_batch(running.select(*columns), output, batch_id)
-        here = rows.groupBy(key).agg(F.sum(value).alias("n"))
+        grown = rows.groupBy(key).agg(F.coalesce(F.sum(value), F.lit(0)).alias("total"))
         if start is not None:
-            merged = start.join(here, key, "full").select(
-                key, (F.coalesce("start", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total"))
-        else:
-            merged = here.select(key, F.col("n").alias("total"))
-        write_batch(merged, totals, batch_id)
+            earlier = start.withColumnRenamed(key, "earlier_key")
+            grown = grown.join(earlier, F.col(key).eqNullSafe(F.col("earlier_key")), "left").select(
+                key, (F.col("total") + F.coalesce("start", F.lit(0))).alias("total"))
+        write_batch(grown, os.path.join(totals, "changed"), batch_id)
+        whole = os.path.join(totals, "whole")
+        if changes + 1 >= COMPACT_AFTER and batch_id not in written_batches(spark, whole):
+            write_batch(totals_before(spark, totals, key, batch_id + 1)[0], whole, batch_id)
     finally:
         rows.unpersist()
 

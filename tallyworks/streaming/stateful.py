@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators import iterate
 from tallyworks.operators import reservations as rv
-from tallyworks.operators.prefix import default_ranges, edges_to_splits, range_edges
+from tallyworks.operators.prefix import order_splits
 from tallyworks.streaming.runner import start_query, write_batch, written_batches
 
 
@@ -76,13 +76,11 @@ def start_reservations(requests: DataFrame, books: DataFrame, appointments: Data
         spark = batch.sparkSession
         batch = batch.select("seq", "book_id", "student_id", "request_time").persist()
         try:
-            stats = batch.agg(F.count(F.lit(1)).alias("n"),
-                              range_edges("seq", default_ranges(batch)).alias("edges")).first()
-            if not stats["n"]:
+            if batch.isEmpty():
                 return
             stock, held = carried_state(books.select("book_id", "name", "number"), appointments,
                                         _earlier_successes(spark, outcomes_dir, batch_id))
-            decided = rv.decide(stock, held, batch, seq_splits=edges_to_splits(stats["edges"]))
+            decided = rv.decide(stock, held, batch, seq_splits=order_splits(batch, "seq"))
             write_batch(decided, outcomes_dir, batch_id)
         finally:
             batch.unpersist()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyworks.operators import reservations as rv
 from tallyworks.operators.iterate import countdown_rounds
 from tallyworks.operators.words import running_word_total, word_count
-from tallyworks.streaming import feeds, stateful, words
-from tallyworks.streaming.runner import read_batches, run_available
+from tallyworks.streaming import feeds, running, stateful, words
+from tallyworks.streaming.runner import read_batches, run_available, written_batches
 from tallyworks.streaming.sources import read_stream
 from tests.oracle import assert_same_rows, spark_rows
 
@@ -65,6 +65,19 @@ def test_running_totals_survive_restart(spark, scratch):
     assert read_batches(spark, out).select("batch_id").distinct().count() == 4
 
 
+def test_running_totals_write_changes_and_compact(spark, scratch, monkeypatch):
+    monkeypatch.setattr(running, "COMPACT_AFTER", 2)
+    landing, out, totals, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "totals", "ckpt"))
+    # Made-up lines, one file and micro-batch each.
+    for i, line in enumerate(["a b", "b", "a a", "", "c a"]):
+        _land(landing, f"f{i}", pd.DataFrame({"line_id": [i], "value": [line]}), LINE_SCHEMA, 1_700_000_000 + i)
+    run_available(words.start_running_word_totals(_stream_lines(spark, landing), out, totals, ckpt))
+    version = lambda kind, batch: {r.word: r.total for r in spark.read.parquet(f"{totals}/{kind}/batch_id={batch}").collect()}
+    assert [version("changed", b) for b in (0, 1, 2, 4)] == [{"a": 1, "b": 1}, {"b": 2}, {"a": 3}, {"c": 1, "a": 4}]
+    assert written_batches(spark, f"{totals}/whole") == [1, 4]
+    assert version("whole", 4) == {"a": 4, "b": 2, "c": 1}
+
+
 EDIT_SCHEMA = pa.schema([("edit_id", pa.int64()), ("user", pa.string()), ("byte_diff", pa.int32())])
 
 
