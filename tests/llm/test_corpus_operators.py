@@ -129,6 +129,38 @@ def test_leaks_survive_changed_words(spark, docs):
     assert decontamination.find_leaks(docs([]), benchmark).count() == 0
 
 
+def test_leaks_survive_every_regular_change(spark, docs):
+    benchmark = spark.createDataFrame([(size, prose(size, size)) for size in (8, 12, 20, 41)], "item_id long, text string")
+    rows, expected = [], set()
+    for size, item in benchmark.collect():
+        for period in range(2, 10):
+            for offset in range(period):
+                words = [f"new{at}" if at % period == offset else word for at, word in enumerate(item.split())]
+                if 2 * sum(word.startswith("new") for word in words) <= size:
+                    expected.add((len(rows), size))
+                rows.append((len(rows), " ".join(["start", *words])))
+    found = decontamination.find_leaks(docs(rows), benchmark).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == expected
+
+
+def test_masks_leave_no_gap():
+    for size in range(decontamination.SPAN, 2 * decontamination.SPAN):  # longer items consist of such parts
+        hits = [sum(1 << start + at for at in mask) for mask in decontamination.MASKS for start in range(size - mask[-1])]
+        kept = np.arange(1 << size)
+        halves = kept[2 * np.array([int(one).bit_count() for one in kept]) >= size]
+        assert np.any([halves & hit == hit for hit in hits], axis=0).all()
+
+
+def test_short_items_and_scripts_without_blanks_leak(spark, docs):
+    chinese = "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少"
+    benchmark = spark.createDataFrame([(1, "Name the longest river"), (2, "zebra"), (3, "two words"), (4, chinese), (5, "!")],
+                                      "item_id long, text string")
+    rows = [(1, "Now name the longest river."), (2, "name the longest road"), (3, "a zebra, a zebra"), (4, "in two words"),
+            (5, f"古诗{chinese[:9]}某{chinese[10:]}。"), (6, "words two")]
+    found = decontamination.find_leaks(docs(rows), benchmark).collect()
+    assert {(row.doc_id, row.item_id, row.first_word) for row in found} == {(1, 1, 1), (3, 2, 1), (4, 3, 1), (5, 4, 2)}
+
+
 def test_trusted_words_find_unknown_identifiers(docs):
     # Made-up card numbers; the last one fails the Luhn check, so only its context tells what it is.
     cards = ["4111111111111111", "5500005555555559", "4012888888881881", "5105105105105100", "4222222222222220"]
