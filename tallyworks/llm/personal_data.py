@@ -1,14 +1,18 @@
 """Personal data in texts: fixed kinds by pattern, further identifiers by the words before them.
 
-The fixed kinds are the seed of a bootstrap.  An identifier's pattern is the two
-words before it with its shape.  Spark scores the graph of patterns and
-identifiers in turns: a pattern is trusted if most identifiers after it are
-known, an identifier becomes known if trusted patterns precede it.  In the end
-trusted patterns mark the identifiers that no fixed kind covers.
+The fixed kinds are the seed of a bootstrap.  A context is the two words before
+an identifier.  Spark scores the graph of contexts and identifiers in turns: a
+context is trusted if most identifiers after it are known, an identifier becomes
+known if a trusted context precedes it.  Its shape is a weaker sign: if most
+identifiers of that shape are known, a less trusted context is enough.  Turns go
+on until nothing changes; then the identifiers that no fixed kind covers are
+marked where their context is trusted.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyworks.session import run_dir
@@ -24,11 +28,11 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "id"]
 IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Za-z-]{0,24}[0-9])[A-Za-z0-9]++(?:[._@-][A-Za-z0-9]++)*+"
-LEAST_DIGITS = 6      # of an identifier
+LEAST_LENGTH = 6      # letters and digits of an identifier
 CONTEXT = 40          # characters before an identifier in which its two words are looked for
-LEAST_TRUST = 0.8     # share of known identifiers after a trusted pattern
-LEAST_SUPPORT = 3     # different known identifiers after a trusted pattern
-TURNS = 3
+LEAST_TRUST = 0.8     # share of known identifiers after a trusted context
+SHAPED_TRUST = 0.5    # the same before an identifier whose shape is mostly that of known ones
+LEAST_SUPPORT = 3     # different known identifiers after a trusted context
 BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]|)"
 
 
@@ -52,7 +56,7 @@ def _valid(kind: str, value: Column) -> Column:
         return F.when(F.length(digits).between(14, 19), _luhn(digits)).otherwise(False)
     if kind == "phone":
         return F.length(digits).between(10, 15)
-    return F.length(digits) >= LEAST_DIGITS if kind == "id" else F.lit(True)
+    return F.length(F.regexp_replace(value, "[^A-Za-z0-9]", "")) >= LEAST_LENGTH if kind == "id" else F.lit(True)
 
 
 def matches(text: Column, kind: str, pattern: str) -> Column:
@@ -83,37 +87,53 @@ def _listed(spans: Column) -> Column:
 
 
 def _marked(docs: DataFrame) -> DataFrame:
-    """Fixed kinds of every row as ``fixed``, and its identifiers with their patterns as ``others``."""
+    """Fixed kinds of every row as ``fixed``; these and all other identifiers with their contexts as ``led``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"))
     for kind, pattern in PATTERNS.items():
         rows = rows.withColumn(kind, matches(F.col("text"), kind, pattern))
     rows = rows.withColumn("fixed", F.concat(*PATTERNS)).withColumn("others", matches(F.col("text"), "id", IDENTIFIER))
 
-    def with_pattern(span: Column) -> Column:
-        before = F.substring(F.col("text"), F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1,
-                             F.least(span["start"], F.lit(CONTEXT)))
-        words = F.regexp_extract(F.lower(before), r"(\S+\s+\S+)\s*$", 1)
-        shape = F.regexp_replace(F.regexp_replace(span["value"], "[0-9]+", "9"), "[A-Za-z]+", "a")
-        known = F.exists("fixed", lambda own: (own["start"] < span["end"]) & (span["start"] < own["end"]))
-        return F.struct(span.alias("span"), F.xxhash64(words, shape).alias("pattern"),
-                        F.xxhash64(span["value"]).alias("value"), known.alias("known"), (words != "").alias("led"))
-
+    def with_context(known: bool):
+        def add(span: Column) -> Column:
+            before = F.substring(F.col("text"), F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1,
+                                 F.least(span["start"], F.lit(CONTEXT)))
+            words = F.regexp_extract(F.lower(before), r"(\S+\s+\S+)\s*$", 1)
+            shape = F.regexp_replace(F.regexp_replace(span["value"], "[0-9]+", "9"), "[A-Za-z]+", "a")
+            return F.struct(span.alias("span"), F.when(words != "", F.xxhash64(words)).alias("context"),
+                            F.xxhash64(span["value"]).alias("value"), F.xxhash64(shape).alias("shape"),
+                            F.lit(int(known)).alias("known"))
+        return add
+
+    whole = F.filter("fixed", lambda span: ~F.exists("fixed", lambda own: (own["start"] <= span["start"]) & (
+        span["end"] <= own["end"]) & (own["end"] - own["start"] > span["end"] - span["start"])))
+    free = F.filter("others", lambda span: ~F.exists("fixed", lambda own: (own["start"] < span["end"]) & (
+        span["start"] < own["end"])))
+    led = F.concat(F.transform(whole, with_context(True)), F.transform(free, with_context(False)))
     return rows.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS), "fixed",
-                       F.filter(F.transform("others", with_pattern), lambda other: other["led"]).alias("others"))
-
-
-def trusted_patterns(edges: DataFrame) -> DataFrame:
-    """Patterns to trust, from ``edges`` (pattern, value, known), after TURNS turns of scoring."""
-    edges = edges.groupBy("pattern", "value").agg(F.max(F.col("known").cast("int")).alias("known"))
-    for turn in range(TURNS):
-        trusted = edges.groupBy("pattern").agg(F.avg("known").alias("trust"), F.sum("known").alias("support")).where(
-            (F.col("trust") >= LEAST_TRUST) & (F.col("support") >= LEAST_SUPPORT)).select("pattern")
-        if turn < TURNS - 1:
-            reached = edges.join(trusted, "pattern").select("value").distinct().withColumn("reached", F.lit(1))
-            edges = edges.join(reached, "value", "left").select(
-                "pattern", "value", F.greatest("known", F.coalesce("reached", F.lit(0))).alias("known"))
-    return trusted
+                       F.filter(led, lambda one: one["context"].isNotNull()).alias("led"))
+
+
+def trusted_identifiers(edges: DataFrame, folder: str) -> DataFrame:
+    """(context, value) to trust, from ``edges`` (context, value, shape, known); turns are kept in ``folder``."""
+    spark = edges.sparkSession
+    edges = edges.groupBy("context", "value").agg(F.min("shape").alias("shape"), F.max("known").alias("known"))
+    before = None
+    for turn in count():
+        edges.write.parquet(f"{folder}/{turn}")
+        edges = spark.read.parquet(f"{folder}/{turn}")
+        contexts = edges.groupBy("context").agg(F.avg("known").alias("trust"), F.sum("known").alias("support")).where(
+            (F.col("trust") >= SHAPED_TRUST) & (F.col("support") >= LEAST_SUPPORT)).select("context", "trust")
+        shapes = edges.groupBy("shape").agg(F.avg("known").alias("likeness")).where(F.col("likeness") >= 0.5)
+        trusted = edges.join(contexts, "context").join(shapes, "shape", "left").where(
+            (F.col("trust") >= LEAST_TRUST) | F.col("likeness").isNotNull()).select("context", "value")
+        known = edges.agg(F.sum("known")).first()[0]  # only grows, so an equal sum means that nothing changed
+        if known == before:
+            return trusted
+        before = known
+        reached = trusted.select("value").distinct().withColumn("reached", F.lit(1))
+        edges = edges.join(reached, "value", "left").select(
+            "context", "value", "shape", F.greatest("known", F.coalesce("reached", F.lit(0))).alias("known"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -121,16 +141,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     n_email, n_ip, n_card and n_phone count the fixed kinds; base_sha256 is the
     digest of their list.  ``spans`` lists these and the identifiers found by
-    trusted patterns (kind ``id``) as kind:start:end, in code points, ends
+    trusted contexts (kind ``id``) as kind:start:end, in code points, ends
     exclusive.  ``found`` has the same as an array.  Null texts are empty.
     """
     spark = docs.sparkSession
-    path = f"{run_dir(spark, 'personal-data')}/marked"
+    folder = run_dir(spark, "personal-data")
+    path = f"{folder}/marked"
     _marked(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     marked = spark.read.parquet(path)
-    others = marked.select("row", F.explode("others").alias("other")).select("row", "other.*")
-    trusted = trusted_patterns(others.select("pattern", "value", "known"))
-    fresh = others.where("not known").join(trusted, "pattern").groupBy("row").agg(F.collect_list("span").alias("fresh"))
+    led = marked.select("row", F.explode("led").alias("one")).select("row", "one.*")
+    trusted = trusted_identifiers(led.select("context", "value", "shape", "known"), f"{folder}/turns")
+    fresh = led.where("known = 0").join(trusted, ["context", "value"]).groupBy("row").agg(F.collect_list("span").alias("fresh"))
     return marked.join(fresh, "row", "left").withColumn(
         "found", F.concat("fixed", F.coalesce("fresh", F.slice("fixed", 1, 0)))).select(
         "doc_id", *(f"n_{kind}" for kind in PATTERNS), F.sha2(_listed(F.col("fixed")).cast("binary"), 256).alias("base_sha256"),

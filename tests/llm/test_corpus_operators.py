@@ -169,6 +169,22 @@ def test_trusted_words_find_unknown_identifiers(docs):
     assert {row.doc_id: row.spans for row in found.collect()}[5] == "id:19:35"
 
 
+def test_contexts_reach_identifiers_of_any_shape(docs):
+    # Made-up addresses, telephone and passport numbers.
+    texts = [f"you can reach me under {value} today" for value in (
+        "ann@example.org", "bob@example.org", "+1 (017) 555-7713", "+1 (017) 555-7714", "AB12CD34")]
+    found = personal_data.find_personal_data(docs(enumerate(texts))).collect()
+    assert {row.doc_id: row.spans for row in found}[4] == "id:23:31"
+
+
+def test_trust_spreads_until_nothing_changes(docs):
+    # Made-up addresses and account numbers: after each group of words stand four numbers of the group before, and a new one.
+    texts = [f"my step0 contact {name}@example.org" for name in "abcdefghijklmnopqrst"]
+    texts += [f"my step{step} contact X{number}Y00Z" for step in range(7) for number in range(step, step + 5)]
+    found = personal_data.find_personal_data(docs(enumerate(texts))).collect()
+    assert {row.doc_id: row.spans for row in found}[len(texts) - 1] == "id:17:24"
+
+
 def test_personal_data_is_masked(spark):
     rows = spark.createDataFrame([(1, "é write a@b.c, or +1 (555) 555-5555!", 0), (2, None, None)],
                                  "doc_id long, text string, n_chars long")
