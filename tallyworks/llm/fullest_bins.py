@@ -8,44 +8,81 @@ piece looks up its place by its number among the pieces of its length.
 
 from __future__ import annotations
 
+import itertools
+import json
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from tallyworks.llm.batches import hold_texts_in_small_batches, shared
+from tallyworks.llm.token_counts import byte_symbols
 from tallyworks.session import run_dir
 from tallyworks.sources.tables import read_table
 
 SEQUENCE = 2048
 END_ID = 0
 KEPT_CHUNKS = 600_000  # encoded chunks that a worker remembers at a time
+# Character sets below U+0180: those handled here, the lower-case letters among them, and the numbers.
+WESTERN, LETTERS, NUMBERS = "\t-\r -~\xa0-\u017f", "a-zªµºß-öø-ſ", "0-9²³¹¼½¾"
 
 
 class ChunkIds(dict):
     """Ids, as bytes, of each chunk between two spaces met so far.
 
-    For vocabularies that drop white space, so that a text's ids are those of its chunks.
+    For vocabularies that lower-case, drop white space and mark word ends.  New
+    chunks in western European letters are cut into words, and all words are
+    merged in one call: a line feed, which no word holds, stands for the end mark
+    and joins the last byte first.  A space as a word tells chunks apart.  Other
+    chunks, and those with a special token's string, go to the tokenizer itself.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        self.encode = Tokenizer.from_str(tokenizer).encode_batch_fast
+        settings, symbols = json.loads(tokenizer), byte_symbols()
+        suffix, codes = settings["model"]["end_of_word_suffix"], {symbol: code for code, symbol in enumerate(symbols)}
+        tokens = [symbol + suffix for symbol in symbols] + symbols + [a + b for a, b in settings["model"]["merges"]]
+        self.ids = np.array([settings["model"]["vocab"][token] for token in tokens], "<u4")
+        ranks = {bytes(map(codes.__getitem__, token.removesuffix(suffix))) + b"\n" * token.endswith(suffix): rank
+                 for rank, token in enumerate(tokens)}
+        self.merge = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words = re.compile(pattern.replace(r"\p{L}", LETTERS).replace(r"\p{N}", NUMBERS) + "| ").findall
+        special = [re.escape(token["content"]) for token in settings["added_tokens"]]
+        self.other = re.compile("|".join([f"[^{WESTERN}]", *special])).search
+        self.whole = Tokenizer.from_str(tokenizer).encode_batch_fast
+
+    def _learn(self, chunks: set[str]) -> None:
+        other = list(filter(self.other, chunks))
+        western = list(chunks.difference(other))
+        if western:
+            ranks = np.array(self.merge("\n".join(self.words(" ".join(western).lower())) + "\n"), np.int64)
+            ends = np.append(np.flatnonzero(ranks == ord(" ")), len(ranks)).tolist()
+            ids = self.ids[ranks].tobytes()
+            self.update((chunk, ids[4 * start + 4: 4 * end]) for chunk, start, end in zip(western, [-1, *ends], ends))
+        for at in range(0, len(other), 10_000):
+            part = other[at: at + 10_000]
+            self.update((chunk, np.array(encoded.ids, "<u4").tobytes())
+                        for chunk, encoded in zip(part, self.whole(part, add_special_tokens=False)))
 
     def documents(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
-        new = list({chunk for chunks in split for chunk in chunks if chunk not in self})
-        if len(self) + len(new) > KEPT_CHUNKS:
+        if len(self) > KEPT_CHUNKS:
             self.clear()
-            new = list({chunk for chunks in split for chunk in chunks})
-        for chunk, encoded in zip(new, self.encode(new, add_special_tokens=False)):
-            self[chunk] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
+        chunks = " ".join(texts).split(" ")
+        found = list(map(self.get, chunks))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        self._learn({chunks[at] for at in new})
+        for at in new:
+            found[at] = self[chunks[at]]
+        ends = list(itertools.accumulate(text.count(" ") + 1 for text in texts))
+        return [b"".join(found[start: end]) for start, end in zip([0, *ends], ends)]
 
 
 def fullest(counts: dict[int, int], room: int) -> list[int]:
@@ -147,7 +184,7 @@ def fill_with_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Pieces of every row of ``docs`` (doc_id, text), each with its ids and its place in a sequence.
 
     ``vocabulary`` is the path, on the driver, of a tokenizer file in JSON that
-    drops white space.  A text's ids are followed by END_ID; a null text is
+    lower-cases, drops white space and marks word ends.  A text's ids are followed by END_ID; a null text is
     empty, so that id alone.  Only documents longer than SEQUENCE are cut, into
     full pieces and a last one.  ``ids`` holds unsigned little-endian 32-bit
     numbers and ids_crc32 is over them.  Repeated rows and null ids are packed
