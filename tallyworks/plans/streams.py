@@ -43,9 +43,8 @@ def landing_stream_word_count(spark: SparkSession, tables: str, max_files: int |
     base = run_dir(spark, "landing_stream_word_count")
     output = os.path.join(base, "occurrences")
     run_available(words.start_running_word_totals(
-        _stream(spark, tables, max_files, "text_lines", "line_id", "value"), output, os.path.join(base, "totals"),
-        os.path.join(base, "checkpoint")))
-    return read_batches(spark, output).drop("batch_id")
+        _stream(spark, tables, max_files, "text_lines", "line_id", "value"), output, os.path.join(base, "checkpoint")))
+    return read_batches(spark, output).select("line_id", "position", "word", "running_count")
 
 
 def tumbling_word_count_stream(spark: SparkSession, tables: str, max_files: int | None = None) -> DataFrame:
@@ -64,7 +63,7 @@ def edit_stream_ingest(spark: SparkSession, tables: str, max_files: int | None =
     output = os.path.join(base, "edits")
     run_available(feeds.start_edit_ingest(_stream(spark, tables, max_files, "edits"), output,
                                           os.path.join(base, "checkpoint")))
-    return spark.read.parquet(output)
+    return read_batches(spark, output).drop("batch_id")
 
 
 def running_user_bytes_stream(spark: SparkSession, tables: str, max_files: int | None = None) -> DataFrame:
@@ -72,7 +71,7 @@ def running_user_bytes_stream(spark: SparkSession, tables: str, max_files: int |
     base = run_dir(spark, "running_user_bytes_stream")
     output = os.path.join(base, "edits")
     run_available(feeds.start_running_user_bytes(_stream(spark, tables, max_files, "edits"), output,
-                                                 os.path.join(base, "totals"), os.path.join(base, "checkpoint")))
+                                                 os.path.join(base, "checkpoint")))
     return read_batches(spark, output).drop("batch_id")
 
 

@@ -12,37 +12,39 @@ from tallyworks.functions.events import millis_text, millis_to_timestamp, utc_te
 from tallyworks.operators import watermarks as wm
 from tallyworks.operators.prefix import order_splits
 from tallyworks.streaming.running import start_running_sums
-from tallyworks.streaming.runner import (batch_path, latest_version_before, read_batches, start_query,
-                                         write_batch, written_batches)
+from tallyworks.streaming.runner import (read_batches, stamp_processing_time, start_query, write_batch,
+                                         written_batches)
+from tallyworks.streaming.state import first_copies, latest_before, rocksdb_state, start_with_facts
 
 
 def start_edit_ingest(edits: DataFrame, output: str, checkpoint: str, available_now: bool = True,
                       name: str | None = None) -> StreamingQuery:
     """Append every edit once to a Parquet table, dropping redelivered copies.
 
-    Copies are recognized by ``edit_id`` across micro-batches through the
-    deduplication state in the checkpoint; nothing is dropped for being late.
-    The file sink's commit log makes the table exactly-once across restarts.
+    Copies are recognized by ``edit_id`` across micro-batches; nothing is
+    dropped for being late.  A replayed micro-batch overwrites its own rows.
     """
-    unique = edits.dropDuplicates(["edit_id"])
-    writer = unique.writeStream.format("parquet").outputMode("append").option("path", output)
-    return start_query(writer, checkpoint, available_now, name)
+    def process(rows: DataFrame, facts: dict[str, DataFrame], batch_id: int) -> None:
+        write_batch(rows.join(facts["new"], "edit_id").dropDuplicates(["edit_id"]), output, batch_id)
+
+    return start_with_facts(edits, {"new": first_copies(edits.select("edit_id"), "edit_id")}, process, checkpoint,
+                            available_now, name)
+
 
+def _counted_edits(edits: DataFrame) -> DataFrame:
+    """(edit_id, user, byte_diff) of each edit that changes bytes, once however late its copies arrive."""
+    return first_copies(edits.select("edit_id", "user", "byte_diff").where(F.col("byte_diff").isNotNull()), "edit_id")
 
-def start_running_user_bytes(edits: DataFrame, output: str, totals: str, checkpoint: str,
-                             available_now: bool = True, name: str | None = None) -> StreamingQuery:
+
+def start_running_user_bytes(edits: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+                             name: str | None = None) -> StreamingQuery:
     """Emit every counted edit with its editor's running byte total, across micro-batches.
 
-    Copies are dropped by ``edit_id`` with streaming deduplication state, and
-    edits without a byte change do not count.  Edits must arrive in
+    Edits without a byte change do not count.  Edits must arrive in
     ``edit_id`` order across micro-batches.
     """
-    unique = edits.select("edit_id", "user", "byte_diff").dropDuplicates(["edit_id"])
-    return start_running_sums(
-        unique, lambda batch: batch.where(F.col("byte_diff").isNotNull()), "user", ["edit_id"],
-        F.col("byte_diff").cast("long"), "running_bytes",
-        ["edit_id", "user", "byte_diff", F.col("running_bytes").cast("long").alias("running_bytes")],
-        output, totals, checkpoint, available_now, name)
+    return start_running_sums(_counted_edits(edits), "user", ["edit_id"], "byte_diff", "running_bytes", output,
+                              checkpoint, available_now, name)
 
 
 def start_user_bytes(edits: DataFrame, changes: str, checkpoint: str, duration: str = "5 seconds",
@@ -50,11 +52,9 @@ def start_user_bytes(edits: DataFrame, changes: str, checkpoint: str, duration:
     """Byte change per editor per processing-time window; write changed sums per batch.
 
     Redelivered copies are dropped by ``edit_id`` first, so an edit counts once
-    however late its copy arrives.
+    however late its copy arrives.  Closed windows leave the state.
     """
-    unique = edits.select("edit_id", "user", "byte_diff").dropDuplicates(["edit_id"])
-    stamped = unique.where(F.col("byte_diff").isNotNull()).select(
-        F.current_timestamp().alias("processed_at"), "user", "byte_diff")
+    stamped = stamp_processing_time(_counted_edits(edits))
     sums = (stamped.groupBy(F.window("processed_at", duration).alias("w"), "user")
             .agg(F.sum(F.col("byte_diff").cast("long")).alias("bytes"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user", "bytes"))
@@ -62,7 +62,8 @@ def start_user_bytes(edits: DataFrame, changes: str, checkpoint: str, duration:
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
 
-    return start_query(sums.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, name)
+    with rocksdb_state(edits.sparkSession):
+        return start_query(sums.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now, name)
 
 
 def start_event_window_summary(lines: DataFrame, output: str, checkpoint: str, delay_ms: int = 10_000,
@@ -109,8 +110,7 @@ def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, de
 
     Each micro-batch writes its rejected lines to ``output/rejects``, checks
     its accepted rows in ``line_seq`` order against the largest time of all
-    earlier rows (the maximum is carried between batches as a one-row
-    versioned table under ``output/max``), and appends partial summaries of
+    earlier rows, which the state keeps, and appends partial summaries of
     the kept rows to ``output/partials`` and per-code row and late counts to
     ``output/code_counts``; of these three only ``parts`` are written.  ``read_exact_event_windows``
     merges the partials, so a window that spans batches is complete and the
@@ -120,34 +120,25 @@ def start_exact_event_windows(lines: DataFrame, output: str, checkpoint: str, de
     rejects_dir = os.path.join(output, "rejects")
     partials_dir = os.path.join(output, "partials")
     counts_dir = os.path.join(output, "code_counts")
-    max_dir = os.path.join(output, "max")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = wm.parse_lines(batch.select("line_seq", "value")).persist()
-        try:
-            if "rejects" in parts:
-                write_batch(wm.rejected(parsed).select("line_seq", "value"), rejects_dir, batch_id)
-            rows = wm.accepted(parsed).select("line_seq", "code", "ts_ms")
-            previous = latest_version_before(spark, max_dir, batch_id)
-            carried = spark.read.parquet(previous).first()["max_ts_ms"] if previous else None
-            top = rows.agg(F.max("ts_ms")).first()[0]
-            if top is not None:
-                classified = wm.with_lateness(rows, window_ms, delay_ms, splits=order_splits(rows, "line_seq"),
-                                              carried_max=carried).persist()
-                if "partials" in parts:
-                    write_batch(wm.window_partials(classified.where(~F.col("late"))), partials_dir, batch_id)
-                if "code_counts" in parts:
-                    write_batch(wm.late_counts(classified), counts_dir, batch_id)
-                classified.unpersist()
-            tops = [t for t in (carried, top) if t is not None]
-            newest = max(tops) if tops else None
-            spark.createDataFrame([(newest,)], "max_ts_ms bigint").write.mode("overwrite").parquet(
-                batch_path(max_dir, batch_id))
-        finally:
-            parsed.unpersist()
-
-    return start_query(lines.writeStream.foreachBatch(process), checkpoint, available_now, name)
+
+    def process(parsed: DataFrame, facts: dict[str, DataFrame], batch_id: int) -> None:
+        if "rejects" in parts:
+            write_batch(wm.rejected(parsed).select("line_seq", "value"), rejects_dir, batch_id)
+        carried = facts["latest"].first()
+        if carried is None:  # no line of the batch has a time
+            return
+        rows = wm.accepted(parsed).select("line_seq", "code", "ts_ms")
+        classified = wm.with_lateness(rows, window_ms, delay_ms, splits=order_splits(rows, "line_seq"),
+                                      carried_max=carried["value"]).persist()
+        if "partials" in parts:
+            write_batch(wm.window_partials(classified.where(~F.col("late"))), partials_dir, batch_id)
+        if "code_counts" in parts:
+            write_batch(wm.late_counts(classified), counts_dir, batch_id)
+        classified.unpersist()
+
+    parsed = wm.parse_lines(lines.select("line_seq", "value"))
+    return start_with_facts(parsed, {"latest": latest_before(wm.accepted(parsed), "ts_ms")}, process, checkpoint,
+                            available_now, name)
 
 
 def read_exact_event_windows(spark, output: str, window_ms: int = 3_000) -> DataFrame:

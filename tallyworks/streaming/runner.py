@@ -2,9 +2,7 @@
 
 ``foreachBatch`` may replay a micro-batch after a failure, so every output a
 batch writes goes to a folder named after its batch id and is overwritten on
-replay.  State carried from batch to batch (stock, held pairs, word totals)
-is kept as versioned tables: batch ``k`` reads the newest version below
-``k`` and writes version ``k``, so a replay recomputes the same version.
+replay.  What is carried from batch to batch stays in Spark's state store.
 """
 
 from __future__ import annotations
@@ -13,8 +11,11 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+CLOCK_SLACK = "10 seconds"  # how far a driver's clock may be set back without losing rows
+
 _BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
 
 
@@ -46,12 +47,6 @@ def written_batches(spark: SparkSession, base: str) -> list[int]:
     return sorted(ids)
 
 
-def latest_version_before(spark: SparkSession, base: str, batch_id: int) -> str | None:
-    """Folder of the newest state version written by a batch before ``batch_id``."""
-    earlier = [b for b in written_batches(spark, base) if b < batch_id]
-    return batch_path(base, earlier[-1]) if earlier else None
-
-
 def read_batches(spark: SparkSession, base: str, schema: str | None = None) -> DataFrame:
     """All batch outputs under ``base`` as one table (with a ``batch_id`` column)."""
     reader = spark.read
@@ -60,6 +55,11 @@ def read_batches(spark: SparkSession, base: str, schema: str | None = None) -> D
     return reader.parquet(base)
 
 
+def stamp_processing_time(rows: DataFrame) -> DataFrame:
+    """Add ``processed_at``, the time of the micro-batch, as a watermark that lets closed windows leave the state."""
+    return rows.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", CLOCK_SLACK)
+
+
 def start_query(writer, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Start a configured ``writeStream`` with its checkpoint.
 

@@ -2,75 +2,32 @@
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.prefix import order_splits, running_aggregate
-from tallyworks.streaming.runner import batch_path, start_query, write_batch, written_batches
-
-COMPACT_AFTER = 16  # micro-batches whose changed totals are kept apart before all totals are written again
-
-
-def totals_before(spark: SparkSession, totals: str, key: str, batch_id: int) -> tuple[DataFrame | None, int]:
-    """Each key's total after the batches before ``batch_id``, and how many of them only wrote changes."""
-    whole, changed = os.path.join(totals, "whole"), os.path.join(totals, "changed")
-    start = [b for b in written_batches(spark, whole) if b < batch_id][-1:]
-    since = [b for b in written_batches(spark, changed) if b < batch_id and [b] > start]
-    versions = [(whole, b) for b in start] + [(changed, b) for b in since]
-    if not versions:
-        return None, 0
-    rows = reduce(DataFrame.unionByName, (spark.read.parquet(batch_path(base, b)).withColumn("version", F.lit(b))
-                                          for base, b in versions))
-    return rows.groupBy(key).agg(F.max_by("total", "version").alias("total")), len(since)
-
+from tallyworks.streaming.runner import write_batch
+from tallyworks.streaming.state import start_with_facts
 
-def running_sums_in_batch(batch: DataFrame, prepare: Callable[[DataFrame], DataFrame], key: str,
-                          order: list[str], value, out: str, output: str, totals: str,
-                          batch_id: int, columns: list[str]) -> None:
-    """One micro-batch: running sums in ``order`` continued from the earlier batches' totals.
 
-    Batch ``k`` writes the new totals of its own keys to ``totals/changed``
-    and, after COMPACT_AFTER such batches, those of all keys to
-    ``totals/whole``; it reads only what batches before ``k`` wrote.  Within
-    the batch a hot key is split over ranges of the first order column.
-    """
-    spark = batch.sparkSession
-    rows = prepare(batch).persist()
-    try:
-        if rows.isEmpty():
-            return
-        before, changes = totals_before(spark, totals, key, batch_id)
-        start = before.withColumnRenamed("total", "start") if before is not None else None
-        running = running_aggregate(rows, value, order=order, keys=[key], how="sum", out=out,
-                                    splits=order_splits(rows, order[0]), start=start)
-        write_batch(running.select(*columns), output, batch_id)
-        grown = rows.groupBy(key).agg(F.coalesce(F.sum(value), F.lit(0)).alias("total"))
-        if start is not None:
-            earlier = start.withColumnRenamed(key, "earlier_key")
-            grown = grown.join(earlier, F.col(key).eqNullSafe(F.col("earlier_key")), "left").select(
-                key, (F.col("total") + F.coalesce("start", F.lit(0))).alias("total"))
-        write_batch(grown, os.path.join(totals, "changed"), batch_id)
-        whole = os.path.join(totals, "whole")
-        if changes + 1 >= COMPACT_AFTER and batch_id not in written_batches(spark, whole):
-            write_batch(totals_before(spark, totals, key, batch_id + 1)[0], whole, batch_id)
-    finally:
-        rows.unpersist()
-
-
-def start_running_sums(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], key: str,
-                       order: list[str], value, out: str, columns: list[str], output: str, totals: str,
+def start_running_sums(records: DataFrame, key: str, order: list[str], value: str, out: str, output: str,
                        checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Emit every prepared record with its key's running sum, across micro-batches.
+    """Emit every record with its key's running sum of ``value``, across micro-batches.
 
-    Records must arrive in ``order`` across micro-batches (files landing in
-    order); replayed batches rewrite their own outputs and totals version.
+    A streaming aggregate keeps one total per key.  A micro-batch gets the
+    totals after it, takes off its own sums, and runs on from there; a hot key
+    is split over ranges of the first order column.  Records must arrive in
+    ``order`` across micro-batches (files landing in order).
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        running_sums_in_batch(batch, prepare, key, order, value, out, output, totals, batch_id, columns)
+    totals = records.groupBy(key).agg(F.sum(value).alias("total"))
+
+    def process(rows: DataFrame, facts: dict[str, DataFrame], batch_id: int) -> None:
+        own = rows.groupBy(F.col(key).alias("own_key")).agg(F.sum(value).alias("own"))
+        start = facts["totals"].join(own, F.col(key).eqNullSafe(F.col("own_key"))).select(
+            key, (F.col("total") - F.col("own")).alias("start"))
+        running = running_aggregate(rows, value, order=order, keys=[key], out=out, start=start,
+                                    splits=order_splits(rows, order[0]))
+        write_batch(running.withColumn(out, F.col(out).cast("long")), output, batch_id)
 
-    return start_query(stream.writeStream.foreachBatch(process), checkpoint, available_now, name)
+    return start_with_facts(records, {"totals": totals}, process, checkpoint, available_now, name)

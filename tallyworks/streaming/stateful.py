@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators import iterate
 from tallyworks.operators import reservations as rv
-from tallyworks.operators.prefix import order_splits
 from tallyworks.streaming.runner import start_query, write_batch, written_batches
+from tallyworks.streaming.state import copies_handed_out, first_copies, start_with_facts
 
 
 def start_countdown(starts: DataFrame, output: str, checkpoint: str, max_rounds: int = 10_000,
@@ -36,56 +36,34 @@ def start_countdown(starts: DataFrame, output: str, checkpoint: str, max_rounds:
     return start_query(starts.writeStream.foreachBatch(process), checkpoint, available_now, name)
 
 
-def _earlier_successes(spark, outcomes_dir: str, batch_id: int) -> DataFrame | None:
-    """Reservations made by batches before ``batch_id`` (partition-pruned on ``batch_id``)."""
-    if not [b for b in written_batches(spark, outcomes_dir) if b < batch_id]:
-        return None
-    return (spark.read.parquet(outcomes_dir)
-            .where((F.col("batch_id") < batch_id) & (F.col("state") == 1))
-            .select("book_id", "student_id", "request_time"))
-
-
-def carried_state(books: DataFrame, appointments: DataFrame, successes: DataFrame | None):
-    """Stock and held pairs after the given earlier reservations."""
-    held = rv.held_pairs(appointments.select("book_id", "student_id", "appoint_time"))
-    if successes is None:
-        return books, held
-    return rv.next_books(books, successes.withColumn("state", F.lit(1))), rv.next_appointments(
-        held, successes.withColumn("state", F.lit(1)))
-
-
 def start_reservations(requests: DataFrame, books: DataFrame, appointments: DataFrame, output: str,
                        checkpoint: str, available_now: bool = True,
                        name: str | None = None) -> StreamingQuery:
-    """Decide reservation requests batch by batch, carrying stock and held pairs.
-
-    Copies of a request are dropped by ``seq`` across batches with streaming
-    deduplication state.  Batch ``k`` decides its requests against the input
-    snapshots minus the reservations of batches before ``k`` (read from the
-    appended outcomes, so the carried state is bounded by the stock handed
-    out and nothing is rewritten per batch), and appends its outcomes to
-    ``output/outcomes``.  Since stock never rises and held pairs only grow,
-    deciding batch by batch gives the same outcomes as one batch over all
-    requests in ``seq`` order.  ``read_reservation_snapshots`` gives the
-    current books and appointments.
+    """Decide reservation requests batch by batch and append their outcomes to ``output/outcomes``.
+
+    The state keeps who got a copy of which book and which requests were seen,
+    so a batch reads nothing that earlier ones wrote, and a request's copies are
+    not decided again.  Requests must arrive in ``seq`` order across
+    micro-batches; the outcomes then equal those of one batch over all of them.
+    ``read_reservation_snapshots`` gives the current books and appointments.
     """
-    unique = requests.dropDuplicates(["seq"])
-    outcomes_dir = os.path.join(output, "outcomes")
+    requests = requests.select("seq", "book_id", "student_id", "request_time")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.select("seq", "book_id", "student_id", "request_time").persist()
-        try:
-            if batch.isEmpty():
-                return
-            stock, held = carried_state(books.select("book_id", "name", "number"), appointments,
-                                        _earlier_successes(spark, outcomes_dir, batch_id))
-            decided = rv.decide(stock, held, batch, seq_splits=order_splits(batch, "seq"))
-            write_batch(decided, outcomes_dir, batch_id)
-        finally:
-            batch.unpersist()
+    def process(rows: DataFrame, facts: dict[str, DataFrame], batch_id: int) -> None:
+        served = facts["copies"].where(F.col("seq").isNotNull()).select("seq", "number_after")
+        sold_out = facts["copies"].where(F.col("seq").isNull()).select("book_id", "sold_out")
+        state = (F.when(F.col("student_id").isNull(), F.lit(None))
+                 .when(F.col("number_after").isNotNull(), F.lit(1))
+                 .when(F.col("seq") > F.col("sold_out"), F.lit(0)).otherwise(F.lit(-1)))
+        decided = (rows.join(facts["new"], "seq").dropDuplicates(["seq"]).join(served, "seq", "left")
+                   .join(sold_out, "book_id", "left").withColumn("state", state.cast("int")))
+        write_batch(decided.select("seq", "book_id", "student_id", F.col("student_id").isNotNull().alias("success"), "state",
+                                   rv.state_label("state").alias("state_info"), "number_after", "request_time"),
+                    os.path.join(output, "outcomes"), batch_id)
 
-    return start_query(unique.writeStream.foreachBatch(process), checkpoint, available_now, name)
+    facts = {"new": first_copies(requests.select("seq"), "seq"),
+             "copies": copies_handed_out(requests, books, appointments)}
+    return start_with_facts(requests, facts, process, checkpoint, available_now, name)
 
 
 def read_outcomes(spark, output: str) -> DataFrame:
@@ -95,10 +73,12 @@ def read_outcomes(spark, output: str) -> DataFrame:
 
 def read_reservation_snapshots(spark, books: DataFrame, appointments: DataFrame, output: str):
     """The books and appointments after every batch decided so far."""
-    outcomes_dir = os.path.join(output, "outcomes")
-    done = written_batches(spark, outcomes_dir)
-    successes = _earlier_successes(spark, outcomes_dir, done[-1] + 1) if done else None
-    return carried_state(books.select("book_id", "name", "number"), appointments, successes)
+    books, held = books.select("book_id", "name", "number"), appointments.select("book_id", "student_id", "appoint_time")
+    outcomes = os.path.join(output, "outcomes")
+    if not written_batches(spark, outcomes):
+        return books, rv.held_pairs(held)
+    decided = spark.read.parquet(outcomes)
+    return rv.next_books(books, decided), rv.next_appointments(held, decided)
 
 
 def start_feedback_loop(starts: DataFrame, step: Callable[[Column], Column], feeds_back: Callable[[Column], Column],

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.functions.text import space_tokens, words
 from tallyworks.operators.words import word_occurrences
 from tallyworks.streaming.running import start_running_sums
-from tallyworks.streaming.runner import read_batches, start_query, write_batch
+from tallyworks.streaming.runner import read_batches, stamp_processing_time, start_query, write_batch
 
 
 def start_word_count(lines: DataFrame, changes: str, checkpoint: str, available_now: bool = True,
@@ -34,20 +34,13 @@ def latest_counts(spark: SparkSession, changes: str, key: str = "word") -> DataF
             .agg(F.max_by("count", "batch_id").alias("count")))
 
 
-def start_running_word_totals(lines: DataFrame, output: str, totals: str, checkpoint: str,
-                              available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Emit every word occurrence with that word's running total.
-
-    Each micro-batch numbers its occurrences per word in (line_id, position)
-    order, split over ranges of line_id so a hot word is spread over tasks,
-    and adds the word's total from earlier batches (see ``start_running_sums``).
-    """
-    return start_running_sums(
-        lines, lambda batch: word_occurrences(batch.select("line_id", "value")), "word",
-        ["line_id", "position"], F.lit(1).cast("long"), "running_count",
-        ["line_id", F.col("position").cast("int").alias("position"), "word",
-         F.col("running_count").cast("long").alias("running_count")],
-        output, totals, checkpoint, available_now, name)
+def start_running_word_totals(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+                              name: str | None = None) -> StreamingQuery:
+    """Emit every word occurrence with that word's running total, in (line_id, position) order."""
+    occurrences = word_occurrences(lines.select("line_id", "value")).select(
+        "line_id", F.col("position").cast("int").alias("position"), "word", F.lit(1).cast("long").alias("one"))
+    return start_running_sums(occurrences, "word", ["line_id", "position"], "one", "running_count", output, checkpoint,
+                              available_now, name)
 
 
 def start_processing_time_token_count(lines: DataFrame, changes: str, checkpoint: str,
@@ -56,9 +49,10 @@ def start_processing_time_token_count(lines: DataFrame, changes: str, checkpoint
     """Count space-separated tokens per processing-time window; write changed counts per batch.
 
     Rows are stamped with the micro-batch's processing time, so the window
-    of a line is the window of the batch that read it.
+    of a line is the window of the batch that read it.  Closed windows leave
+    the state.
     """
-    stamped = lines.select(F.current_timestamp().alias("processed_at"), space_tokens("value").alias("tokens"))
+    stamped = stamp_processing_time(lines.select(space_tokens("value").alias("tokens")))
     counts = (stamped.select("processed_at", F.explode("tokens").alias("token"))
               .groupBy(F.window("processed_at", duration).alias("w"), "token")
               .agg(F.count(F.lit(1)).alias("count"))

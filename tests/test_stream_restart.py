@@ -1,6 +1,7 @@
 """Streams over landing folders: several micro-batches, copies across batches, restarts."""
 
 import os
+import random
 
 import pandas as pd
 import pyarrow as pa
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyworks.operators import reservations as rv
 from tallyworks.operators.iterate import countdown_rounds
 from tallyworks.operators.words import running_word_total, word_count
-from tallyworks.streaming import feeds, running, stateful, words
-from tallyworks.streaming.runner import read_batches, run_available, written_batches
+from tallyworks.streaming import feeds, runner, stateful, words
+from tallyworks.streaming.runner import read_batches, run_available
 from tallyworks.streaming.sources import read_stream
 from tests.oracle import assert_same_rows, spark_rows
 
@@ -52,32 +53,19 @@ def test_word_count_survives_restart(spark, scratch):
 
 
 def test_running_totals_survive_restart(spark, scratch):
-    landing, out, totals, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "totals", "ckpt"))
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
     batches = _line_batches()
     for i, b in enumerate(batches[:3]):
         _land(landing, f"f{i}", b, LINE_SCHEMA, 1_700_000_000 + i)
-    run_available(words.start_running_word_totals(_stream_lines(spark, landing), out, totals, ckpt))
+    run_available(words.start_running_word_totals(_stream_lines(spark, landing), out, ckpt))
     _land(landing, "f3", batches[3], LINE_SCHEMA, 1_700_000_003)
-    run_available(words.start_running_word_totals(_stream_lines(spark, landing), out, totals, ckpt))
-    got = read_batches(spark, out).drop("batch_id")
+    run_available(words.start_running_word_totals(_stream_lines(spark, landing), out, ckpt))
+    got = read_batches(spark, out).select("line_id", "position", "word", "running_count")
     expected = running_word_total(spark.createDataFrame(pd.concat(batches)))
     assert_same_rows(spark_rows(got), spark_rows(expected))
     assert read_batches(spark, out).select("batch_id").distinct().count() == 4
 
 
-def test_running_totals_write_changes_and_compact(spark, scratch, monkeypatch):
-    monkeypatch.setattr(running, "COMPACT_AFTER", 2)
-    landing, out, totals, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "totals", "ckpt"))
-    # Made-up lines, one file and micro-batch each.
-    for i, line in enumerate(["a b", "b", "a a", "", "c a"]):
-        _land(landing, f"f{i}", pd.DataFrame({"line_id": [i], "value": [line]}), LINE_SCHEMA, 1_700_000_000 + i)
-    run_available(words.start_running_word_totals(_stream_lines(spark, landing), out, totals, ckpt))
-    version = lambda kind, batch: {r.word: r.total for r in spark.read.parquet(f"{totals}/{kind}/batch_id={batch}").collect()}
-    assert [version("changed", b) for b in (0, 1, 2, 4)] == [{"a": 1, "b": 1}, {"b": 2}, {"a": 3}, {"c": 1, "a": 4}]
-    assert written_batches(spark, f"{totals}/whole") == [1, 4]
-    assert version("whole", 4) == {"a": 4, "b": 2, "c": 1}
-
-
 EDIT_SCHEMA = pa.schema([("edit_id", pa.int64()), ("user", pa.string()), ("byte_diff", pa.int32())])
 
 
@@ -200,7 +188,7 @@ def test_exact_event_windows_follow_the_record_rule_across_batches(spark, scratc
 
 
 def test_running_user_bytes_across_batches(spark, scratch):
-    landing, out, totals, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "totals", "ckpt"))
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
     frames = [pd.DataFrame({"edit_id": [1, 2, 3], "user": ["hot", "a", "hot"], "byte_diff": [5, -3, 7]}),
               pd.DataFrame({"edit_id": [3, 4, 5], "user": ["hot", "hot", "a"], "byte_diff": [7, None, 2]}),
               pd.DataFrame({"edit_id": [6, 7], "user": ["hot", "a "], "byte_diff": [-10, 1]})]
@@ -209,9 +197,9 @@ def test_running_user_bytes_across_batches(spark, scratch):
         if i == 1:
             stream = read_stream(spark, landing, schema="edit_id long, user string, byte_diff int",
                                  max_files_per_trigger=1)
-            run_available(feeds.start_running_user_bytes(stream, out, totals, ckpt))
+            run_available(feeds.start_running_user_bytes(stream, out, ckpt))
     stream = read_stream(spark, landing, schema="edit_id long, user string, byte_diff int", max_files_per_trigger=1)
-    run_available(feeds.start_running_user_bytes(stream, out, totals, ckpt))
+    run_available(feeds.start_running_user_bytes(stream, out, ckpt))
     got = {r.edit_id: r.running_bytes for r in read_batches(spark, out).collect()}
     assert got == {1: 5, 2: -3, 3: 12, 5: -1, 6: 2, 7: 1}
 
@@ -229,3 +217,68 @@ def test_processing_time_user_bytes_count_copies_once(spark, scratch):
     for (user, _), b in per_user.items():
         totals[user] = totals.get(user, 0) + b
     assert totals == {"u": 12}
+
+
+def _stored(spark, checkpoint, operator=0, **options):
+    """Rows of a stopped query's state."""
+    return spark.read.format("statestore").option("operatorId", operator).options(**options).load(checkpoint)
+
+
+def test_closed_processing_time_windows_leave_the_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(runner, "CLOCK_SLACK", "0 seconds")
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    for i in range(3):  # made-up lines whose tokens differ, one file for each run
+        _land(landing, f"f{i}", pd.DataFrame({"line_id": [i], "value": [f"a{i} b{i}"]}), LINE_SCHEMA, 1_700_000_000 + i)
+        run_available(words.start_processing_time_token_count(_stream_lines(spark, landing), out, ckpt, duration="1 second"))
+        kept = {row.key.token for row in _stored(spark, ckpt).select("key").collect()}
+        assert not kept - {f"a{i}", f"b{i}"}
+    tokens = read_batches(spark, out).groupBy("token").agg(F.max("count").alias("n")).collect()
+    assert {row.token: row.n for row in tokens} == {f"{letter}{i}": 1 for letter in "ab" for i in range(3)}
+
+
+def test_a_million_seen_ids_fit_the_stated_state(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    # A tenth of the ids, at random: gaps compress worst.
+    ids = pd.DataFrame({"edit_id": random.Random(1).sample(range(10_000_000), 1_000_000), "user": "u", "byte_diff": 1})
+    _land(landing, "a", ids, EDIT_SCHEMA, 1)
+    _land(landing, "b", ids.tail(3), EDIT_SCHEMA, 2)
+    stream = read_stream(spark, landing, schema="edit_id long, user string, byte_diff int", max_files_per_trigger=1)
+    run_available(feeds.start_edit_ingest(stream, out, ckpt))
+    assert read_batches(spark, out).count() == len(ids)
+    state = _stored(spark, ckpt, stateVarName="seen").select(F.sum(F.octet_length("value.bits")), F.count("*")).first()
+    assert state[0] < 1_000_000 and state[1] == -(-10_000_000 // 65_536)
+
+
+def test_reservations_equal_one_request_at_a_time(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    pick = random.Random(4)
+    stock = {1: 25, 2: 3, 3: 0, 4: -2, 5: 400}
+    held = {(1, student) for student in range(10)} | {(2, 7)}
+    # Made-up requests: book 1 is asked for most, few students ask again and again, some books and students are unknown.
+    requests = [(seq, pick.choice([1, 1, 1, 1, 2, 3, 4, 5, 9]), pick.choice([*range(60), None])) for seq in range(900)]
+    left, have, expected = dict(stock), set(held), {}
+    for seq, book, student in requests:
+        if student is None:
+            expected[seq] = None, None
+        elif left.get(book, 0) <= 0:
+            expected[seq] = 0, None
+        elif (book, student) in have:
+            expected[seq] = -1, None
+        else:
+            have.add((book, student))
+            left[book] -= 1
+            expected[seq] = 1, left[book]
+    ts = pd.Timestamp("2024-01-08", tz="UTC")
+    for i, start in enumerate(range(0, 900, 300)):  # each file repeats some requests of the file before it
+        chunk = requests[max(0, start - 40): start + 300]
+        frame = pd.DataFrame(chunk, columns=["seq", "book_id", "student_id"]).assign(request_time=ts)
+        _land(landing, f"r{i}", frame.astype({"student_id": "Int64"}), REQUEST_SCHEMA, 100 + i)
+    books = spark.createDataFrame([(book, "", n) for book, n in stock.items()], "book_id long, name string, number int")
+    pairs = spark.createDataFrame([(*pair, ts.to_pydatetime()) for pair in held],
+                                  "book_id long, student_id long, appoint_time timestamp")
+    stream = read_stream(spark, landing, schema="seq long, book_id long, student_id long, request_time timestamp",
+                         max_files_per_trigger=1)
+    run_available(stateful.start_reservations(stream, books, pairs, out, ckpt))
+    rows = stateful.read_outcomes(spark, out).collect()
+    assert len(rows) == 900
+    assert {row.seq: (row.state, row.number_after) for row in rows} == expected
