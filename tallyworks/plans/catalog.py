@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import catalog as cat
 from tallyworks.session import run_dir
-from tallyworks.sinks.tables import ensure_database, swap_content
+from tallyworks.sinks.tables import ensure_database, replace_table
 from tallyworks.sources.tables import read_table
 
 
@@ -116,7 +116,7 @@ def load_snapshots(snapshots: dict[str, DataFrame], database: str, output: str,
         cat.broken_rows(typed, key, rules).write.parquet(aside)
         broken = spark.read.parquet(aside).count()
         if not broken:
-            swap_content(typed, f"{database}.{table}", os.path.join(output, "loaded", table))
+            replace_table(typed, f"{database}.{table}")
         report.append((table, typed.count(), broken, not broken))
     refused = [table for table, _, _, loaded in report if not loaded]
     if fail and refused:

@@ -1,30 +1,24 @@
-"""A per-row side effect over the text lines, tallied with accumulators."""
+"""A caller's side effect for each of the text lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyworks.operators.side_effects import foreach_row
 from tallyworks.sources.tables import read_table
 
 
-def foreach_row_side_effect(spark: SparkSession, tables: str) -> DataFrame:
-    """Run a side effect for every text line on the executors and report what it saw.
-
-    The effect adds each line to two accumulators (lines and characters);
-    Spark applies accumulator updates of an action once per successful task,
-    so retried tasks do not double count.
-    """
-    sc = spark.sparkContext
-    lines_seen = sc.accumulator(0)
-    chars_seen = sc.accumulator(0)
+def measure(row: Row) -> tuple[int, int]:
+    """One line and its characters."""
+    return 1, len(row.value or "")
 
-    def effect(row):
-        lines_seen.add(1)
-        chars_seen.add(len(row["value"]) if row["value"] is not None else 0)
 
-    foreach_row(read_table(spark, tables, "text_lines", "value"), effect)
-    return spark.createDataFrame([(lines_seen.value, chars_seen.value)], "lines bigint, chars bigint")
+def foreach_row_side_effect(spark: SparkSession, tables: str, effect: Callable[[Row], tuple] = measure,
+                            sums: str = "lines long, chars long") -> DataFrame:
+    """Run ``effect`` for every text line (line_id, value) on the executors; return the sums of what it reports."""
+    return foreach_row(read_table(spark, tables, "text_lines", "line_id", "value"), effect, sums)
 
 
 FOREACH_ROW_SIDE_EFFECT_SQL = "SELECT count(*) AS lines, sum(length(value)) AS chars FROM text_lines"

@@ -46,8 +46,8 @@ def postal_area_table(spark: SparkSession, tables: str, table: str = "postal.are
 
     Malformed lines and the population statistics are written under
     ``output``; the parsed rows are registered as a view, the areas above
-    40,000 are selected through it, and the managed table is dropped and
-    recreated from the view.  Returns the table read back.
+    40,000 are selected through it, and the managed table is replaced from the
+    view.  Returns this version of the table, which later runs leave readable.
     """
     base = output or run_dir(spark, "postal")
     lines = _zip_lines(spark, tables)
@@ -62,7 +62,7 @@ def postal_area_table(spark: SparkSession, tables: str, table: str = "postal.are
     spark.sql(f"SELECT city, pop, state, _id FROM {view} WHERE pop > :threshold",
               args={"threshold": 40000}).write.mode("overwrite").parquet(os.path.join(base, "over_40000"))
     if "." in table:
-        ensure_database(spark, table.split(".")[0], os.path.join(base, "warehouse"))
+        ensure_database(spark, table.split(".")[0])
     return replace_table(spark.table(view), table).select(*postal.AREA_COLUMNS)
 
 

@@ -32,10 +32,10 @@ LOCAL_SETTINGS = {
 
 
 def build_local_session(master: str = "local[8]", shuffle_partitions: int = 8,
-                        app_name: str = "tallyworks") -> SparkSession:
-    """A local session with the settings the library is tuned for."""
+                        app_name: str = "tallyworks", settings: dict[str, str] | None = None) -> SparkSession:
+    """A local session with the settings the library is tuned for, and the caller's own ``settings``."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in LOCAL_SETTINGS.items():
+    for key, value in (LOCAL_SETTINGS | (settings or {})).items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")

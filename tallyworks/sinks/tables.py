@@ -1,7 +1,9 @@
-"""Catalog tables: replace a managed table from a DataFrame or a view."""
+"""Catalog tables whose content is replaced while others read them."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,19 +13,30 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
 
 
-def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Drop managed table ``name`` if present and recreate it from ``df``; return it read back."""
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.format(fmt).mode("overwrite").saveAsTable(name)
-    return spark.table(name)
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in df.schema]
 
 
-def swap_content(df: DataFrame, name: str, folder: str) -> None:
-    """Write ``df`` to the new folder ``folder``, then point table ``name`` at it.
+def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """Make ``df`` the content of managed table ``name``, and return that version of it.
 
-    Readers see the old content until the new one is complete.
+    Every version is written to a new folder beside the table, in the folder of
+    its database, and the table is switched to it once it is complete.  Versions
+    read earlier stay readable, and a write that fails changes nothing.  A table
+    with other columns is dropped and created anew.  Old versions are kept until
+    someone removes their folders.
     """
-    df.write.parquet(folder)
-    df.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
-    df.sparkSession.catalog.refreshTable(name)
+    spark = df.sparkSession
+    database, table = name.split(".") if "." in name else (spark.catalog.currentDatabase(), name)
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    folder = f"{root}/{table}.versions/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(folder)
+    version = spark.read.format(fmt).load(folder)
+    if spark.catalog.tableExists(name) and _columns(spark.table(name)) != _columns(version):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}.dropped'")  # dropping a managed table deletes its folder
+        spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, source=fmt, schema=version.schema)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+    return version

@@ -2,9 +2,9 @@
 
 Each line is one string column followed by a line feed, bytes unchanged, with
 no header and no quoting.  Encoding (and compression) runs in parallel on the
-executors.  Joining parts into one file at an exact path is the only serial
-step; on HDFS it is a metadata-only ``concat``, elsewhere a byte copy in part
-order through the Hadoop ``FileSystem`` API.
+executors.  Parts become one file at an exact path by a metadata-only ``concat``
+on HDFS, and by tasks that each write their own range of it on a shared file
+system.  Only on stores that can do neither is it a serial copy in part order.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import gzip
 import io
 import math
 import re
+import shutil
 import uuid
 from dataclasses import dataclass
 
@@ -135,12 +136,13 @@ def write_single_file(df: DataFrame, path: str, order_by: str, compression: str
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
     partial_path = jvm.org.apache.hadoop.fs.Path(partial)
     pieces = _part_paths(fs, staging_path)
-    members = []
+    members, filled = [], []
     offset = 0
     for piece in pieces:
         length = fs.getFileStatus(piece).getLen()
         if length:
             members.append((offset, length))
+            filled.append(piece)
         offset += length
     if pieces and fs.getScheme() == "hdfs":  # joins the parts' blocks without copying them
         first, rest = pieces[0], pieces[1:]
@@ -148,6 +150,9 @@ def write_single_file(df: DataFrame, path: str, order_by: str, compression: str
             fs.concat(first, _java_path_array(jvm, rest))
         if not fs.rename(first, partial_path):
             raise IOError(f"could not move the joined parts to {partial}; {path} is unchanged")
+    elif fs.getScheme() == "file":
+        _join_in_place(spark, [(_local(piece.toString()), offset) for piece, (offset, _) in zip(filled, members)],
+                       _local(partial))
     else:
         out = fs.create(partial_path, True)
         try:
@@ -159,14 +164,42 @@ def write_single_file(df: DataFrame, path: str, order_by: str, compression: str
                     stream.close()
         finally:
             out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(partial_path, target):
-        raise IOError(f"could not move the finished export into {path}")
+    _replace(spark, partial_path, target)
     fs.delete(staging_path, True)
     return SingleFile(path, tuple(members))
 
 
+def _local(path: str) -> str:
+    return path.removeprefix("file:").replace("//", "/")
+
+
+def _join_in_place(spark: SparkSession, parts: list[tuple[str, int]], path: str) -> None:
+    """Let every task copy its own parts to their places in the new file ``path`` on a shared file system."""
+    def copy(batches):
+        for batch in batches:
+            for part, offset in zip(batch["part"], batch["offset"]):
+                with open(part, "rb") as source, open(path, "r+b") as out:
+                    out.seek(offset)
+                    shutil.copyfileobj(source, out, 1 << 20)
+            yield batch[["offset"]]
+
+    with open(path, "xb"):
+        pass
+    if parts:
+        spark.createDataFrame(parts, "part string, offset long").repartition(len(parts), "offset").mapInPandas(
+            copy, "offset long").write.format("noop").mode("overwrite").save()
+
+
+def _replace(spark: SparkSession, new, target) -> None:
+    """Move the finished file ``new`` over ``target``; if that fails, ``target`` keeps what it held."""
+    jvm = spark.sparkContext._jvm
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(new.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(context.makeQualified(new), context.makeQualified(target), options)
+
+
 def _java_path_array(jvm, paths):
     arr = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Path, len(paths))
     for i, p in enumerate(paths):
