@@ -49,7 +49,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  share is the
     part of the item's words that stand at their places in the document, at the
-    best place or over all places where PIECES tell a piece of the item;
+    best place or over all places where PIECES tell a piece of the item; a word
+    that is quoted twice counts once.
     first_word is where the item would begin (negative if its start is missing).
     Items shorter than SPAN words count only if all their words are there.  Rows
     with a null id or text, and items without words, match nothing.  Repeated
@@ -75,10 +76,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
         F.array_contains("equal", start + at) for at in mask[1:])) for mask in PIECES)))
     return aligned.select("doc_id", "item_id", "first_word", F.size("item").alias("words"), equal.alias("equal")).select(
         "doc_id", "item_id", "first_word", "words", F.size("equal").alias("same"),
-        ((F.size("equal") >= len(PIECES[0])) & piece).alias("piece")).distinct().groupBy(
+        F.when((F.size("equal") >= len(PIECES[0])) & piece, F.col("equal")).alias("piece")).distinct().groupBy(
         "doc_id", "item_id").agg(
         F.max("words").cast("long").alias("words"),
-        F.least(F.lit(1.0), F.greatest(F.max("same"), F.sum(F.when(F.col("piece"), F.col("same")))) / F.max("words")).alias("share"),
+        F.least(F.lit(1.0), F.greatest(F.max("same"), F.size(F.array_distinct(
+            F.flatten(F.collect_set("piece"))))) / F.max("words")).alias("share"),
         F.max_by("first_word", F.struct("same", -F.col("first_word"))).cast("long").alias("first_word")).where(
         F.col("share") >= F.when(F.col("words") < SPAN, 1.0).otherwise(least_share))
 
@@ -89,7 +91,12 @@ def leaked_items(spark: SparkSession, tables: str) -> DataFrame:
                       read_table(spark, tables, "benchmark", "item_id", "text"))
 
 
-def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, tables, "benchmark", "item_id", "text")).select("doc_id").distinct()
+def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str, least_words: int = SPAN) -> DataFrame:
+    """The documents that hold no benchmark item of ``least_words`` words or more.
+
+    Shorter items, such as the answer "yes", tell no passage.  Documents without
+    an id or a text are kept; of those that share an id all go if one has to.
+    """
+    leaks = find_leaks(docs, read_table(spark, tables, "benchmark", "item_id", "text")).where(
+        F.col("words") >= least_words).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

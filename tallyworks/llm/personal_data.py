@@ -164,18 +164,28 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents with each piece of personal data replaced by its kind in brackets; n_chars follows the text."""
-    found = find_personal_data(docs).where(F.size("found") > 0).groupBy("doc_id").agg(F.first("found").alias("found"))
+    """The documents with each piece of personal data replaced by its kind in brackets; n_chars follows the text.
+
+    Places are looked up by the text itself, so rows without an id, or that share
+    one, are masked like any others.  Null texts stay null.
+    """
+    digest = F.unhex(F.sha2(F.col("text"), 256))
+    found = find_personal_data(docs.select(digest.alias("doc_id"), "text")).where(F.size("found") > 0).groupBy("doc_id").agg(
+        F.first("found").alias("places"))
+    text = F.col("doc.text")
 
     def put(state: Column, span: Column) -> Column:
         name = F.element_at(F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS)), span["kind"] + 1)
-        before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
+        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         return F.when(span["start"] < state["at"], F.struct(
             F.greatest(state["at"], span["end"]).alias("at"), state["text"].alias("text"))).otherwise(
             F.struct(span["end"].alias("at"), F.concat(state["text"], before, name).alias("text")))
 
-    masked = F.aggregate(F.array_sort("found"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), put,
-                         lambda state: F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(masked)
-    return docs.join(found, "doc_id", "left").withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    masked = F.aggregate(F.array_sort("places"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), put,
+                         lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))))
+    return docs.select(digest.alias("digest"), F.struct(*(docs[name] for name in docs.columns)).alias("doc")).join(
+        found, F.col("digest") == F.col("doc_id"), "left").select(
+        "doc", F.when(F.col("places").isNull(), text).otherwise(masked).alias("masked")).select(*(
+            {"text": F.col("masked").alias("text"),
+             "n_chars": F.length("masked").cast(dict(docs.dtypes).get("n_chars", "long")).alias("n_chars")}.get(
+                name, F.col("doc")[name].alias(name)) for name in docs.columns))
