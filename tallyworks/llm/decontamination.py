@@ -33,14 +33,18 @@ def word_hashes(text: str | Column) -> Column:
     text = F.lower(text)
     spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
     words = F.split(spaced, r"[^\p{L}\p{N}]+")
-    return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
+    return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
+
+
+def _seed(number: int, words: list[Column]) -> Column:
+    """One number from the hashes of a mask's words, shifted apart; null if one is missing."""
+    return reduce(Column.bitwiseXOR, (F.shiftleft(word, 3 * at) for at, word in enumerate(words)), F.lit(number).cast("long"))
 
 
 def _seeds(rows: DataFrame, key: str, place: str, masks: list[tuple[int, ...]]) -> DataFrame:
     """``key``, ``place`` and seed of every mask at every place of the words of ``rows``; null where a mask does not fit."""
     starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))
-    masked = F.array(*(F.when(F.col(place) + mask[-1] < F.size("words"), F.xxhash64(
-        F.lit(number), *(F.get("words", F.col(place) + at) for at in mask))) for number, mask in enumerate(masks)))
+    masked = F.array(*(_seed(number, [F.get("words", F.col(place) + at) for at in mask]) for number, mask in enumerate(masks)))
     return rows.select(key, "words", F.explode(starts).alias(place)).select(key, place, F.explode(masked).alias("seed"))
 
 
@@ -63,7 +67,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     item_seeds = _seeds(items.where(F.size("words") > 2), "item_id", "item_at", list(MASKS))
     for number, size in enumerate(tiny, len(MASKS)):
         item_seeds = item_seeds.union(items.where(F.size("words") == size).select(
-            "item_id", F.lit(0), F.xxhash64(F.lit(number), *(F.get("words", F.lit(at)) for at in range(size)))))
+            "item_id", F.lit(0), _seed(number, [F.get("words", F.lit(at)) for at in range(size)])))
     hits = _seeds(texts.select("doc_id", word_hashes("text").alias("words")), "doc_id", "at", masks).join(
         item_seeds, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
     places = hits.join(items.withColumnRenamed("words", "item"), "item_id").groupBy("doc_id").agg(
