@@ -3,9 +3,13 @@
 The incidence of documents and word 5-grams is cut into column blocks by the
 n-gram's hash.  A block finds the n-grams that more than one text holds; only
 those can count towards an overlap.  Texts whose shared n-grams fall below the
-bound that their size sets are discarded.  The rest are gathered into clusters
-by their rarest shared n-grams, and each cluster's overlap counts are
-accumulated block by block.  Equal texts are one row of the matrix throughout.
+bound that their size sets are discarded.  Of the rest, two texts can only link
+if they hold one of their rarest shared n-grams in common.  Texts that such
+n-grams join form a cluster, whose overlap counts are accumulated together.
+Where an n-gram joins few texts but chains of them join many, as in texts put
+together from stock sentences, the texts of each n-gram are compared instead, so
+the work follows the pairs that can link.  Equal texts are one row of the matrix
+throughout.
 """
 
 from __future__ import annotations
@@ -112,54 +116,95 @@ def _rarest_keys(percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for key, n, grams, texts in zip(batch["set_key"], batch["n"], batch["grams"], batch["texts"]):
+            for key, n, docs, grams, texts in batch[["set_key", "n", "docs", "grams", "texts"]].itertuples(index=False):
                 grams = np.frombuffer(b"".join(grams), np.int64)
                 texts = np.frombuffer(b"".join(texts), np.int64)
                 grams, at = np.unique(grams, return_index=True)
                 need = int(_needed(np.int64(n), percent))
                 if len(grams) >= need:
                     rare = np.lexsort((grams, texts[at]))[: len(grams) - need + 1]
-                    out.append((key, n, grams.tobytes(), grams[rare]))
-            yield pd.DataFrame(out, columns=["set_key", "n", "grams", "rare"])
+                    out.append((key, n, docs, grams.tobytes(), grams[rare]))
+            yield pd.DataFrame(out, columns=["set_key", "n", "docs", "grams", "rare"])
     return run
 
 
+def _overlaps(cells: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each row of a sparse matrix, given by the columns it holds: how many it has in common with every row."""
+    lengths = np.array([len(row) for row in cells])
+    _, columns = np.unique(np.concatenate(cells), return_inverse=True)
+    rows = np.repeat(np.arange(len(cells)), lengths)[np.argsort(columns, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(columns))])
+    ends = np.cumsum(lengths)
+    for length, end in zip(lengths, ends):
+        held = [rows[starts[c]: starts[c + 1]] for c in columns[end - length: end]]
+        yield np.bincount(np.concatenate(held), minlength=len(cells)) if held else np.zeros(len(cells), np.int64)
+
+
 def _links_of_chunks(percent: int):
-    """Overlap counts of one pair of chunks; returns links enough to join all texts that are linked."""
-    def run(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.drop_duplicates("set_key").sort_values("set_key")
-        keys, sizes = part["set_key"].to_numpy(), part["n"].to_numpy()
-        chunks = part["chunk"].to_numpy()
-        cells = [np.frombuffer(x, np.int64) for x in part["grams"]]
-        lengths = np.array([len(x) for x in cells])
-        _, columns = np.unique(np.concatenate(cells), return_inverse=True)
-        rows = np.repeat(np.arange(len(keys)), lengths)
-        by_column = rows[np.argsort(columns, kind="stable")]
-        starts = np.concatenate([[0], np.cumsum(np.bincount(columns))])
-        ends = np.cumsum(lengths)
-        group = np.arange(len(keys))
-        out = []
-        for i in range(len(keys)):
-            own = columns[ends[i] - lengths[i]: ends[i]]
-            overlap = np.bincount(np.concatenate([by_column[starts[c]: starts[c + 1]] for c in own]),
-                                  minlength=len(keys))
+    """Overlap counts of pairs of chunks, as links enough to join all texts that are linked.
+
+    A link of a text to itself tells how many documents of the other chunk it links with.
+    """
+    def compare(part: pd.DataFrame) -> Iterator[tuple]:
+        keys, sizes, docs, chunks = (part[name].to_numpy() for name in ("set_key", "n", "docs", "chunk"))
+        this, across = part["group"].iat[0], part["across"].iat[0]
+        met = [row[row < this] for row in part["lists"]]  # a pair that meets in several groups counts in the first
+        before = _overlaps(met) if any(map(len, met)) else None
+        joined = np.arange(len(keys))
+        for i, overlap in enumerate(_overlaps([np.frombuffer(row, np.int64) for row in part["grams"]])):
             linked = 100 * overlap >= percent * (sizes + sizes[i] - overlap)
-            if part["across"].iat[0]:
+            linked[i] = False
+            if across:
                 linked &= chunks != chunks[i]
-            for other in np.unique(group[linked & (group != group[i])]):
-                j = int(np.flatnonzero(linked & (group == other))[0])
-                out.append((keys[i], keys[j]))
-                group[group == other] = group[i]
-        return pd.DataFrame(out, columns=["a", "b"])
+            if before is not None:
+                linked &= next(before) == 0
+            if not linked.any():
+                continue
+            yield keys[i], keys[i], docs[linked].sum()
+            for other in np.unique(joined[linked & (joined != joined[i])]):
+                yield keys[i], keys[np.flatnonzero(linked & (joined == other))[0]], 0
+                joined[joined == other] = joined[i]
+
+    def run(task: pd.DataFrame) -> pd.DataFrame:
+        links = [link for _, part in task.groupby(["group", "i", "j"], sort=False) for link in compare(part)]
+        return pd.DataFrame(links, columns=["a", "b", "links"])
     return run
 
 
+def _groups_to_compare(rows: DataFrame, folder: str) -> DataFrame:
+    """(set_key, group, lists): which texts of ``rows`` (set_key, rare) to compare with each other.
+
+    A group is a cluster, or, in a large cluster where that means fewer pairs,
+    the texts that hold the same rare n-gram.  N-grams with the same texts are one
+    group; ``lists`` has all such groups of a text, and is empty for a cluster.
+    """
+    spark = rows.sparkSession
+    rare = rows.select("set_key", F.explode("rare").alias("gram"))
+    holders = rare.groupBy("gram").agg(F.count("*").alias("texts"), F.min("set_key").alias("head"),
+                                       F.bit_xor(F.xxhash64("set_key")).alias("mark")).where("texts > 1")
+    rare.join(holders, "gram").select("set_key", "head", "texts", F.xxhash64("texts", "head", "mark").alias("list")
+                                      ).distinct().write.parquet(f"{folder}/lists")
+    lists = spark.read.parquet(f"{folder}/lists")
+    clusters = components(lists.select(F.col("set_key").alias("a"), F.col("head").alias("b"))).withColumnRenamed("node", "set_key")
+    large = clusters.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > CHUNK_TEXTS)
+    chained = lists.join(clusters, "set_key").join(large, "component").groupBy("component").agg(
+        F.sum(F.col("texts").cast("double")).alias("pairs"), F.first("size").cast("double").alias("size")).where(
+        "pairs < size * size").select("component")
+    apart = lists.join(clusters.join(chained, "component", "left_semi"), "set_key").groupBy("set_key").agg(
+        F.sort_array(F.collect_set("list")).alias("lists"))
+    clusters.join(chained, "component", "left_anti").select(
+        "set_key", F.col("component").alias("group"), F.array().cast("array<long>").alias("lists")).unionByName(
+        apart.select("set_key", F.explode("lists").alias("group"), "lists")).write.parquet(f"{folder}/groups")
+    return spark.read.parquet(f"{folder}/groups")
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, n_shingles, component_id, n_links) for every row of ``docs`` (doc_id, text).
 
     Two texts link when their sets of ``width``-word shingles have a Jaccard
     similarity of at least ``percent`` %.  component_id is the smallest doc_id
-    that links lead to.  Texts that are null or without words are alone.  A
+    that links lead to, n_links the number of other rows that the row links with.
+    Texts that are null or without words are alone.  A
     repeated row gives a row each time; rows with a null doc_id are compared
     like others and get the group's smallest id, null if it has none.  Sets are
     told apart by 64-bit hashes.
@@ -181,35 +226,42 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> Data
     blocks = 12 + int(totals[0] // BLOCK_CELLS)
     shared = texts.mapInArrow(_deal(width, common, blocks), "block int, grams binary, owners binary").groupBy(
         "block").applyInPandas(_shared_in_block, "set_key long, grams binary, texts binary")
-    sizes = sets.groupBy("set_key").agg(F.first("n").alias("n"))
+    sizes = sets.groupBy("set_key").agg(F.first("n").alias("n"), F.count("*").alias("docs"))
     held = shared.groupBy("set_key").agg(
         F.sum(F.length("grams") / 8).alias("held"), F.collect_list("grams").alias("grams"),
         F.collect_list("texts").alias("texts"))
     held.join(sizes, "set_key").where(F.col("held") * 100 >= F.col("n") * percent).select(
-        "set_key", "n", "grams", "texts").mapInPandas(
-        _rarest_keys(percent), "set_key long, n long, grams binary, rare array<long>").write.parquet(f"{folder}/rows")
+        "set_key", "n", "docs", "grams", "texts").mapInPandas(
+        _rarest_keys(percent), "set_key long, n long, docs long, grams binary, rare array<long>").write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 
-    rare = rows.select("set_key", F.explode("rare").alias("gram"))
-    heads = rare.groupBy("gram").agg(F.min("set_key").alias("head"), F.max("set_key").alias("last")).where("head != last")
-    clusters = components(rare.join(heads, "gram").select(F.col("set_key").alias("a"), F.col("head").alias("b")).distinct())
-    chunks = clusters.groupBy("component").agg(F.ceil(F.count("*") / CHUNK_TEXTS).cast("int").alias("chunks"))
-    members = rows.select("set_key", "n", "grams").join(clusters, F.col("set_key") == F.col("node")).join(
-        chunks, "component").withColumn("chunk", F.pmod(F.xxhash64("set_key"), "chunks").cast("int"))
+    groups = _groups_to_compare(rows, folder)
+    chunks = groups.groupBy("group").agg(F.ceil(F.count("*") / CHUNK_TEXTS).cast("int").alias("chunks"))
+    members = rows.select("set_key", "n", "docs", "grams").join(groups, "set_key").join(
+        chunks, "group").withColumn("chunk", F.pmod(F.xxhash64("set_key"), "chunks").cast("int"))
+    cells = groups.join(chunks, "group").join(rows.select("set_key", "n"), "set_key").agg(
+        F.coalesce(F.sum(F.col("n") * F.col("chunks")), F.lit(0))).first()[0]
     paired = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
-        "component", F.least("chunk", "with").alias("i"), F.greatest("chunk", "with").alias("j"), "chunk", "set_key", "n",
-        "grams", (F.col("chunk") != F.col("with")).alias("across"))
-    pairs = paired.groupBy("component", "i", "j").applyInPandas(_links_of_chunks(percent), "a long, b long")
-    grouped = components(pairs)
-
-    labelled = sets.join(grouped, F.col("set_key") == F.col("node"), "left").select(
-        "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_key")).alias("label"))
-    labelled = labelled.where("n > 0").select("doc_id", "n", "label")
-    least = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("docs"))
-    several = labelled.join(least.where("docs > 1").drop("docs"), "label", "left")
-    return several.select("doc_id", F.col("n").alias("n_shingles"),
-                          F.coalesce("component_id", "doc_id").alias("component_id")).unionByName(
-        sets.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")))
+        "group", F.least("chunk", "with").alias("i"), F.greatest("chunk", "with").alias("j"), "chunk", "set_key", "n", "docs",
+        "grams", "lists", (F.col("chunk") != F.col("with")).alias("across"))
+    paired.groupBy(F.pmod(F.xxhash64("group", "i", "j"), F.lit(12 + cells // BLOCK_CELLS)).alias("task")).applyInPandas(
+        _links_of_chunks(percent), "a long, b long, links long").write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+
+    none = F.lit(None).cast("long")
+    known = components(links.select("a", "b")).select(
+        F.col("node").alias("set_key"), "component", F.lit(0).alias("links")).unionByName(
+        links.where("a = b").select(F.col("a").alias("set_key"), none.alias("component"), "links")).unionByName(
+        sizes.where("docs > 1 and n > 0").select("set_key", none.alias("component"), (F.col("docs") - 1).alias("links"))).groupBy(
+        "set_key").agg(F.max("component").alias("component"), F.sum("links").alias("n_links"))
+    labelled = sets.where("n > 0").join(known, "set_key", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set_key").alias("label"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    least = labelled.where("n_links > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    return labelled.join(least, "label", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "n_links").unionByName(
+        sets.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"),
+                                   F.lit(0).cast("long").alias("n_links")))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -43,25 +43,56 @@ def test_odd_and_missing_rows(docs, operator):
     assert operator(docs([])).count() == 0
 
 
-def test_near_copies_match_all_pairs(docs):
-    texts = [prose(1, 60), prose(1, 60), None, "one two", "One  two", prose(9, 60)]
-    for seed in range(40):  # copies of one text with some words changed
-        words = prose(5, 120).split()
-        for at in random.Random(seed).sample(range(120), seed % 7):
-            words[at] = f"new{seed}x{at}"
-        texts.append(" ".join(words))
+def groups_by_all_pairs(texts):
+    """Set size, smallest id reachable and number of links of each text, from comparing each with each."""
     sets = []
     for text in texts:
         words = (text or "").lower().split()
         sets.append({tuple(words[at: at + 5]) for at in range(max(1, len(words) - 4))} if words else set())
-    group = list(range(len(texts)))
+    group, links = list(range(len(texts))), [0] * len(texts)
     for i, one in enumerate(sets):
         for j, other in enumerate(sets[:i]):
             if one and other and 100 * len(one & other) >= 80 * len(one | other):
+                links[i] += 1
+                links[j] += 1
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    found = {row.doc_id: (row.n_shingles, row.component_id) for row in near_copies.near_copy_groups(docs(enumerate(texts))).collect()}
-    assert found == {i: (len(own), group[i]) for i, own in enumerate(sets)}
+    return {i: (len(own), group[i], links[i]) for i, own in enumerate(sets)}
+
+
+def near_copies_of(docs, texts):
+    return {row.doc_id: (row.n_shingles, row.component_id, row.n_links)
+            for row in near_copies.near_copy_groups(docs(enumerate(texts))).collect()}
+
+
+def changed_copies():
+    texts = [prose(1, 60), prose(1, 60), None, "one two", "One  two", prose(9, 60)]
+    for seed in range(40):  # copies of one text with some words changed
+        words = prose(5, 120).split()
+        for at in random.Random(seed).sample(range(120), seed % 7):
+            words[at] = f"new{seed}x{at}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def stock_texts(number):
+    """Texts of ten stock sentences each; some are another one with its last sentence changed."""
+    pick = random.Random(4)
+    stock = [" ".join(f"s{at}w{word}" for word in range(25)) for at in range(60)]
+    plans = [pick.sample(range(60), 10) for _ in range(number)]
+    plans += [[*plan[:9], pick.randrange(60)] for plan in plans[::5]]
+    return [" ".join(stock[at] for at in plan) for plan in plans]
+
+
+def test_near_copies_match_all_pairs(docs):
+    texts = changed_copies()
+    assert near_copies_of(docs, texts) == groups_by_all_pairs(texts)
+
+
+def test_chained_texts_are_compared_by_ngram(docs, monkeypatch):
+    monkeypatch.setattr(near_copies, "CHUNK_TEXTS", 7)  # small chunks, so that clusters and n-grams have several
+    texts = changed_copies() + stock_texts(150)
+    assert near_copies_of(docs, texts) == groups_by_all_pairs(texts)
 
 
 def test_components_of_a_long_chain(spark):
