@@ -145,13 +145,11 @@ def _links_of_chunks(percent: int):
 
     A link of a text to itself tells how many documents of the other chunk it links with.
     """
-    def compare(part: pd.DataFrame) -> Iterator[tuple]:
-        keys, sizes, docs, chunks = (part[name].to_numpy() for name in ("set_key", "n", "docs", "chunk"))
-        this, across = part["group"].iat[0], part["across"].iat[0]
-        met = [row[row < this] for row in part["lists"]]  # a pair that meets in several groups counts in the first
+    def compare(this, across, keys, sizes, docs, chunks, grams, lists) -> Iterator[tuple]:
+        met = [row[row < this] for row in lists]  # a pair that meets in several groups counts in the first
         before = _overlaps(met) if any(map(len, met)) else None
         joined = np.arange(len(keys))
-        for i, overlap in enumerate(_overlaps([np.frombuffer(row, np.int64) for row in part["grams"]])):
+        for i, overlap in enumerate(_overlaps([np.frombuffer(row, np.int64) for row in grams])):
             linked = 100 * overlap >= percent * (sizes + sizes[i] - overlap)
             linked[i] = False
             if across:
@@ -166,7 +164,13 @@ def _links_of_chunks(percent: int):
                 joined[joined == other] = joined[i]
 
     def run(task: pd.DataFrame) -> pd.DataFrame:
-        links = [link for _, part in task.groupby(["group", "i", "j"], sort=False) for link in compare(part)]
+        task = task.sort_values(["group", "i", "j"])
+        pairs = task[["group", "i", "j"]].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(axis=1)]))
+        columns = [task[name].to_numpy() for name in ("set_key", "n", "docs", "chunk", "grams", "lists")]
+        across = task["across"].to_numpy()
+        links = [link for start, end in zip(starts, [*starts[1:], len(task)]) if end - start > 1
+                 for link in compare(pairs[start, 0], across[start], *(column[start:end] for column in columns))]
         return pd.DataFrame(links, columns=["a", "b", "links"])
     return run
 
