@@ -140,9 +140,11 @@ def test_warc_round_trip(spark, scratch):
     page = "é\r\n\r\nWARC/1.1\r\n" * 9
     pages = spark.createDataFrame([(1, "http://a/\n", page), (2, None, None), (3, "u", page), (None, "v", "x"), (4, "w", "x")],
                                   "page_id long, url string, html string")
-    warc.write_warc(pages, f"{scratch}/pages")
-    records = warc.read_warc(spark, f"file://{scratch}/pages")
-    found = {row.record_id: row for row in records.where("record_type = 'response'").collect()}
+    warc.write_warc(pages.selectExpr("*", "timestamp'2024-05-06 07:08:09' AS fetched_at"), f"{scratch}/pages")
+    records = warc.read_warc(spark, f"{scratch}/pages")
+    assert {row.date for row in records.select("date").collect()} == {"2024-05-06T07:08:09Z"}
+    found = {row.record_id if row.record_id.startswith("<urn:page:") else None: row
+             for row in records.where("record_type = 'response'").collect()}
     assert {name: bytes(row.payload).decode() for name, row in found.items()} == {
         "<urn:page:1>": page, "<urn:page:2>": "", None: "x", "<urn:page:4>": "x"}
     revisit = records.where("record_type = 'revisit'").collect()
@@ -150,6 +152,41 @@ def test_warc_round_trip(spark, scratch):
     assert revisit[0].payload_digest == "sha256:" + hashlib.sha256(page.encode()).hexdigest()
 
 
+def test_every_record_is_a_gzip_member(spark, scratch):
+    pages = spark.range(30).selectExpr("id AS page_id", "'http://a/' || id AS url", "repeat('é' || id % 7, 60) AS html")
+    warc.write_warc(pages.repartition(3), f"{scratch}/pages")
+    assert {name.split(".", 1)[1] for name in os.listdir(f"{scratch}/pages")} == {"warc.gz"}
+    members = []
+    for name in os.listdir(f"{scratch}/pages"):
+        with open(f"{scratch}/pages/{name}", "rb") as file:
+            rest = file.read()
+        while rest:
+            opened = zlib.decompressobj(31)
+            members.append(opened.decompress(rest))
+            rest = opened.unused_data
+    assert len(members) == 30
+    for member in members:
+        head, body = member.split(b"\r\n\r\n", 1)
+        names = [line.split(b": ")[0].decode() for line in head.split(b"\r\n")]
+        assert names[0] == "WARC/1.1" and {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(names)
+        assert int(head.rsplit(b": ", 1)[1]) == len(body) - 4 and body.endswith(b"\r\n\r\n")
+
+
+def test_archived_pages_match_a_plain_version(spark, scratch):
+    html = [None, "", "short", "short", "é" * 50, "é" * 50, "x" * 99, "x" * 99, "y" * 100, "y" * 100, "y" * 100]
+    rows = [(id, "u", text) for id, text in zip([9, 8, 7, 6, 5, 4, 3, 2, -1, 11, 10], html)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    expected = set()
+    for page, _, text in rows:
+        payload = (text or "").encode()
+        first = min(id for id, _, other in rows if (other or "").encode() == payload)
+        revisit = len(payload) >= 100 and first != page
+        expected.add((page, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if revisit else "response",
+                      first if revisit else None))
+    found = [tuple(row) for row in warc.archived_pages(spark, scratch).collect()]
+    assert len(found) == len(rows) and set(found) == expected
+
+
 def test_leaks_survive_changed_words(spark, docs):
     item = prose(20, 40)
     changed = " ".join("zzz" if at % 9 == 4 else word for at, word in enumerate(item.split()))
