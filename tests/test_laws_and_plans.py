@@ -55,10 +55,10 @@ def test_top_words_within_bounds(spark, sf01):
 
 
 def test_limit_rows_law(spark, sf01):
-    got = edits.limit_rows(spark, sf01).collect()
-    assert len(got) == 20
-    ids = [r.edit_id for r in got]
-    assert all(i is not None for i in ids)
+    got = edits.limit_rows(spark, sf01)
+    assert got.count() == 20
+    stored = spark.read.parquet(os.path.join(sf01, "edits.parquet")).select(got.columns)
+    assert got.exceptAll(stored).count() == 0
 
 
 @pytest.mark.parametrize("job", [text.tokenize_words, text.word_count_top_k, text.running_word_total,
