@@ -130,16 +130,22 @@ def reduce_by_key(df: DataFrame, keys: list[str], value: str, fn: Callable[[pd.S
     return accumulate_by_key(df.select(*keys, value), keys, per_key, schema, per_key, schema)
 
 
-def window_apply(df: DataFrame, keys: list[str], time_col: str, duration: str,
+def window_apply(df: DataFrame, keys: list[str], time_col: str, duration: str | int,
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Call ``fn`` with all rows of one key and one tumbling window of ``time_col``.
 
     The rows carry ``window_start`` and ``window_end``; ``fn`` returns the
-    result rows for that window.  A group holds one key's rows of one
+    result rows for that window.  A whole number as ``duration`` means that
+    ``time_col`` counts in the same unit, and so do the bounds; pandas has no
+    timestamps for far years.  A group holds one key's rows of one
     window, so its size is bounded by the key's rate times the window length.
     """
-    w = F.window(time_col, duration)
-    framed = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
+    if isinstance(duration, int):
+        start = F.col(time_col) - F.pmod(time_col, F.lit(duration).cast("long"))
+        end = start + duration
+    else:
+        start, end = F.window(time_col, duration).start, F.window(time_col, duration).end
+    framed = df.withColumn("window_start", start).withColumn("window_end", end)
     group_cols = [*keys, "window_start", "window_end"]
 
     def per_window(frame: pd.DataFrame) -> pd.DataFrame:

@@ -57,12 +57,12 @@ def hourly_silences(spark: SparkSession, tables: str, report: Callable[[pd.DataF
     """Each code's longest silence in every hour with an event.
 
     ``report`` replaces it by a caller's own function, which gets all events of
-    one code and hour with ``window_start`` and ``window_end`` and returns rows
-    of ``schema``.
+    one code and hour with ``window_start`` and ``window_end``, in milliseconds
+    like ``ts_ms``, and returns rows of ``schema``.
     """
     events = wm.accepted(wm.parse_lines(read_table(spark, tables, "timed_lines", "line_seq", "value")))
     if report is not None:
-        return window_apply(wm.with_event_time(events), ["code"], "event_time", "1 hour", report, schema)
+        return window_apply(events, ["code"], "ts_ms", 3_600_000, report, schema)
     return wm.silences(events)
 
 

@@ -49,12 +49,27 @@ def test_own_accumulator_totals_sessions(spark, data_dir):
 
 def test_own_function_sees_each_code_and_hour(spark, data_dir):
     def count(events):
-        return pd.DataFrame({"code": events["code"].iloc[:1].tolist(), "events": [len(events)]})
-
-    tables = os.path.join(data_dir, "sf0.001")
-    own = insights.hourly_silences(spark, tables, count, "code string, events bigint")
-    assert_same_rows(spark_rows(own), spark_rows(insights.hourly_silences(spark, tables).where(
-        "window_start_ms < 253402300800000").select("code", "events")))
+        return pd.DataFrame({"code": events["code"].iloc[:1].tolist(), "start": [events["window_start"].iloc[0]],
+                             "events": [len(events)]})
+
+    for folder in ("sf0.001", "odd"):
+        tables = os.path.join(data_dir, folder)
+        own = insights.hourly_silences(spark, tables, count, "code string, start bigint, events bigint")
+        assert_same_rows(spark_rows(own), spark_rows(
+            insights.hourly_silences(spark, tables).select("code", "window_start_ms", "events")))
+
+
+def test_own_function_sees_far_years(spark, tmp_path):
+    times = [-1, 0, 3_599_999, 253_402_300_800_000, 253_402_300_800_001]
+    spark.createDataFrame([(at, f"a,{time}") for at, time in enumerate(times)], "line_seq long, value string").write.parquet(
+        str(tmp_path / "timed_lines.parquet"))
+    own = insights.hourly_silences(spark, str(tmp_path), lambda events: pd.DataFrame(
+        {"start": [events["window_start"].iloc[0]], "end": [events["window_end"].iloc[0]], "events": [len(events)]}),
+        "start bigint, end bigint, events bigint")
+    kept = spark_rows(insights.hourly_silences(spark, str(tmp_path)).selectExpr(
+        "window_start_ms", "window_start_ms + 3600000", "events"))
+    assert (253_402_300_800_000, 253_402_304_400_000, 2) in kept
+    assert_same_rows(spark_rows(own), kept)
 
 
 def test_index_is_looked_up_by_word(spark, data_dir, tmp_path):
