@@ -265,6 +265,22 @@ def test_counts_of_rules():
     assert quality_rules.count_rules(text) == (13, 13, 2, 1, 10)
 
 
+def test_texts_unlike_their_language_are_rejected(docs):
+    odd = {60: prose(60, 200).replace(" ", "### "), 61: "".join(random.Random(61).choices("qwxyz jfh", k=1000))}
+    texts = [odd.get(at, prose(at, 12 + at * 5)) for at in range(62)]
+    rows = quality_rules.judge_quality(docs(enumerate(texts)).withColumn("lang", F.lit("xx"))).collect()
+    assert not any(row.base_failed for row in rows)
+    assert {row.doc_id for row in rows if not row.kept} == set(odd)
+
+
+def test_verdicts_agree_with_labels(spark, sf01):
+    """Of the documents that pass the plain rules, the band rejects many bad and hardly any good ones."""
+    labelled = quality_rules.document_rules(spark, sf01).where("not base_failed").join(
+        spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id")
+    kept = {row.quality: row.kept for row in labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] < 0.7 and kept[1] > 0.98
+
+
 def test_ngram_chances_add_up():
     grams, counts = np.unique(quality_rules.character_ngrams(["some words of text", "more words"])[1], return_counts=True)
     model = quality_rules.NgramModel(grams.astype(np.int64), counts)
