@@ -4,6 +4,8 @@ The automaton holds every run of words of every template.  Reading a text word
 by word through it gives, at each word, the longest run that ends there and also
 stands in a template.  Long runs that follow each other in one template are
 chained into a span; a span that covers most of the template names a licence.
+The templates are the parts of whole licences, so that one clause is enough; the
+spans of parts that follow each other are joined.
 """
 
 from __future__ import annotations
@@ -26,20 +28,46 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Opening notices of common licences, found also with some words changed.
+# Whole texts of short licences, and the notices by which files name long ones.  Each line is a part that
+# tells its licence by itself, also with some words changed.
 NOTICES = {
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided "
-           "that the following conditions are met",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
-           "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-           "associated documentation files the software to deal in the software without restriction",
-    "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-           "general public license as published by the free software foundation",
-    "apache": "licensed under the apache license version 2 0 the license you may not use this file except in "
-              "compliance with the license",
-    "cc-by-nc": "licensed under cc by nc 4 0",
+    "mit": """\
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "bsd": """\
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "isc": """\
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.
+IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "zlib": """\
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:
+The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+This notice may not be removed or altered from any source distribution.""",
+    "mpl": """\
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at""",
+    "gpl": """\
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation,
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+You should have received a copy of the GNU General Public License along with this program.""",
+    "apache": """\
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and limitations under the License.""",
+    "cc0": """\
+To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.""",
+    "cc-by-nc": "licensed under CC BY-NC 4.0",
 }
 
 
@@ -48,10 +76,12 @@ class LicenceAutomaton:
 
     def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
         self.next, self.link, self.length = [{}], [-1], [0]
-        self.notices = [(label, len(text.split())) for label, text in notices.items()]
+        parts = [(label, WORD.findall(part.encode().lower())) for label, text in notices.items()
+                 for part in text.splitlines()]
+        self.notices = [(label, len(words)) for label, words in parts]
         self.ends: list[set] = [set()]
-        for number, text in enumerate(notices.values()):
-            self._add(text.encode().split(), number)
+        for number, (_, words) in enumerate(parts):
+            self._add(words, number)
         for phrase in phrases:
             self._add(phrase.encode().split(), None)
         self.phrases: list[list] = [[] for _ in self.next]
@@ -122,10 +152,10 @@ class LicenceAutomaton:
                     places.append((at - size + 1, label))
         if length >= least_run:
             runs.append((len(words) - 1, length, state))
-        return len(words), places, self._chain(runs, most_gap, least_cover)
+        return len(words), places, _joined(self._chain(runs, most_gap, least_cover), most_gap)
 
     def _chain(self, runs: list[tuple], most_gap: int, least_cover: float) -> list[tuple]:
-        """Join runs that keep a template's order; [first word, last word, template end, covered words] each."""
+        """(label, first word, last word, cover, covered words) of runs that keep a template's order, by first word."""
         open_chains: dict[int, list[int]] = {}
         done = []
         for end, length, state in runs:
@@ -139,20 +169,42 @@ class LicenceAutomaton:
                         done.append((number, chain))
                     open_chains[number] = [end - length + 1, end, place, length]
         done += open_chains.items()
-        spans = [(self.notices[number][0], first, last, min(1.0, covered / self.notices[number][1]))
+        spans = [(self.notices[number][0], first, last, min(1.0, covered / self.notices[number][1]), covered)
                  for number, (first, last, _, covered) in done]
         return sorted((span for span in spans if span[3] >= least_cover), key=lambda span: span[1:3])
 
 
+def _joined(spans: list[tuple], most_gap: int) -> list[tuple]:
+    """(label, first word, last word, cover) of whole passages.
+
+    Where two licences claim mostly the same words, the one that covers more of
+    them has them, then the one covered more; parts of one licence are joined.
+    """
+    own: list[tuple] = []
+    for span in spans:
+        shared_words = own[-1][2] - span[1] + 1 if own else 0
+        if own and 2 * shared_words > min(own[-1][2] - own[-1][1], span[2] - span[1]) + 1:
+            own[-1] = max(own[-1], span, key=lambda one: (one[4], one[3]))
+        else:
+            own.append(span)
+    passages: list[tuple] = []
+    for label, first, last, cover, _ in own:
+        if passages and passages[-1][0] == label and first - passages[-1][2] - 1 <= most_gap:
+            _, first, end, best = passages.pop()
+            last, cover = max(end, last), max(best, cover)
+        passages.append((label, first, last, cover))
+    return passages
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
                   least_run: int = 4, most_gap: int = 6, least_cover: float = 0.8) -> DataFrame:
     """Licence phrases and notices of every row of ``docs`` (doc_id, text), one row each.
 
     Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased
     and counted from 0.  n_base, first_word and last_word tell of the phrases'
-    places; labels has every licence found, spans the notices as
-    label:first word:last word.  score is 1 for a phrase, else the largest
-    covered share of a notice.  Null and empty texts have no words and no
+    places; labels has every licence found, spans the quoted passages as
+    label:first word:last word.  ``notices`` gives each label its text, a part
+    a line.  score is 1 for a phrase, else the largest covered share of a part.  Null and empty texts have no words and no
     labels; repeated rows give a row each.
     """
     automaton = LicenceAutomaton(phrases, notices)

@@ -107,6 +107,35 @@ def test_changed_words_do_not_hide_a_licence(docs):
         ("bsd", "", 0, None), ("cc-by,mit", "cc-by,mit", 2, 1), ("", "", 0, None)]
 
 
+def test_every_clause_names_its_licence(docs):
+    parts = [(label, part) for label, text in license_scan.NOTICES.items() for part in text.splitlines()]
+    rows = license_scan.scan_licenses(docs((at, f"{prose(at, 9)} {part}") for at, (_, part) in enumerate(parts))).collect()
+    assert {row.doc_id: row.spans.split(":")[:2] for row in rows} == {at: [label, "9"] for at, (label, _) in enumerate(parts)}
+    assert all(parts[row.doc_id][0] in row.labels.split(",") for row in rows)
+
+
+def test_whole_licences_are_one_span_each(docs):
+    both = f'{prose(1, 30)} {license_scan.NOTICES["isc"]} {prose(2, 30)} {license_scan.NOTICES["mit"]}'
+    row, = license_scan.scan_licenses(docs([(1, both)])).collect()
+    sizes = {label: len(license_scan.WORD.findall(license_scan.NOTICES[label].encode().lower())) for label in ("isc", "mit")}
+    isc, mit = 30, 60 + sizes["isc"]
+    assert row.spans == f"isc:{isc}:{isc + sizes['isc'] - 1},mit:{mit}:{mit + sizes['mit'] - 1}"
+
+
+def brute_phrase_places(text):
+    words = license_scan.WORD.findall((text or "").encode().lower())
+    return sorted(at for phrase in license_scan.PHRASES for at in range(len(words))
+                  if words[at: at + len(phrase.split())] == phrase.encode().split())
+
+
+def test_phrase_places_match_a_plain_search(docs):
+    pieces = "GNU general public license apache cc by mit License, cc-by permission é".split()
+    texts = [" ".join(random.Random(seed).choices(pieces, k=seed)) for seed in range(300)]
+    for row in license_scan.scan_licenses(docs(enumerate(texts))).collect():
+        places = brute_phrase_places(texts[row.doc_id])
+        assert (row.n_base, row.first_word, row.last_word) == (len(places), *((places[0], places[-1]) if places else (None, None)))
+
+
 def test_token_counts_match_the_tokenizer(docs):
     path = f"{TOKENIZERS}/word_bpe_49k.json"
     pieces = [*"ab 'stÀßΣσé́\n\t١½.,!<|>中😀", "<|endoftext|>", "unbelievable", "I'm"]
