@@ -29,7 +29,7 @@ PATTERNS = {
 KINDS = [*PATTERNS, "id"]
 IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Za-z-]{0,24}[0-9])[A-Za-z0-9]++(?:[._@-][A-Za-z0-9]++)*+"
 LEAST_LENGTH = 6      # letters and digits of an identifier
-CONTEXT = 40          # characters before an identifier in which its two words are looked for
+CONTEXT = 100         # characters that two words may take up, blanks included, to be a context
 LEAST_TRUST = 0.8     # share of known identifiers after a trusted context
 SHAPED_TRUST = 0.5    # the same before an identifier whose shape is mostly that of known ones
 LEAST_SUPPORT = 3     # different known identifiers after a trusted context
@@ -92,13 +92,14 @@ def _marked(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", text.alias("text"))
     for kind, pattern in PATTERNS.items():
         rows = rows.withColumn(kind, matches(F.col("text"), kind, pattern))
-    rows = rows.withColumn("fixed", F.concat(*PATTERNS)).withColumn("others", matches(F.col("text"), "id", IDENTIFIER))
+    rows = rows.select("*", F.concat(*PATTERNS).alias("fixed"), matches(F.col("text"), "id", IDENTIFIER).alias("others"),
+                       F.concat(F.lit(" "), "text").alias("opened"))
 
     def with_context(known: bool):
         def add(span: Column) -> Column:
-            before = F.substring(F.col("text"), F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1,
-                                 F.least(span["start"], F.lit(CONTEXT)))
-            words = F.regexp_extract(F.lower(before), r"(\S+\s+\S+)\s*$", 1)
+            before = F.substring(F.col("opened"), F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1,
+                                 F.least(span["start"], F.lit(CONTEXT)) + 1)
+            words = F.regexp_extract(F.reverse(F.lower(before)), r"^\s*+(\S++\s++\S++)\s", 1)  # whole words only
             shape = F.regexp_replace(F.regexp_replace(span["value"], "[0-9]+", "9"), "[A-Za-z]+", "a")
             return F.struct(span.alias("span"), F.when(words != "", F.xxhash64(words)).alias("context"),
                             F.xxhash64(span["value"]).alias("value"), F.xxhash64(shape).alias("shape"),

@@ -6,6 +6,7 @@ The rows hold nulls, empty and repeated texts, a very long text, and no rows at
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -282,6 +283,40 @@ def test_trust_spreads_until_nothing_changes(docs):
     assert {row.doc_id: row.spans for row in found}[len(texts) - 1] == "id:17:24"
 
 
+def test_long_words_are_no_cut_contexts(docs):
+    # Made-up addresses and account numbers after words of 60 letters, which count, and of 160, which are too long.
+    for size, spans in ((60, ["id:65:72"]), (160, [""])):
+        texts = [f"{'a' if size == 60 else at}{'q' * size} at {name}@example.org" for at, name in enumerate("abcde")]
+        texts.append(f"a{'q' * size} at X12Y34Z")
+        found = personal_data.find_personal_data(docs(enumerate(texts))).collect()
+        assert [row.spans for row in found if row.doc_id == 5] == spans
+
+
+def plain_spans(text):
+    """Valid spans as kind:start:end, in order, from Python's own matcher."""
+    def luhn(digits):
+        doubled = [int(d) * (1 + at % 2) for at, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value, digits: max(map(int, value.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda value, digits: 14 <= len(digits) <= 19 and luhn(digits)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value, digits: 10 <= len(digits) <= 15),
+    }
+    found = [(match.start(), at, match.end(), kind) for at, (kind, (pattern, valid)) in enumerate(kinds.items())
+             for match in re.finditer(pattern, text) if valid(match[0], re.sub("[^0-9]", "", match[0]))]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+
+
+def test_fixed_kinds_match_a_plain_search(docs):
+    pieces = ["4111111111111111", "4111 1111-1111 1111", "+1 (555) 555-5555", "+", "1.2.3.4", "256", "300.1", ".", "-", " ", "a@b",
+              ".c", "é😀", "x_%", "@", "0", "7", "99", "(", ")"]  # made-up numbers and addresses, whole and in parts
+    texts = ["".join(random.Random(seed).choices(pieces, k=seed % 30)) for seed in range(1500)]
+    for row in personal_data.find_personal_data(docs(enumerate(texts))).collect():
+        assert row.base_sha256 == hashlib.sha256(plain_spans(texts[row.doc_id]).encode()).hexdigest(), texts[row.doc_id]
+
+
 def test_personal_data_is_masked(spark):
     rows = spark.createDataFrame([(1, "é write a@b.c, or +1 (555) 555-5555!", 0), (2, None, None)],
                                  "doc_id long, text string, n_chars long")
