@@ -26,25 +26,20 @@ from tallyworks.session import ship_functions_by_value
 ship_functions_by_value()
 
 _PART = re.compile(r"^part-(\d+)")
-# Target size of one written part; part counts follow the data size.
-PART_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (the statistic behind broadcast decisions)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+# Target size of one written part; part counts follow the size of the text itself.
+PART_BYTES = 64 * 1024 * 1024
+ROW_BYTES = 32  # what a row takes in memory beside its text
 
 
 def parts_for(df: DataFrame, part_bytes: int = PART_BYTES) -> int:
-    """How many parts of about ``part_bytes`` the data of ``df`` needs (at least 1).
+    """How many parts of about ``part_bytes`` in memory the rows of ``df`` need (at least 1).
 
-    Without a size statistic (Catalyst then reports the default size, at
-    least 2^62 bytes) the session's shuffle partition count is used.
+    The strings are measured in one pass: files that compress well would
+    pass for small ones, and a task would have to sort all they hold.
     """
-    size = estimated_bytes(df)
-    if size >= 2 ** 62:
-        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, math.ceil(size / part_bytes))
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    size = df.agg(F.sum(sum(texts, F.lit(ROW_BYTES)).cast("long"))).first()[0]
+    return max(1, math.ceil((size or 0) / part_bytes))
 
 
 @dataclass(frozen=True)

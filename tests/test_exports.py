@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallyworks.plans import text
-from tallyworks.sinks.text import (read_gzip_export, read_numbered_lines, write_lines, write_lines_compacted,
+from tallyworks.sinks.text import (parts_for, read_gzip_export, read_numbered_lines, write_lines, write_lines_compacted,
                                    write_single_file)
 
 
@@ -70,3 +70,10 @@ def test_word_count_export_lines(spark, sf001, scratch):
     lines = spark.read.text(out)
     assert lines.where(~F.col("value").rlike("^[a-z0-9_]+ [0-9]+$")).count() == 0
     assert lines.count() == counts.count() == text.word_counts(spark, sf001).count()
+
+
+def test_parts_follow_the_text_and_not_its_compressed_size(spark, scratch):
+    spark.range(1000).select("id", F.repeat(F.lit("x"), 1000).alias("value")).write.parquet(scratch + "/lines")
+    lines = spark.read.parquet(scratch + "/lines")
+    assert parts_for(lines, 100_000) == 11  # a million characters, and the rows themselves
+    assert parts_for(lines.where("id < 0"), 100_000) == 1
