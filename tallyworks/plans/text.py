@@ -155,7 +155,7 @@ def text_export(spark: SparkSession, tables: str, output: str | None = None,
     """Export the lines three ways; return the single file read back.
 
     ``output/parts`` is replaced on every run, ``output/compacted`` holds
-    ``compacted_parts`` ordered parts (by default one per 256 MB) and must
+    ``compacted_parts`` ordered parts (by default one per 64 MB of text) and must
     not exist yet, and ``output/lines.txt`` is one file in ``line_id`` order.
     """
     base = output or run_dir(spark, "text_export")
