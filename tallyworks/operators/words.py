@@ -47,20 +47,26 @@ def running_word_total(lines: DataFrame, id_col: str = "line_id", text_col: str
 
 def windowed_token_count(lines: DataFrame, tokens, time_col: str = "arrival_ts",
                          duration: str = "5 seconds", slide: str | None = None,
-                         token_name: str = "token", pane: str | None = None) -> DataFrame:
+                         token_name: str = "token", pane: str | None = None,
+                         partitions: int | None = None) -> DataFrame:
     """``window_start, window_end, <token_name>, count`` of tokens per time window.
 
     Works on a batch or a streaming DataFrame.  Windows are epoch-aligned and
     half-open; a sliding window counts each line in every window it falls in.
     On a batch, ``pane`` (a length that divides ``duration`` and ``slide``)
     counts tokens per pane first, so that counts and not tokens are copied
-    into the windows.
+    into the windows, and ``partitions`` deals the counting out to that many
+    tasks, so that a task's memory need not grow with the text.
     """
+    def spread(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(partitions, *keys) if partitions else rows
+
     win = F.window(time_col, duration, slide) if slide else F.window(time_col, duration)
     counted = lines.select(F.col(time_col), F.explode(tokens).alias(token_name)).withColumn("n", F.lit(1).cast("long"))
     if pane:
-        counted = (counted.groupBy(F.window(time_col, pane).alias("p"), token_name).agg(F.sum("n").alias("n"))
-                   .select(F.col("p.start").alias(time_col), token_name, "n"))
-    return (counted.groupBy(win.alias("w"), token_name).agg(F.sum("n").alias("count"))
+        panes = counted.select(F.window(time_col, pane)["start"].alias(time_col), token_name, "n")
+        counted = spread(panes, time_col, token_name).groupBy(time_col, token_name).agg(F.sum("n").alias("n"))
+    return (spread(counted.select(win.alias("w"), token_name, "n"), "w", token_name)
+            .groupBy("w", token_name).agg(F.sum("n").alias("count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     token_name, "count"))

@@ -17,10 +17,12 @@ from tallyworks.operators.prefix import order_splits
 from tallyworks.operators.words import (running_word_total as running_words, top_words,
                                         windowed_token_count, word_count, word_occurrences)
 from tallyworks.session import run_dir
-from tallyworks.sinks.text import (read_gzip_export, read_numbered_lines, write_delimited, write_lines,
+from tallyworks.sinks.text import (parts_for, read_gzip_export, read_numbered_lines, write_delimited, write_lines,
                                    write_lines_compacted, write_single_file)
 from tallyworks.sources.tables import read_table
 
+WINDOW_TEXT_BYTES = 4 * 1024 * 1024  # text whose sliding windows one task counts
+
 
 def _lines(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     return read_table(spark, tables, "text_lines", *columns)
@@ -115,11 +117,15 @@ def tumbling_word_count_lower(spark: SparkSession, tables: str) -> DataFrame:
                                 words("value"), "arrival_ts", "5 seconds", token_name="word")
 
 
+def _sliding_count(spark: SparkSession, tables: str, tokens) -> DataFrame:
+    lines = _lines(spark, tables, "value", "arrival_ts")
+    return windowed_token_count(lines, tokens, "arrival_ts", "5 seconds", "1 second", pane="1 second",
+                                partitions=parts_for(lines, WINDOW_TEXT_BYTES))
+
+
 def sliding_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Whitespace-separated tokens in 5 s windows sliding by 1 s."""
-    return windowed_token_count(_lines(spark, tables, "value", "arrival_ts"),
-                                whitespace_tokens("value"), "arrival_ts", "5 seconds", "1 second",
-                                pane="1 second")
+    return _sliding_count(spark, tables, whitespace_tokens("value"))
 
 
 def sliding_word_count_runs(spark: SparkSession, tables: str) -> DataFrame:

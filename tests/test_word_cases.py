@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import whitespace_run_tokens
 from tallyworks.operators.words import running_word_total, windowed_token_count, word_count
+from tallyworks.plans import text
+from tests.oracle import assert_same_rows, spark_rows
 
 HAMLET = [
     "To be, or not to be,--that is the question:--",
@@ -39,3 +41,15 @@ def test_one_window_over_a_feed(spark):
     sliding = windowed_token_count(lines, whitespace_run_tokens("value"), duration="5 seconds", slide="1 second")
     assert sliding.select("window_start").distinct().count() == 5
     assert sliding.where(F.col("token") == "ipsum").agg(F.sum("count")).first()[0] == 20
+
+
+def test_sliding_counts_are_dealt_out_by_the_size_of_the_text(spark, tmp_path, monkeypatch):
+    lines = spark.range(300).select(F.concat_ws(" ", F.lit("a"), F.col("id")).alias("value"),
+                                    F.timestamp_seconds(F.col("id") % 3).alias("arrival_ts"))
+    lines.write.parquet(str(tmp_path / "text_lines.parquet"))
+    whole = text.sliding_word_count(spark, str(tmp_path))
+    monkeypatch.setattr(text, "WINDOW_TEXT_BYTES", 1000)
+    dealt = text.sliding_word_count(spark, str(tmp_path))
+    assert dealt.rdd.getNumPartitions() > 10
+    assert_same_rows(spark_rows(dealt), spark_rows(whole))
+    assert dealt.where("token = 'a'").agg(F.sum("count")).first()[0] == 1500
