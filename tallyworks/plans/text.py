@@ -130,9 +130,7 @@ def sliding_word_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def sliding_word_count_runs(spark: SparkSession, tables: str) -> DataFrame:
     """Tokens split at whitespace runs in 5 s windows sliding by 1 s."""
-    return windowed_token_count(_lines(spark, tables, "value", "arrival_ts"),
-                                whitespace_run_tokens("value"), "arrival_ts", "5 seconds", "1 second",
-                                pane="1 second")
+    return _sliding_count(spark, tables, whitespace_run_tokens("value"))
 
 
 def approx_distinct_words_per_window(spark: SparkSession, tables: str,
