@@ -1,8 +1,10 @@
 import os
+import random
 
 import pandas as pd
 import pytest
 
+from tallyworks.operators import readers
 from tallyworks.operators.search_index import look_up
 from tallyworks.plans import catalog, insights, reservations, streams
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
@@ -27,6 +29,30 @@ def test_matches_sql(spark, data_dir, folder, job, sql):
     assert_same_rows(spark_rows(job(spark, tables)), duck_rows(duck(tables), sql))
 
 
+def test_busy_readers_do_not_pair_all_their_books(spark, monkeypatch):
+    chance = random.Random(4)
+    rows = [(book, student) for student in range(30) for book in range(60) if chance.random() < (0.7 if student < 4 else 0.05)]
+    pairs = spark.createDataFrame(rows, "book_id long, student_id long")
+    results = []
+    for busiest in (1, 3, 8):
+        monkeypatch.setattr(readers, "BUSIEST", busiest)
+        results.append(spark_rows(readers.similar_books(pairs, 3)))
+    held = {book: {student for other, student in rows if other == book} for book, _ in rows}
+    expected = []
+    for book, own in held.items():
+        near = sorted((-len(own & its) / len(own | its), other, len(own & its)) for other, its in held.items()
+                      if other != book and own & its)
+        expected += [(book, at + 1, other, common, round(-share, 6)) for at, (share, other, common) in enumerate(near[:3])]
+    for result in results:
+        assert_same_rows(result, expected)
+
+
+def test_a_reader_of_every_book_makes_no_quadratic_join(spark):
+    pairs = spark.range(200_000).selectExpr("id AS book_id", "7L AS student_id")
+    best = readers.similar_books(pairs, 2).where("book_id IN (0, 199999)")
+    assert sorted(tuple(row)[:4] for row in best.collect()) == [(0, 1, 1, 1), (0, 2, 2, 1), (199999, 1, 0, 1), (199999, 2, 1, 1)]
+
+
 def test_own_accumulator_totals_sessions(spark, data_dir):
     class ByteSum:
         def start(self):
