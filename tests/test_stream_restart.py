@@ -282,3 +282,20 @@ def test_reservations_equal_one_request_at_a_time(spark, scratch):
     rows = stateful.read_outcomes(spark, out).collect()
     assert len(rows) == 900
     assert {row.seq: (row.state, row.number_after) for row in rows} == expected
+
+
+def test_keyed_rows_of_one_file_are_dealt_out_to_many_tasks(spark, tmp_path):
+    from tallyworks.streaming.runner import run_available
+    from tallyworks.streaming.sources import read_stream
+    from tallyworks.streaming.state import first_copies, start_with_facts
+
+    spark.range(1000).selectExpr("id % 900 AS id", "repeat('x', 50) AS wide").coalesce(1).write.parquet(str(tmp_path / "in"))
+    rows, seen = read_stream(spark, str(tmp_path / "in")), []
+
+    def process(batch, facts, batch_id):
+        joined = batch.join(facts["new"].select("shared_key"), "shared_key")
+        seen.append((batch.rdd.getNumPartitions() >= 8, joined.count(), facts["new"].count()))
+
+    run_available(start_with_facts(rows, {"new": first_copies(rows.select("id"), "id")}, process,
+                                   str(tmp_path / "checkpoint"), key="id"))
+    assert seen == [(True, 1000, 900)]
