@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -345,12 +346,63 @@ def test_verdicts_agree_with_labels(spark, sf01):
     assert kept[0] < 0.7 and kept[1] > 0.98
 
 
-def test_ngram_chances_add_up():
-    grams, counts = np.unique(quality_rules.character_ngrams(["some words of text", "more words"])[1], return_counts=True)
-    model = quality_rules.NgramModel(grams.astype(np.int64), counts)
-    for context in (grams[3] >> 6, 0, 12345):
-        chances = model.probability((int(context) << 6) + np.arange(64))
-        assert abs(chances.sum() - 1) < 1e-9 and (chances > 0).all()
+def plain_ngram_chance(texts):
+    """A function that gives the chance of a character after the three before it, and the characters of ``texts``."""
+    tables = [Counter()]
+    for text in texts:
+        chars = [0, 0, 0, *(ord(char) + 1 for char in text)]
+        tables[0].update((*chars[at - 3:at], chars[at]) for at in range(3, len(chars)))
+    for _ in range(3):
+        tables.append(Counter(gram[1:] for gram in tables[-1]))
+    cuts = []
+    for table in tables:
+        one, two, three, four = (max(sum(n == k for n in table.values()), 1) for k in (1, 2, 3, 4))
+        rate = one / (one + 2 * two)
+        cuts.append([0] + [min(max(cut, 0), k) for k, cut in enumerate(
+            (1 - 2 * rate * two / one, 2 - 3 * rate * three / two, 3 - 4 * rate * four / three), 1)])
+
+    def chance(gram, level=0):
+        if level == 4:
+            return 1 / len(tables[3])
+        seen = {other: n for other, n in tables[level].items() if other[:-1] == gram[:-1]}
+        lower = chance(gram[1:], level + 1)
+        if not seen:
+            return lower
+        taken = {other: cuts[level][min(n, 3)] for other, n in seen.items()}
+        return (seen.get(gram, 0) - taken.get(gram, 0) + sum(taken.values()) * lower) / sum(seen.values())
+
+    return chance, [gram[0] for gram in tables[3]]
+
+
+def test_ngram_chances_add_up(spark):
+    texts = ["some words of text", "more words", "λόγος λόγου", "日本語 日本"]
+    chance, alphabet = plain_ngram_chance(texts)
+    for context in ((ord("w") + 1, ord("o") + 1, ord("r") + 1), (0, 0, 0), (1, 2, 3)):
+        chances = [chance((*context, char)) for char in alphabet]
+        assert abs(sum(chances) - 1) < 1e-9 and min(chances) > 0
+    counts = spark.createDataFrame(quality_rules._count_ngrams(texts))
+    rows = quality_rules.ngram_chances(counts).collect()
+    assert len(rows) == counts.count()
+    for row in rows:
+        before = [row.before >> bits & (1 << 21) - 1 for bits in (42, 21, 0)]
+        assert abs(row.chance - chance((*before, row.char))) < 1e-9
+
+
+def test_letters_of_any_script_stay_apart(docs):
+    """A text with letters exchanged for others of its script is odd, however many letters the script has."""
+    texts = [prose(at, 12 + at * 5).translate({code: 0x4E00 + code for code in range(97, 123)}) for at in range(61)]
+    pick = random.Random(1)
+    texts[60] = "".join(char if char == " " else chr(ord(char) + 160 * pick.randrange(10)) for char in texts[60])
+    rows = quality_rules.judge_quality(docs(enumerate(texts)).withColumn("lang", F.lit("xx"))).collect()
+    assert {row.doc_id for row in rows if not row.kept} == {60}
+
+
+def test_ngrams_are_counted_in_pieces(monkeypatch):
+    assert list(quality_rules._runs([3, 3, 9, 1], 6)) == [slice(0, 2), slice(2, 3), slice(3, 4)]
+    texts = [prose(seed, 20) for seed in range(9)]
+    whole = quality_rules._count_ngrams(texts)
+    monkeypatch.setattr(quality_rules, "PIECE_CHARS", 150)
+    assert quality_rules._count_ngrams(texts).equals(whole)
 
 
 def test_held_out_accuracy(spark, sf01):
