edit_stream_ingest: merge edits and new ids in one pass over the micro-batch

Symptom: edit_stream_ingest kept every micro-batch in the cache, then read it again to see whether it had rows, to join the new ids and to drop copies.
Evidence: on 1.26 million edits the plan had three reads of the cache, three sorts and a sort-merge join; the task that wrote the table held up to 34 MB.
Fix: edits and new ids are dealt out by edit_id as before, and one aggregate per edit_id now picks the edit if its id is new. Nothing is cached. The seen ids still come from a second read of the edit_id column alone.
Effect: at 1 GB of input CPU 1202 -> 1185 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 1.64 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3199 -> 2980 s, shuffle 12.60 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 45.47 -> 9.00 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1129 -> 1161 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 1.63 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -24,12 +24,11 @@ def start_edit_ingest(edits: DataFrame, output: str, checkpoint: str, available_
     Copies are recognized by ``edit_id`` across micro-batches; nothing is
     dropped for being late.  A replayed micro-batch overwrites its own rows.
     """
-    def process(rows: DataFrame, facts: dict[str, DataFrame], batch_id: int) -> None:
-        new = facts["new"].select("shared_key")
-        write_batch(rows.join(new, "shared_key").dropDuplicates(["shared_key"]).drop("shared_key"), output, batch_id)
+    def process(new: DataFrame, facts: dict[str, DataFrame], batch_id: int) -> None:
+        write_batch(new, output, batch_id)
 
     return start_with_facts(edits, {"new": first_copies(edits.select("edit_id"), "edit_id")}, process, checkpoint,
-                            available_now, name, key="edit_id")
+                            available_now, name, key="edit_id", one_per_key=True)
 
 
 def _counted_edits(edits: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def rocksdb_state(spark: SparkSession) -> Iterator[None]:
 
 def start_with_facts(rows: DataFrame, facts: dict[str, DataFrame],
                      process: Callable[[DataFrame, dict[str, DataFrame], int], None], checkpoint: str,
-                     available_now: bool = True, name: str | None = None, key: str | None = None) -> StreamingQuery:
+                     available_now: bool = True, name: str | None = None, key: str | None = None,
+                     one_per_key: bool = False) -> StreamingQuery:
     """Call ``process(rows, facts, batch_id)`` for each micro-batch that has rows.
 
     ``facts`` are streams derived from the same source, stateful ones included;
@@ -56,7 +57,10 @@ def start_with_facts(rows: DataFrame, facts: dict[str, DataFrame],
 
     ``key`` is for wide rows: a column that rows and facts share.  It deals them
     out to SPREAD tasks for each input split, and they get it as ``shared_key``
-    too, by which they join without another shuffle.
+    too, by which they join without another shuffle.  With ``one_per_key``,
+    ``process`` gets one row of each key that all facts name, and no facts.
+    That takes a single pass, so the micro-batch is not kept for more; one
+    without such rows is passed on too.
     """
     parts = {"rows": rows, **facts}
     tagged = None
@@ -69,6 +73,10 @@ def start_with_facts(rows: DataFrame, facts: dict[str, DataFrame],
             tasks = SPREAD * batch.rdd.getNumPartitions()
             batch = batch.withColumn("shared_key", F.coalesce(*(F.col(part)[key] for part in parts))).repartition(
                 tasks, "shared_key")
+        if one_per_key:
+            merged = batch.groupBy("shared_key").agg(*(F.first(part, ignorenulls=True).alias(part) for part in parts))
+            process(merged.dropna(subset=list(parts)).select("rows.*"), {}, batch_id)
+            return
         batch = batch.persist()
         try:
             split = {part: batch.where(F.col(part).isNotNull()).select(f"{part}.*", *(["shared_key"] if key else []))

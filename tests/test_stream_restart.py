@@ -299,3 +299,24 @@ def test_keyed_rows_of_one_file_are_dealt_out_to_many_tasks(spark, tmp_path):
     run_available(start_with_facts(rows, {"new": first_copies(rows.select("id"), "id")}, process,
                                    str(tmp_path / "checkpoint"), key="id"))
     assert seen == [(True, 1000, 900)]
+
+
+def test_edit_ingest_takes_each_micro_batch_in_one_pass(spark, scratch, monkeypatch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    plans = []
+
+    def write(rows, *place):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        runner.write_batch(rows, *place)
+
+    monkeypatch.setattr(feeds, "write_batch", write)
+    # Made-up edits: a copy in the same file and in the next one, edits without an id, one without values, a file without rows.
+    files = [[(1, "u", 5), (1, "u", 5), (None, "v", 2), (2, None, None)], [], [(2, None, None), (3, "w", 1), (None, "v", 2)]]
+    for i, edits in enumerate(files):
+        frame = pd.DataFrame(edits, columns=["edit_id", "user", "byte_diff"]).astype({"edit_id": "Int64", "byte_diff": "Int32"})
+        _land(landing, f"e{i}", frame, EDIT_SCHEMA, 1 + i)
+    run_available(feeds.start_edit_ingest(read_stream(
+        spark, landing, schema="edit_id long, user string, byte_diff int", max_files_per_trigger=1), out, ckpt))
+    got = read_batches(spark, out).select("edit_id", "user", "byte_diff").orderBy("edit_id").collect()
+    assert [tuple(row) for row in got] == [(1, "u", 5), (2, None, None), (3, "w", 1)]
+    assert plans and not any(again in plan for plan in plans for again in ("Join", "InMemoryTableScan"))
