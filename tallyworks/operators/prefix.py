@@ -89,7 +89,7 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
                       how: str = "sum", inclusive: bool = True, out: str = "running",
                       bounds: tuple[int | None, int | None] | None = None,
                       ranges: int | None = None, start: DataFrame | None = None,
-                      splits: list[float] | None = None) -> DataFrame:
+                      splits: list[float] | None = None, start_has_rows: bool = False) -> DataFrame:
     """Add column ``out``: the running ``how`` ("sum" or "max") of ``value``.
 
     Rows are ordered by ``order`` within each combination of ``keys``; the
@@ -101,7 +101,8 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
     unfiltered source saves a pass over ``df``).  ``bounds`` = (min, max)
     instead cuts equal-width ranges, for order values known to be dense.  ``start``
     (the key columns plus ``start``) carries totals from earlier input into a
-    running sum; it is joined to the small per-range table, not to ``df``.
+    running sum; it is joined to the small per-range table, not to ``df``.  With
+    ``start_has_rows`` those totals hold the rows of ``df`` too, which are taken off.
     """
     if how not in ("sum", "max"):
         raise ValueError(f"unsupported running aggregate {how!r}")
@@ -139,9 +140,13 @@ def running_aggregate(df: DataFrame, value, order: Sequence[str], keys: Sequence
         staged = staged.withColumn(
             _EXCL, agg(value_col).over(within.rowsBetween(Window.unboundedPreceding, -1)))
 
-    across = Window.partitionBy(*part[:-1]).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*part[:-1]).orderBy(_BUCKET)
+    if start_has_rows:
+        offset = -F.sum(_TOTAL).over(across.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    else:
+        offset = agg(_TOTAL).over(across.rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*([F.col(_KEY).alias("__kk")] if keys else []), F.col(_BUCKET).alias("__kb"),
-                            agg(_TOTAL).over(across).alias(_OFFSET))
+                            offset.alias(_OFFSET))
     if start is not None:
         if how != "sum" or not keys:
             raise ValueError("carried start values need a keyed running sum")

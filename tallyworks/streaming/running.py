@@ -16,17 +16,15 @@ def start_running_sums(records: DataFrame, key: str, order: list[str], value: st
     """Emit every record with its key's running sum of ``value``, across micro-batches.
 
     A streaming aggregate keeps one total per key.  A micro-batch gets the
-    totals after it, takes off its own sums, and runs on from there; a hot key
-    is split over ranges of the first order column.  Records must arrive in
+    totals after it, which hold its own rows too, and runs on from where they
+    began; a hot key is split over ranges of the first order column.  Records must arrive in
     ``order`` across micro-batches (files landing in order).
     """
     totals = records.groupBy(key).agg(F.sum(value).alias("total"))
 
     def process(rows: DataFrame, facts: dict[str, DataFrame], batch_id: int) -> None:
-        own = rows.groupBy(F.col(key).alias("own_key")).agg(F.sum(value).alias("own"))
-        start = facts["totals"].join(own, F.col(key).eqNullSafe(F.col("own_key"))).select(
-            key, (F.col("total") - F.col("own")).alias("start"))
-        running = running_aggregate(rows, value, order=order, keys=[key], out=out, start=start,
+        running = running_aggregate(rows, value, order=order, keys=[key], out=out,
+                                    start=facts["totals"].withColumnRenamed("total", "start"), start_has_rows=True,
                                     splits=order_splits(rows, order[0]))
         write_batch(running.withColumn(out, F.col(out).cast("long")), output, batch_id)
 

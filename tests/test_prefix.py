@@ -67,6 +67,20 @@ def test_carried_start_values(spark):
     assert got == {seq: expected[seq] + offsets.get(key, 0) for seq, key, _ in rows}
 
 
+def test_start_values_that_hold_the_rows_themselves(spark):
+    rows = _rows(5, 200) + [(1000, None, 4), (1001, None, None), (1002, None, 3), (1003, "late", None)]
+    df = spark.createDataFrame(rows, "seq long, key string, value long")
+    before = {"hot": 1000, "a": -5, None: 70, "late": 9}
+    after = {key: before.get(key, 0) + sum(v or 0 for _, k, v in rows if k == key) for key in {key for _, key, _ in rows}}
+    start = spark.createDataFrame([*after.items()], "key string, start long")
+    got = {r.seq: r.r for r in running_aggregate(df, "value", order=["seq"], keys=["key"], start=start,
+                                                 start_has_rows=True, ranges=9, out="r").collect()}
+    expected = {}
+    for seq, key, value in sorted(rows, key=lambda row: row[0]):
+        before[key] = expected[seq] = before.get(key, 0) + (value or 0)
+    assert got == expected
+
+
 def test_ranges_hold_equal_counts_despite_outliers(spark):
     from tallyworks.operators.prefix import order_splits
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import reservations as rv
 from tallyworks.operators.iterate import countdown_rounds
 from tallyworks.operators.words import running_word_total, word_count
-from tallyworks.streaming import feeds, runner, stateful, words
+from tallyworks.streaming import feeds, runner, running, stateful, words
 from tallyworks.streaming.runner import read_batches, run_available
 from tallyworks.streaming.sources import read_stream
 from tests.oracle import assert_same_rows, spark_rows
@@ -66,6 +66,17 @@ def test_running_totals_survive_restart(spark, scratch):
     assert read_batches(spark, out).select("batch_id").distinct().count() == 4
 
 
+def test_running_totals_read_a_micro_batch_no_more_than_needed(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(running, "write_batch", lambda rows, *place: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()))
+    _land(os.path.join(scratch, "in"), "f0", _line_batches()[0], LINE_SCHEMA, 1)
+    run_available(words.start_running_word_totals(_stream_lines(spark, os.path.join(scratch, "in")),
+                                                  os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")))
+    # The rows themselves, their sums per range, and the totals of the state.
+    assert [plan.count("InMemoryTableScan") for plan in plans] == [3]
+
+
 EDIT_SCHEMA = pa.schema([("edit_id", pa.int64()), ("user", pa.string()), ("byte_diff", pa.int32())])
 
 
