@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUSIEST = 8  # students with the most books, whose books are not paired with each other
+SPREAD = 4  # tasks for the pairs of books, for each task that a shuffle has otherwise
 
 
 def readers(books: DataFrame, *reservations: DataFrame) -> DataFrame:
@@ -25,19 +26,27 @@ def similar_books(readers: DataFrame, top: int = 10) -> DataFrame:
     their books, so they are only marked on each book, one bit for a student.
     Books that share no one else rank by their number of readers, so that
     ``_nearest_by_busiest`` finds the best of them without making pairs.
+
+    A student has several books, so there are many more pairs than readers.
+    They are dealt out to SPREAD times as many tasks, which then can sort theirs
+    in memory.
     """
+    tasks = SPREAD * int(readers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     busiest = readers.groupBy("student_id").count().orderBy(F.desc("count"), "student_id").limit(BUSIEST)
     bits = busiest.select("student_id", F.expr("shiftleft(1, row_number() OVER (ORDER BY count DESC, student_id) - 1)").alias("bit"))
     marked = readers.join(F.broadcast(bits), "student_id", "left")
     sizes = marked.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("bit"), F.lit(0)).alias("busy"))
 
-    others = marked.where(F.col("bit").isNull())
+    others = marked.where(F.col("bit").isNull()).repartition(tasks, "student_id")
     left = others.select("student_id", F.col("book_id").alias("a"))
     right = others.select("student_id", F.col("book_id").alias("b"))
     shared = (left.join(right, "student_id").where(F.col("a") < F.col("b"))
               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
-    counted = (shared.join(sizes.select(F.col("book_id").alias("a"), F.col("n").alias("n_a"), F.col("busy").alias("busy_a")), "a")
-               .join(sizes.select(F.col("book_id").alias("b"), F.col("n").alias("n_b"), F.col("busy").alias("busy_b")), "b")
+    dealt = sizes.repartition(tasks, "book_id")  # both sides of a join, or it would have the usual number of tasks
+    counted = (shared.repartition(tasks, "a")
+               .join(dealt.select(F.col("book_id").alias("a"), F.col("n").alias("n_a"), F.col("busy").alias("busy_a")), "a")
+               .repartition(tasks, "b")
+               .join(dealt.select(F.col("book_id").alias("b"), F.col("n").alias("n_b"), F.col("busy").alias("busy_b")), "b")
                .withColumn("shared_readers", F.col("shared") + F.bit_count(F.col("busy_a").bitwiseAND(F.col("busy_b"))))
                .withColumn("readers", F.col("n_a") + F.col("n_b") - F.col("shared_readers")))
     both = F.explode(F.array(F.struct(F.col("a").alias("book_id"), F.col("b").alias("other_book_id")),

@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -117,3 +118,13 @@ def test_a_refused_snapshot_keeps_the_earlier_rows(spark, tmp_path):
         load(bad, "three", fail=True)
     assert {r["book_id"] for r in spark.table("strict_test.book").collect()} == {1, 2}
     assert load(books(), "four")[0]["loaded"] and spark.table("strict_test.book").isEmpty()
+
+
+def test_pairs_of_books_are_dealt_out_to_more_tasks(spark):
+    rows = [(book, student) for student in range(40) for book in range(student % 7 + 1)]  # made-up readers
+    found = readers.similar_books(spark.createDataFrame(rows, "book_id long, student_id long"), 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    tasks = readers.SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # By student before pairs are made, and by each of their books to join its number of readers.
+    for key in ("student_id", "a", "b"):
+        assert re.search(rf"hashpartitioning\({key}#\d+L?, {tasks}\), REPARTITION_BY_NUM", plan)
